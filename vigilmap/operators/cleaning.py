@@ -13,7 +13,6 @@ from pyspark.sql.window import Window
 
 from vigilmap.functions.geometry import representative_point
 from vigilmap.functions.text import category_slug, season_of_month
-from vigilmap.operators.common import bounded
 
 # Incident cleaning rules, in the order they apply.
 INCIDENT_RULES = ["read", "has_coordinates", "in_box", "has_zone"]
@@ -44,8 +43,8 @@ def in_box(lat, lon) -> F.Column:
 def tag_incidents(crimes: DataFrame, cities: DataFrame) -> DataFrame:
     """Raw incident rows with ``city`` (null when the file's force key matches
     no city) and ``failed_rule``: the first rule the row fails, null if kept."""
-    dim = bounded(cities.select("city", F.col("source_key").alias("_key"),
-                                "min_lat", "min_lon", "max_lat", "max_lon"))
+    dim = cities.select("city", F.col("source_key").alias("_key"),
+                                "min_lat", "min_lon", "max_lat", "max_lon")
     df = crimes.withColumn("_key", force_key(F.col("source_file"))).join(dim, "_key", "left")
     lat, lon = F.col("latitude"), F.col("longitude")
     failed = (F.when(F.col("city").isNull(), F.lit("read"))
@@ -104,8 +103,8 @@ def clean_area_totals(totals: DataFrame, cities: DataFrame) -> DataFrame:
 
     Only the exact area names of totals cities are kept; subtotal and total
     rows ('all-' categories) are dropped so nothing is counted twice."""
-    dim = bounded(cities.filter(F.col("nation") == "scotland")
-                  .select("city", F.col("source_key").alias("feature_name")))
+    dim = (cities.filter(F.col("nation") == "scotland")
+           .select("city", F.col("source_key").alias("feature_name")))
     return (totals.join(dim, "feature_name")
             .withColumn("category", category_slug(F.col("crime_or_offence")))
             .filter(~F.col("category").startswith("all-"))
@@ -124,7 +123,7 @@ def clean_pois(features: DataFrame, cities: DataFrame,
                keep_types: list[str] | None = None) -> DataFrame:
     """One located visitor POI per kept feature, clipped to its city's box."""
     keep = keep_types or VISITOR_POI_TYPES
-    dim = bounded(cities.select("city", "min_lat", "min_lon", "max_lat", "max_lon"))
+    dim = cities.select("city", "min_lat", "min_lon", "max_lat", "max_lon")
     pt = representative_point(F.col("geometry.type"), F.col("geometry.coordinates"))
     df = (features
           .filter(F.col("tourism").isin(*keep))

@@ -5,16 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables (cities, weights, footfall) are broadcast only after a
-# row-count check; anything larger is left to the planner (adaptive execution
-# still broadcasts at run time when the measured size allows).
-DIMENSION_ROW_LIMIT = 200_000
-
-
-def bounded(df: DataFrame, limit: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Broadcast-hint ``df`` if it has at most ``limit`` rows, else return it as is."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+# Dimension tables (cities, weights, footfall) carry no broadcast hints: the
+# planner broadcasts them from their measured size (autoBroadcastJoinThreshold,
+# re-checked at run time by adaptive execution) and falls back to a shuffle
+# join when a side turns out large.
 
 
 def min_max_scaled(x: Column, lo: Column, hi: Column) -> Column:

@@ -10,7 +10,6 @@ from pyspark.sql.window import Window
 
 from vigilmap.functions.text import display_key, score_band
 from vigilmap.operators.cleaning import named_attraction_rows, poi_city
-from vigilmap.operators.common import bounded
 
 KM_PER_DEG_LAT = 110540.0   # metres per degree of latitude used for heat-map cells
 M_PER_DEG_LON_EQ = 111320.0  # metres per degree of longitude at the equator
@@ -53,7 +52,7 @@ def weight_coverage(incidents: DataFrame, area_totals: DataFrame, cities: DataFr
                     severity: DataFrame) -> DataFrame:
     """Per city: categories without a weight, and weights never seen in the data."""
     seen = (incidents.select("city", "category").unionByName(area_totals.select("city", "category"))
-            .distinct().join(bounded(cities.select("city", "nation")), "city"))
+            .distinct().join(cities.select("city", "nation"), "city"))
     weights = severity.select("nation", "category").distinct()
     no_weight = seen.join(weights, ["nation", "category"], "left_anti").select(
         "city", "category", F.lit("no_weight").alias("issue"))
@@ -113,7 +112,7 @@ def incident_density_grid(incidents: DataFrame, cities: DataFrame, city: str | N
         df = df.filter(F.col("year") == year)
     if season is not None:
         df = df.filter(F.col("season") == season)
-    box = bounded(cities.select("city", "min_lat", "min_lon", "max_lat", "max_lon"))
+    box = cities.select("city", "min_lat", "min_lon", "max_lat", "max_lon")
     mid = F.radians((F.col("min_lat") + F.col("max_lat")) / 2)
     cx = F.floor((F.col("longitude") - F.col("min_lon")) * M_PER_DEG_LON_EQ * F.cos(mid)
                  / F.lit(cell_m)).cast("int")
@@ -148,7 +147,7 @@ def incident_heat_kernel(incidents: DataFrame, cities: DataFrame, city: str | No
               .select("city", (F.col("cell_x") + F.col("o.dx")).alias("cell_x"),
                       (F.col("cell_y") + F.col("o.dy")).alias("cell_y"),
                       (F.col("incidents") * F.col("o.k")).alias("w")))
-    box = bounded(cities.select("city", "min_lat", "min_lon", "max_lat"))
+    box = cities.select("city", "min_lat", "min_lon", "max_lat")
     mid = F.radians((F.col("min_lat") + F.col("max_lat")) / 2)
     heat = spread.groupBy("city", "cell_x", "cell_y").agg(F.sum("w").alias("heat"))
     return (heat.join(box, "city").select(
@@ -221,7 +220,7 @@ def duplicate_incident_report(tagged_kept_raw: DataFrame, raw_columns: list[str]
 
 def boundary_scores(boundaries: DataFrame, ranking: DataFrame, cities: DataFrame) -> DataFrame:
     """Boundary polygons with their city's published score (unscored kept)."""
-    dim = bounded(cities.select("city", "display_name"))
+    dim = cities.select("city", "display_name")
     scored = (ranking.join(dim, "city")
               .select(display_key(F.col("display_name")).alias("_k"), "city_level_tvs"))
     return (boundaries.withColumn("_k", display_key(F.col("city")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vigilmap.functions.text import score_band, season_order
-from vigilmap.operators.common import bounded, min_max_scaled
+from vigilmap.operators.common import min_max_scaled
 
 # Blend of the three normalised parts of the score.
 DEFAULT_WEIGHTS = {"frequency": 0.4, "severity": 0.4, "footfall": 0.2}
@@ -60,9 +60,9 @@ def score_rows(zone_months: DataFrame, area_totals: DataFrame, cities: DataFrame
     totals = (area_totals.filter(F.col("year") >= min_totals_year)
               .select("city", "year", "category", F.col("crime_count").cast("double")))
     rows = point.unionByName(totals, allowMissingColumns=True)
-    nation = bounded(cities.select("city", "nation"))
-    weights_dim = bounded(severity.select("nation", "category",
-                                          F.col("weight").alias("severity_score")).distinct())
+    nation = cities.select("city", "nation")
+    weights_dim = severity.select("nation", "category",
+                                          F.col("weight").alias("severity_score")).distinct()
     scored_cities = rows.select("city").distinct().join(nation, "city")
     inv = inverse_footfall(scored_cities.select("city"), footfall)
     # Global scaling of the per-city inverse footfall over the cities present.

@@ -31,25 +31,34 @@ def _offsets():
                      for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
 
 
-def _group_geometry(points: DataFrame, targets: DataFrame, by: list[str]) -> DataFrame:
-    """Per group: number of targets and the largest |latitude| of either side."""
+def _group_geometry(points: DataFrame, targets: DataFrame, by: list[str],
+                    min_start_km: float = 0.05) -> DataFrame:
+    """Per group: number of targets, the largest |latitude| of either side, and
+    a starting guaranteed radius near the typical target spacing
+    (sqrt(extent area / targets)), so most points settle at the first level."""
     p = points.groupBy(*by).agg(F.max(F.abs("_plat")).alias("_pmax"))
-    t = targets.groupBy(*by).agg(F.max(F.abs("_tlat")).alias("_tmax"),
-                                 F.count(F.lit(1)).alias("_ntargets"))
+    t = targets.groupBy(*by).agg(
+        F.max(F.abs("_tlat")).alias("_tmax"), F.count(F.lit(1)).alias("_ntargets"),
+        ((F.max("_tlat") - F.min("_tlat")) * F.lit(math.pi / 180 * EARTH_RADIUS_KM)).alias("_h"),
+        ((F.max("_tlon") - F.min("_tlon")) * F.lit(math.pi / 180 * EARTH_RADIUS_KM)
+         * F.cos(F.radians(F.avg("_tlat")))).alias("_wd"))
+    spacing = F.sqrt(F.greatest(F.col("_h"), F.lit(min_start_km))
+                     * F.greatest(F.col("_wd"), F.lit(min_start_km)) / F.col("_ntargets"))
     return (t.join(p, by, "inner")
-            .select(*by, "_ntargets",
-                    F.greatest("_pmax", "_tmax").alias("_phimax")))
+            .select(*by, "_ntargets", F.greatest("_pmax", "_tmax").alias("_phimax"),
+                    F.greatest(F.lit(min_start_km), 2 * spacing).alias("_g0")))
 
 
-def _cells(geo: DataFrame, g_km: float) -> DataFrame:
-    """Cell sizes (degrees) and the guaranteed radius for guaranteed radius g_km."""
-    ang = g_km / EARTH_RADIUS_KM
+def _cells(geo: DataFrame, level: int | None = None, g_km: float | None = None) -> DataFrame:
+    """Cell sizes (degrees) and the guaranteed radius (km) per group, for the
+    group's starting radius doubled ``level`` times, or a fixed ``g_km``."""
+    g = F.lit(g_km) if g_km is not None else F.col("_g0") * F.lit(float(2 ** level))
+    ang = g / F.lit(EARTH_RADIUS_KM)
     cosphi = F.cos(F.radians("_phimax"))
-    lon_rad = F.asin(F.least(F.lit(1.0), F.lit(math.sin(min(ang, math.pi / 2))) / cosphi))
-    lon_deg = F.degrees(lon_rad)
-    guarantee = F.least(F.lit(g_km), F.lit(EARTH_RADIUS_KM) * F.asin(
+    lon_rad = F.asin(F.least(F.lit(1.0), F.sin(F.least(ang, F.lit(math.pi / 2))) / cosphi))
+    guarantee = F.least(g, F.lit(EARTH_RADIUS_KM) * F.asin(
         F.least(F.lit(1.0), cosphi * F.sin(lon_rad))))
-    return geo.select("*", F.lit(math.degrees(ang)).alias("_clat"), lon_deg.alias("_clon"),
+    return geo.select("*", F.degrees(ang).alias("_clat"), F.degrees(lon_rad).alias("_clon"),
                       guarantee.alias("_guarantee"))
 
 
@@ -62,7 +71,7 @@ def knn(points: DataFrame, targets: DataFrame, *, by: list[str], point_key: str,
         target_key: str, k: int = 1, exclude_self: bool = False,
         point_lat: str = "lat", point_lon: str = "lon",
         target_lat: str = "lat", target_lon: str = "lon",
-        start_km: float = 0.25, max_levels: int = 40) -> DataFrame:
+        max_levels: int = 40) -> DataFrame:
     """Exact k nearest targets of every point within the same ``by`` group.
 
     Returns ``by + [point_key, target_key, 'distance_km', 'rank']`` with
@@ -77,15 +86,15 @@ def knn(points: DataFrame, targets: DataFrame, *, by: list[str], point_key: str,
         F.col("_plat").isNotNull() & F.col("_plon").isNotNull())
     T = _prep(targets, by, target_key, target_lat, target_lon, "t").filter(
         F.col("_tlat").isNotNull() & F.col("_tlon").isNotNull())
-    geo = _group_geometry(P, T, by).checkpoint()
+    geo = _group_geometry(P, T, by).persist()
     others = F.col("_ntargets") - F.lit(1 if exclude_self else 0)
-    pending = P.join(F.broadcast(geo.filter(others > 0).select(*by)), by,
-                     "left_semi").checkpoint()
+    pending = P.join(F.broadcast(geo.filter(others > 0).select(*by)), by, "left_semi")
+    n_pending = pending.count()
+    keys = by + ["_pid"]
     results = []
-    for level in range(max_levels):
-        if level > 0 and pending.isEmpty():
-            break
-        cells = F.broadcast(_cells(geo, start_km * (2 ** level)))
+    level = 0
+    while True:
+        cells = F.broadcast(_cells(geo, level=level))
         Pc = (pending.join(cells, by)
               .withColumn("_cx", F.floor(F.col("_plon") / F.col("_clon")))
               .withColumn("_cy", F.floor(F.col("_plat") / F.col("_clat")))
@@ -101,7 +110,6 @@ def knn(points: DataFrame, targets: DataFrame, *, by: list[str], point_key: str,
             "_d", haversine_km("_plat", "_plon", "_tlat", "_tlon"))
         if exclude_self:
             cand = cand.filter(F.col("_pid") != F.col("_tid"))
-        keys = by + ["_pid"]
         if k == 1:
             best = cand.groupBy(*keys).agg(
                 F.min(F.struct("_d", "_tid")).alias("_b"), F.count(F.lit(1)).alias("_n"),
@@ -121,12 +129,18 @@ def knn(points: DataFrame, targets: DataFrame, *, by: list[str], point_key: str,
             top = ranked.select(*keys, "_tid", "_d", "_rank").join(kth, keys).join(counts, keys)
         settled = ((F.col("_got") >= k) & (F.col("_dk") <= F.col("_g"))) | \
                   (F.col("_n") >= F.col("_nt") - F.lit(1 if exclude_self else 0))
-        done = top.filter(settled).select(*keys, "_tid", "_d", "_rank").checkpoint()
-        results.append(done)
-        pending = pending.join(done.select(*keys).distinct(), keys, "left_anti").checkpoint()
-    else:
-        if not pending.isEmpty():
+        done = top.withColumn("_ok", settled).persist()
+        n_done = done.filter(F.col("_ok") & (F.col("_rank") == 1)).count()
+        results.append(done.filter(F.col("_ok")).select(*keys, "_tid", "_d", "_rank"))
+        if n_done >= n_pending:
+            break
+        level += 1
+        if level >= max_levels:
             raise RuntimeError("nearest-neighbour search did not settle every point")
+        pending = pending.join(done.filter(F.col("_ok")).select(*keys).distinct(), keys,
+                               "left_anti")
+        pending = pending.checkpoint() if level % 4 == 0 else pending.persist()
+        n_pending -= n_done
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -143,7 +157,7 @@ def radius_counts(centres: DataFrame, targets: DataFrame, *, by: list[str], cent
     C = _prep(centres, by, centre_key, centre_lat, centre_lon, "p")
     T = _prep(targets.withColumn("_rid", F.lit(0)), by, "_rid", target_lat, target_lon, "t")
     geo = _group_geometry(C, T, by)
-    cells = F.broadcast(_cells(geo, r_max * (1 + 1e-9)))
+    cells = F.broadcast(_cells(geo, g_km=r_max * (1 + 1e-9)))
     Cc = (C.join(cells, by)
           .withColumn("_o", F.explode(_offsets()))
           .select(*by, "_pid", "_plat", "_plon",
