@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilmap.operators.network import DEFAULT_PENALTY, edge_cost
+from vigilmap.session import ship_with_tasks
 
 ROUTE_SCHEMA = ("rid long, status string, weight double, path array<long>, "
                 "edge_keys array<int>")
@@ -31,6 +32,9 @@ ROUTE_SCHEMA = ("rid long, status string, weight double, path array<long>, "
 # Sources handled by one search group.
 SOURCES_PER_GROUP = 16
 
+# Upper bound on search groups per core of the cluster.
+MAX_GROUPS_PER_CORE = 4
+
 
 def _search_group(requests: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
     """Dijkstra from every distinct source of one group to its targets."""
@@ -97,6 +101,9 @@ def _search_group(requests: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out)
 
 
+ship_with_tasks(__name__)
+
+
 def route(requests: DataFrame, risk_edges: DataFrame) -> DataFrame:
     """Least-weight directed paths for a table of requests.
 
@@ -116,15 +123,23 @@ def route(requests: DataFrame, risk_edges: DataFrame) -> DataFrame:
         F.lit(None).cast("array<int>").alias("edge_keys"))
     req = req.filter(F.col("source").isNotNull() & F.col("target").isNotNull())
     n_sources = req.select("city", "kind", "penalty", "source").distinct().count()
-    buckets = max(1, math.ceil(n_sources / SOURCES_PER_GROUP))
+    # Every search group receives a copy of its city's edges, so the number of
+    # groups is bounded by the cluster's parallelism: more sources make each
+    # group search more sources, not ship the network more often.
+    parallelism = req.sparkSession.sparkContext.defaultParallelism
+    buckets = max(1, min(math.ceil(n_sources / SOURCES_PER_GROUP),
+                         MAX_GROUPS_PER_CORE * parallelism))
     req = req.withColumn("bucket", F.pmod(F.xxhash64("source"), F.lit(buckets)))
     gkeys = ["city", "kind", "penalty", "bucket"]
-    groups = req.select(*gkeys).distinct()
-    w = (F.when(F.col("kind") == "shortest", F.coalesce(F.col("length"), F.lit(1.0)))
-         .otherwise(edge_cost(F.col("length"), F.col("risk_score"), F.col("penalty"))))
+    # The group list is rebuilt under fresh column names: both sides of the
+    # cogroup then stem from distinct attributes.
+    groups = req.select(*[F.col(k).alias(f"_g_{k}") for k in gkeys]).distinct()
+    w = (F.when(F.col("_g_kind") == "shortest", F.coalesce(F.col("length"), F.lit(1.0)))
+         .otherwise(edge_cost(F.col("length"), F.col("risk_score"), F.col("_g_penalty"))))
     edges = (risk_edges.select("city", "src", "dst", "edge_key", "length", "risk_score")
-             .join(groups, "city")
-             .select(*gkeys, "src", "dst", "edge_key", w.alias("w")))
+             .join(groups, F.col("city") == F.col("_g_city"))
+             .select(*[F.col(f"_g_{k}").alias(k) for k in gkeys], "src", "dst", "edge_key",
+                     w.alias("w")))
     found = (req.groupBy(*gkeys)
              .cogroup(edges.groupBy(*gkeys))
              .applyInPandas(lambda r, e: _search_group(r, e), ROUTE_SCHEMA))

@@ -92,6 +92,7 @@ def knn(points: DataFrame, targets: DataFrame, *, by: list[str], point_key: str,
     n_pending = pending.count()
     keys = by + ["_pid"]
     results = []
+    cached = [geo]
     level = 0
     while True:
         cells = F.broadcast(_cells(geo, level=level))
@@ -130,6 +131,7 @@ def knn(points: DataFrame, targets: DataFrame, *, by: list[str], point_key: str,
         settled = ((F.col("_got") >= k) & (F.col("_dk") <= F.col("_g"))) | \
                   (F.col("_n") >= F.col("_nt") - F.lit(1 if exclude_self else 0))
         done = top.withColumn("_ok", settled).persist()
+        cached.append(done)
         n_done = done.filter(F.col("_ok") & (F.col("_rank") == 1)).count()
         results.append(done.filter(F.col("_ok")).select(*keys, "_tid", "_d", "_rank"))
         if n_done >= n_pending:
@@ -140,12 +142,19 @@ def knn(points: DataFrame, targets: DataFrame, *, by: list[str], point_key: str,
         pending = pending.join(done.filter(F.col("_ok")).select(*keys).distinct(), keys,
                                "left_anti")
         pending = pending.checkpoint() if level % 4 == 0 else pending.persist()
+        cached.append(pending)
         n_pending -= n_done
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    return out.select(*by, F.col("_pid").alias(point_key), F.col("_tid").alias(target_key),
-                      F.col("_d").alias("distance_km"), F.col("_rank").cast("int").alias("rank"))
+    # The answer is written to the shared checkpoint folder: downstream plans
+    # then start from a short lineage instead of repeating every level.
+    out = out.select(*by, F.col("_pid").alias(point_key), F.col("_tid").alias(target_key),
+                     F.col("_d").alias("distance_km"),
+                     F.col("_rank").cast("int").alias("rank")).checkpoint()
+    for frame in cached:
+        frame.unpersist()
+    return out
 
 
 def radius_counts(centres: DataFrame, targets: DataFrame, *, by: list[str], centre_key: str,

@@ -66,7 +66,7 @@ class NetworkStages(Stages):
             F.col("request_id").alias("rid"), "path", "edge_keys")
         city_of = self.raw.route_requests.select(F.col("request_id").alias("rid"), "city")
         steps = routing.travelled_edges(r, self.risk_edges, city_of)
-        return nav.route_segments(steps, self.labels, self.nodes).persist()
+        return nav.route_segments(steps, self.labels, self.nodes).checkpoint()
 
     @cached_property
     def cumulative(self) -> DataFrame:
@@ -148,8 +148,9 @@ def _pair_routes(s: NetworkStages, pairs: DataFrame, kinds: list[str]) -> DataFr
     req = req.select("key", "city", "penalty", "source", "target", kind_col)
     req = req.withColumn("rid", F.col("key") * len(kinds)
                          + F.array_position(F.array(*[F.lit(k) for k in kinds]), F.col("kind")) - 1)
+    # Searched once, then read by the step, metric and result joins.
     routes = routing.route(req.select("rid", "city", "kind", "penalty", "source", "target"),
-                           s.risk_edges)
+                           s.risk_edges).checkpoint()
     steps = routing.travelled_edges(routes, s.risk_edges, req.select("rid", "city"))
     metrics = routing.route_metrics(routes, steps)
     return (req.select("rid", "key", "kind").join(routes, "rid").join(metrics, "rid", "left")

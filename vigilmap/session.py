@@ -3,6 +3,7 @@ shared work folder used to cut lineage (checkpoints, staged tables)."""
 
 from __future__ import annotations
 
+import sys
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,3 +59,15 @@ def work_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared work root for one run's output."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Serialise the functions of a module by value when they run in tasks.
+
+    Executors then need only PySpark, numpy and pandas, not this package on
+    their import path (it may be deployed on the driver alone)."""
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
