@@ -55,8 +55,8 @@ def tag_incidents(crimes: DataFrame, cities: DataFrame) -> DataFrame:
                                                       "max_lat", "max_lon")
 
 
-def shape_incidents(tagged_kept: DataFrame) -> DataFrame:
-    """Typed clean incident columns from kept raw rows."""
+def shape_incidents(tagged_kept: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed clean incident columns (plus any ``extra`` columns) from kept raw rows."""
     month = F.to_date(F.col("month"), "yyyy-MM")
     return (tagged_kept
             .withColumn("month", month)
@@ -66,7 +66,7 @@ def shape_incidents(tagged_kept: DataFrame) -> DataFrame:
             .withColumn("category", category_slug(F.col("crime_type")))
             .withColumnRenamed("lsoa_code", "zone_code")
             .withColumnRenamed("lsoa_name", "zone_name")
-            .select(*CLEAN_INCIDENT_COLUMNS))
+            .select(*CLEAN_INCIDENT_COLUMNS, *extra))
 
 
 def clean_incidents(crimes: DataFrame, cities: DataFrame) -> DataFrame:

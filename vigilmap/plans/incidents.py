@@ -45,7 +45,9 @@ def weight_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def incident_nearest_poi(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean incident with the distance to its nearest visitor POI."""
-    return Stages(spark, folder).with_distance
+    return Stages(spark, folder).with_distance.select(
+        "city", "zone_code", "year", "month_number", "category", "latitude", "longitude",
+        "distance_to_nearest_poi_km")
 
 
 def zone_month_counts(spark: SparkSession, folder: str) -> DataFrame:
