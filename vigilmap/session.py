@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Fitted tree ensembles (hundreds of deep trees) are assembled on the
+    # driver; this only applies when the session launches its own JVM.
+    "spark.driver.memory": "8g",
 }
 
 
