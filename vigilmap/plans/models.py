@@ -25,6 +25,7 @@ from vigilmap.operators import models as mx
 from vigilmap.operators.zones import landmark_features as landmark_feature_rows
 from vigilmap.plans.context import Stages
 from vigilmap.session import work_root
+from vigilmap.sources.published import PublishedFolders
 
 MODEL_CLASSES = {"logistic": LogisticRegressionModel,
                  "forest": RandomForestClassificationModel,
@@ -39,10 +40,9 @@ LOGISTIC_GRID = {"c": [10 ** (-3 + 6 * i / 26) for i in range(27)]}
 # ------------------------------------------------------------------ storage
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def store(spark: SparkSession) -> PublishedFolders:
+    """The model and result store under the shared work folder."""
+    return PublishedFolders(spark, f"{work_root(spark)}/models")
 
 
 def fingerprint(df: DataFrame, *parts) -> str:
@@ -57,23 +57,23 @@ def fingerprint(df: DataFrame, *parts) -> str:
 def stored_model(spark: SparkSession, name: str, kind: str, train: DataFrame,
                  params: dict | None = None, seed: int = 42):
     """The model of ``kind`` fitted on ``train``: loaded from the model store
-    when this exact fit was saved before, otherwise fitted and saved."""
+    when this exact fit was published before, otherwise fitted and published."""
     data = train.select("features", "label_code")
-    fp = fingerprint(data, name, kind, params or {}, seed)
-    path = f"{work_root(spark)}/models/{name}-{kind}-{fp}"
-    if _fs_exists(spark, f"{path}/metadata"):
-        return MODEL_CLASSES[kind].load(path)
+    key = f"{name}-{kind}-{fingerprint(data, name, kind, params or {}, seed)}"
+    folders = store(spark)
+    found = folders.lookup(key)
+    if found:
+        return MODEL_CLASSES[kind].load(found)
     model = mx.fit(kind, data, params, seed)
-    model.write().overwrite().save(path)
+    folders.publish(key, lambda path: model.write().save(path))
     return model
 
 
 def write_table(df: DataFrame, name: str) -> DataFrame:
-    """Writes a result table to the shared work folder and reads it back."""
+    """Writes a result table to the store once and reads it back."""
     spark = df.sparkSession
-    path = f"{work_root(spark)}/tables/{name}-{fingerprint(df, name)}"
-    if not _fs_exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(path)
+    key = f"{name}-{fingerprint(df, name)}"
+    path = store(spark).get_or_publish(key, lambda p: df.write.parquet(p))
     return spark.read.parquet(path)
 
 
@@ -383,9 +383,9 @@ class Bundle:
                            "features": self.encoding.names})
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.model.write().overwrite().save(f"{path}/model")
+        self.model.write().save(f"{path}/model")
         spark.createDataFrame([(self.meta_json(),)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(f"{path}/meta")
+            .write.text(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Bundle":
@@ -401,28 +401,34 @@ class Bundle:
         return mx.with_class_columns(mx.predict("boosted", self.model, enc))
 
 
-def final_bundle_path(s: ModelStages, params: dict | None = None) -> str:
+def final_bundle_key(s: ModelStages, params: dict | None = None) -> str:
     fp = fingerprint(s.matrix.select("features", "label_code"), "final", params or {})
-    return f"{work_root(s.spark)}/models/final-bundle-{fp}"
+    return f"final-bundle-{fp}"
 
 
 def final_bundle(s: ModelStages, params: dict | None = None) -> tuple[Bundle, str]:
-    """The production bundle: loaded when saved before, else fitted on every
-    model row (scaled on all of them), saved, reloaded and checked."""
-    path = final_bundle_path(s, params)
-    if _fs_exists(s.spark, f"{path}/meta/_SUCCESS"):
-        return Bundle.load(s.spark, path), path
+    """The production bundle: loaded when published before, else fitted on
+    every model row (scaled on all of them), saved, reloaded and checked."""
+    folders = store(s.spark)
+    key = final_bundle_key(s, params)
+    found = folders.lookup(key)
+    if found:
+        return Bundle.load(s.spark, found), found
     scaler = fx.fit_scaler(s.matrix)
     model = mx.fit("boosted", s.scaled(s.matrix, scaler), params)
     bundle = Bundle(model, s.encoding, scaler)
-    bundle.save(s.spark, path)
-    reloaded = Bundle.load(s.spark, path)
-    before = bundle.score(s.usable).select(*fx.ROW_KEY, F.col("p").alias("_a"))
-    after = reloaded.score(s.usable).select(*fx.ROW_KEY, F.col("p").alias("_b"))
-    mismatched = before.join(after, fx.ROW_KEY).filter(F.col("_a") != F.col("_b")).count()
-    if mismatched:
-        raise RuntimeError(f"reloaded model disagrees on {mismatched} rows")
-    return reloaded, path
+
+    def save_and_check(path: str) -> None:
+        bundle.save(s.spark, path)
+        reloaded = Bundle.load(s.spark, path)
+        before = bundle.score(s.usable).select(*fx.ROW_KEY, F.col("p").alias("_a"))
+        after = reloaded.score(s.usable).select(*fx.ROW_KEY, F.col("p").alias("_b"))
+        mismatched = before.join(after, fx.ROW_KEY).filter(F.col("_a") != F.col("_b")).count()
+        if mismatched:
+            raise RuntimeError(f"reloaded model disagrees on {mismatched} rows")
+
+    path = folders.publish(key, save_and_check)
+    return Bundle.load(s.spark, path), path
 
 
 def train_final_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,12 +8,12 @@ same job: files already read are skipped and finished stages are not redone.
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilmap.operators import cleaning, reports, scoring, zones
+from vigilmap.sources.published import PublishedFolders
 from vigilmap.sources.sinks import write_partitioned
 from vigilmap.sources.tables import RawTables
 from vigilmap.session import work_root
@@ -28,16 +28,16 @@ def job_folder(spark: SparkSession, job: str, folder: str) -> str:
 
 def incident_stream_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Zone-month incident counts kept up to date as incident files stream in."""
-    base = job_folder(spark, "zone-counts", folder)
+    base = job_folder(spark, "zone-month-counts", folder)
     raw = RawTables(spark, folder)
     live.run_zone_counts(spark, f"{folder.rstrip('/')}/street_crimes.parquet", raw.city_profile,
                          f"{base}/counts", f"{base}/progress")
-    return spark.read.parquet(f"{base}/counts")
+    return live.current_zone_counts(spark, f"{base}/counts")
 
 
 def incremental_incident_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The clean incident table built by merging incident files batch by batch."""
-    base = job_folder(spark, "incident-merge", folder)
+    base = job_folder(spark, "clean-incident-merge", folder)
     raw = RawTables(spark, folder)
     live.run_incident_merge(spark, f"{folder.rstrip('/')}/street_crimes.parquet",
                             raw.city_profile, f"{base}/clean", f"{base}/quarantine",
@@ -53,58 +53,27 @@ REFRESH_STAGES = ["clean_incidents", "clean_area_totals", "clean_pois", "inciden
 
 
 class StageStore:
-    """Stage tables written once each.
-
-    A stage is written to a fresh version folder; only after that write has
-    succeeded is a small marker naming the version published (created under
-    a temporary name and renamed into place).  A finished stage therefore
-    always points at a complete table, and a stage stopped mid-write has no
-    marker and is simply redone into a new version folder."""
+    """Stage tables written once each, published behind a completion marker
+    (see :mod:`vigilmap.sources.published`): a finished stage always reads a
+    complete table, and a stage stopped mid-write is redone."""
 
     def __init__(self, spark: SparkSession, base: str):
-        self.spark, self.base = spark, base
-        self._jvm = spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _path(self, p: str):
-        return self._jvm.org.apache.hadoop.fs.Path(p)
-
-    def _fs(self):
-        return self._path(self.base).getFileSystem(self._conf)
-
-    def _marker(self, stage: str) -> str:
-        return f"{self.base}/_done/{stage}"
+        self.spark = spark
+        self.folders = PublishedFolders(spark, base)
 
     def done(self, stage: str) -> bool:
-        return self._fs().exists(self._path(self._marker(stage)))
+        return self.folders.lookup(stage) is not None
 
     def read(self, stage: str) -> DataFrame:
-        fs = self._fs()
-        stream = fs.open(self._path(self._marker(stage)))
-        try:
-            version = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
-        finally:
-            stream.close()
-        return self.spark.read.parquet(f"{self.base}/{stage}/{version}")
+        return self.spark.read.parquet(self.folders.lookup(stage))
 
     def write(self, stage: str, df: DataFrame) -> DataFrame:
-        version = f"v-{uuid.uuid4().hex[:12]}"
-        target = f"{self.base}/{stage}/{version}"
-        if "city" in df.columns:
-            write_partitioned(df, target, "city")
-        else:
-            df.write.mode("errorifexists").parquet(target)
-        fs = self._fs()
-        fs.mkdirs(self._path(f"{self.base}/_done"))
-        pending = self._path(f"{self._marker(stage)}.{version}")
-        out = fs.create(pending, False)
-        try:
-            out.write(bytearray(version.encode()))
-        finally:
-            out.close()
-        if not fs.rename(pending, self._path(self._marker(stage))):
-            raise RuntimeError(f"could not mark stage {stage} complete")
-        return self.read(stage)
+        def write_stage(path: str) -> None:
+            if "city" in df.columns:
+                write_partitioned(df, path, "city", mode="errorifexists")
+            else:
+                df.write.parquet(path)
+        return self.spark.read.parquet(self.folders.publish(stage, write_stage))
 
 
 def refresh_city_ranking(spark: SparkSession, folder: str, base: str) -> DataFrame:

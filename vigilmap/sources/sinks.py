@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str] | None = "city",
-                      fmt: str = "parquet", mode: str = "overwrite") -> None:
+                      fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Write a table, partitioned by city so later reads prune by city.
 
     Rows are clustered by the partition column first, so each task writes a
@@ -36,7 +36,7 @@ def geojson_feature(geometry_type, coordinates, properties: list[str]):
 
 
 def write_geojson_lines(df: DataFrame, path: str, geometry_type: str, coordinates: str,
-                        properties: list[str], mode: str = "overwrite") -> None:
+                        properties: list[str], mode: str = "errorifexists") -> None:
     """Write one GeoJSON feature per line (newline-delimited GeoJSON)."""
     (df.select(geojson_feature(geometry_type, coordinates, properties).alias("value"))
        .write.mode(mode).text(path))

@@ -1,21 +1,24 @@
 """Incident records arriving as a stream: live zone-month counts and an
 incremental, restartable merge into the clean incident table.
 
-Both jobs are Structured Streaming queries over the incident files.  Progress
-(processed files and aggregation state) lives in the query's checkpoint
-folder, so a restarted job neither loses nor repeats rows.
+Both jobs are Structured Streaming queries over the incident files.  The
+query checkpoint keeps the files already read and the aggregation state;
+every micro-batch publishes its output as a write-once folder behind a
+completion marker (:mod:`vigilmap.sources.published`).  A batch replayed
+after a failure finds its marker and is skipped, or, if it had not finished,
+is written again into a fresh folder - so a restart neither loses nor
+repeats rows, and nothing is ever deleted.
 
 * :func:`run_zone_counts` keeps a running count per (city, zone, year, month)
   with the latest publication time.  No watermark is set: a row published
   months late still counts in its own month.  The state holds one entry per
   zone-month, which grows with the zone set and the calendar, not with the
-  number of incidents.
-* :func:`run_incident_merge` cleans each micro-batch and appends only rows
-  not already in the table.  A row's identity is a SHA-256 of all its raw
-  columns, so exact copies count once while rows differing anywhere (a null
-  crime_id included) all stay.  Each batch writes its own folder in overwrite
-  mode, so a batch replayed after a crash replaces its partial output instead
-  of adding to it.
+  number of incidents.  Each batch publishes only the zone-months it
+  changed; the table is the latest published row of every zone-month.
+* :func:`run_incident_merge` cleans each micro-batch and publishes only rows
+  not already merged.  A row's identity is a SHA-256 of all its raw columns,
+  so exact copies count once while rows differing anywhere (a null crime_id
+  included) all stay.
 """
 
 from __future__ import annotations
@@ -26,10 +29,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vigilmap.operators.cleaning import (CLEAN_INCIDENT_COLUMNS, shape_incidents,
                                          tag_incidents)
+from vigilmap.sources.published import PublishedFolders
 from vigilmap.sources.tables import RAW_COLUMNS
 
 ZONE_MONTH = ["city", "zone_code", "year", "month_number"]
 
+ZONE_COUNT_SCHEMA = ("city string, zone_code string, year int, month_number int, "
+                     "crime_count long, last_ingested_at timestamp")
+
+CLEAN_INCIDENT_SCHEMA = ("city string, month date, year int, month_number int, season string, "
+                         "category string, latitude double, longitude double, zone_code string, "
+                         "zone_name string, crime_id string, ingested_at timestamp")
+
 
 def incident_stream(spark: SparkSession, path: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,6 +59,23 @@ def incident_stream(spark: SparkSession, path: str,
     return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
 
 
+def batch_name(batch_id: int) -> str:
+    return f"batch-{batch_id:012d}"
+
+
+def published_batches(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """Union of every published batch folder, or None before the first batch."""
+    paths = sorted(PublishedFolders(spark, table_path).published().values())
+    if not paths:
+        return None
+    # Each batch folder is its own (city-partitioned) table.
+    frames = [spark.read.parquet(p) for p in paths]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def zone_counts(clean: DataFrame) -> DataFrame:
     """Rows and latest publication time per zone-month of clean incidents."""
     return clean.groupBy(*ZONE_MONTH).agg(F.count(F.lit(1)).alias("crime_count"),
@@ -55,24 +83,27 @@ def zone_counts(clean: DataFrame) -> DataFrame:
 
 
 def run_zone_counts(spark: SparkSession, crimes_path: str, cities: DataFrame,
-                    output_path: str, checkpoint_path: str,
+                    table_path: str, checkpoint_path: str,
                     max_files_per_trigger: int | None = None,
                     wait: bool = True) -> StreamingQuery:
-    """Maintains the zone-month count table at ``output_path``.
+    """Maintains the zone-month counts of all rows read so far at ``table_path``.
 
-    Every micro-batch rewrites the (small) count table from the query's state,
-    so the table always shows the counts of every row read so far.  Runs
-    until the files present at start are read; ``wait=False`` returns the
-    running query."""
+    Runs until the files present at start are read; ``wait=False`` returns
+    the running query."""
     stream = incident_stream(spark, crimes_path, max_files_per_trigger)
     kept = tag_incidents(stream, cities).filter(F.col("failed_rule").isNull())
     counts = zone_counts(shape_incidents(kept))
+    folders = PublishedFolders(spark, table_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*ZONE_MONTH, F.col("crime_count").cast("long"), "last_ingested_at") \
-            .write.mode("overwrite").parquet(output_path)
-
-    q = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+        name = batch_name(batch_id)
+        if folders.lookup(name):
+            return
+        rows = batch.select(*ZONE_MONTH, F.col("crime_count").cast("long"), "last_ingested_at",
+                            F.lit(batch_id).cast("long").alias("batch_id"))
+        folders.publish(name, lambda path: rows.write.parquet(path))
+
+    q = (counts.writeStream.outputMode("update").foreachBatch(publish)
          .option("checkpointLocation", checkpoint_path)
          .trigger(availableNow=True).start())
     if wait:
@@ -80,30 +111,44 @@ def run_zone_counts(spark: SparkSession, crimes_path: str, cities: DataFrame,
     return q
 
 
+def current_zone_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest published count of every zone-month."""
+    rows = published_batches(spark, table_path)
+    if rows is None:
+        return spark.createDataFrame([], ZONE_COUNT_SCHEMA)
+    latest = rows.groupBy(*ZONE_MONTH).agg(
+        F.max_by(F.struct("crime_count", "last_ingested_at"), F.col("batch_id")).alias("_r"))
+    return latest.select(*ZONE_MONTH, F.col("_r.crime_count").alias("crime_count"),
+                         F.col("_r.last_ingested_at").alias("last_ingested_at"))
+
+
 def row_identity(columns: list[str]) -> F.Column:
     """Exact identity of a raw row: SHA-256 of all its columns as JSON."""
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, cities: DataFrame, table_path: str,
-                quarantine_path: str, table_exists) -> None:
-    """Cleans one batch of raw rows and appends the rows the table lacks.
-
-    Rows are first reduced to distinct raw rows; kept rows already present in
-    any other batch of the table are skipped (same city and identity)."""
+                quarantine_path: str) -> None:
+    """Cleans one batch of raw rows and publishes the rows the table lacks.
+
+    Rows are first reduced to distinct raw rows; kept rows already published
+    by earlier batches are skipped (same city and identity)."""
+    spark = batch.sparkSession
+    clean_folders = PublishedFolders(spark, table_path)
+    name = batch_name(batch_id)
+    if clean_folders.lookup(name):
+        return
     raw = batch.select(*RAW_COLUMNS["street_crimes"]).withColumn(
         "row_hash", row_identity(RAW_COLUMNS["street_crimes"])).dropDuplicates(["row_hash"])
     tagged = tag_incidents(raw, cities)
-    kept = tagged.filter(F.col("failed_rule").isNull())
-    clean = shape_incidents(kept, extra=("row_hash",))
-    if table_exists(table_path):
-        known = (batch.sparkSession.read.parquet(table_path)
-                 .filter(F.col("batch_id") != F.lit(batch_id)).select("city", "row_hash"))
-        clean = clean.join(known, ["city", "row_hash"], "left_anti")
-    clean.write.mode("overwrite").partitionBy("city").parquet(
-        f"{table_path}/batch_id={batch_id}")
-    (tagged.filter(F.col("failed_rule").isNotNull()).drop("row_hash")
-     .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}"))
+    clean = shape_incidents(tagged.filter(F.col("failed_rule").isNull()), extra=("row_hash",))
+    known = published_batches(spark, table_path)
+    if known is not None:
+        clean = clean.join(known.select("city", "row_hash"), ["city", "row_hash"], "left_anti")
+    rejected = tagged.filter(F.col("failed_rule").isNotNull()).drop("row_hash")
+    PublishedFolders(spark, quarantine_path).get_or_publish(
+        name, lambda path: rejected.write.parquet(path))
+    clean_folders.publish(name, lambda path: clean.write.partitionBy("city").parquet(path))
 
 
 def run_incident_merge(spark: SparkSession, crimes_path: str, cities: DataFrame,
@@ -111,17 +156,9 @@ def run_incident_merge(spark: SparkSession, crimes_path: str, cities: DataFrame,
                        max_files_per_trigger: int | None = None,
                        wait: bool = True) -> StreamingQuery:
     """Merges every not yet merged incident file into the clean table."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def exists(path: str) -> bool:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
-
     stream = incident_stream(spark, crimes_path, max_files_per_trigger)
     q = (stream.writeStream
-         .foreachBatch(lambda b, i: merge_batch(b, i, cities, table_path, quarantine_path,
-                                                exists))
+         .foreachBatch(lambda b, i: merge_batch(b, i, cities, table_path, quarantine_path))
          .option("checkpointLocation", checkpoint_path)
          .trigger(availableNow=True).start())
     if wait:
@@ -131,4 +168,7 @@ def run_incident_merge(spark: SparkSession, crimes_path: str, cities: DataFrame,
 
 def merged_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The clean incident table built by the merge, in clean-table columns."""
-    return spark.read.parquet(table_path).select(*CLEAN_INCIDENT_COLUMNS)
+    rows = published_batches(spark, table_path)
+    if rows is None:
+        return spark.createDataFrame([], CLEAN_INCIDENT_SCHEMA)
+    return rows.select(*CLEAN_INCIDENT_COLUMNS)
