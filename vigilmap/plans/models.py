@@ -18,8 +18,10 @@ from pyspark.ml.classification import (LogisticRegressionModel, OneVsRestModel,
                                        RandomForestClassificationModel)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from vigilmap.functions.text import category_slug, season_of_month
+from vigilmap.operators import explain as ex
 from vigilmap.operators import features as fx
 from vigilmap.operators import models as mx
 from vigilmap.operators.zones import landmark_features as landmark_feature_rows
@@ -54,12 +56,17 @@ def fingerprint(df: DataFrame, *parts) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:20]
 
 
+def model_key(data: DataFrame, name: str, kind: str, params: dict | None = None,
+              seed: int = 42) -> str:
+    return f"{name}-{kind}-{fingerprint(data, name, kind, params or {}, seed)}"
+
+
 def stored_model(spark: SparkSession, name: str, kind: str, train: DataFrame,
                  params: dict | None = None, seed: int = 42):
     """The model of ``kind`` fitted on ``train``: loaded from the model store
     when this exact fit was published before, otherwise fitted and published."""
     data = train.select("features", "label_code")
-    key = f"{name}-{kind}-{fingerprint(data, name, kind, params or {}, seed)}"
+    key = model_key(data, name, kind, params, seed)
     folders = store(spark)
     found = folders.lookup(key)
     if found:
@@ -368,6 +375,35 @@ def city_transfer_test(spark: SparkSession, folder: str,
              (F.col("top") / F.col("test_rows")).alias("majority_share"))
 
 
+def explain_predictions(spark: SparkSession, folder: str, n: int = 500, seed: int = 42,
+                        top: int = 10) -> DataFrame:
+    """Features ranked per class by mean absolute exact Shapley contribution
+    to the boosted classifier's margin over a seeded sample of test rows.
+    The per-row contributions with base values are written as a table."""
+    s = ModelStages(spark, folder)
+    s.holdout_model("boosted")
+    train = s.scaled(s.train_rows).select("features", "label_code")
+    model_folder = store(spark).lookup(model_key(train, "holdout", "boosted"))
+    trees = ex.read_trees(spark, model_folder, len(fx.LABELS))
+    names = s.encoding.names
+    sample = fx.sample_rows(s.test_rows.select(*fx.ROW_KEY), n, seed)
+    # The sample holds at most n rows, so numbering it in one window is cheap.
+    sample = sample.withColumn("row_id", F.row_number().over(Window.orderBy(*fx.ROW_KEY)))
+    rows = s.scaled(s.test_rows).join(sample, fx.ROW_KEY).select("row_id", "features")
+    per_row = ex.contributions(rows, trees, len(names))
+    per_row = write_table(
+        per_row.join(sample, "row_id").select(
+            *fx.ROW_KEY, fx.code_label(F.col("class_index")).alias("label"),
+            F.element_at(F.array(*[F.lit(x) for x in names]), F.col("feature_index") + 1)
+            .alias("feature"), "contribution", "base_value", "margin"),
+        "explain-rows")
+    mean_abs = per_row.groupBy("label", "feature").agg(
+        F.avg(F.abs("contribution")).alias("mean_abs_contribution"))
+    w = Window.partitionBy("label").orderBy(F.desc("mean_abs_contribution"), "feature")
+    return (mean_abs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
+            .select("label", F.col("rank").cast("int"), "feature", "mean_abs_contribution"))
+
+
 # ------------------------------------------------------------------ production model
 
 

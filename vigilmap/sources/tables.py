@@ -1,9 +1,8 @@
 """Access to the raw input tables.
 
 A folder holds one Parquet dataset per table (``<folder>/<name>.parquet``).
-The same raw schemas can also come from the delivered file formats: monthly
-incident CSVs, the area-totals CSV and per-city POI GeoJSON files
-(see :mod:`vigilmap.sources.files`).
+Columns are selected by name, never by position, so a file that orders its
+columns differently still reads correctly.
 """
 
 from __future__ import annotations
