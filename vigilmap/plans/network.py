@@ -103,21 +103,59 @@ def attraction_pairs(attractions: DataFrame, k: int = 3) -> DataFrame:
     return pairs.select("city", "from_poi_ref", to.alias("to_poi_ref"), "distance_km")
 
 
+def _grams(text: F.Column, size: F.Column) -> F.Column:
+    """Distinct substrings of the given size (all of them, in order)."""
+    n = F.length(text) - size + 1
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+                                        lambda i: F.substring(text, i, size)))
+
+
+def landmark_candidates(texts: DataFrame, pois: DataFrame, max_gram: int = 3) -> DataFrame:
+    """(city, text, poi) pairs where the POI name contains the text, after
+    lower-casing both.
+
+    Instead of testing every text against every name of its city, names are
+    indexed by their substrings of length 1 to ``max_gram``; each text is
+    joined only with the names that hold its rarest substring of length
+    min(len, max_gram) (any substring of the text must occur in a matching
+    name), and the literal containment test runs on those candidates."""
+    named = (pois.filter(F.col("name").isNotNull())
+             .select("city", "poi_ref", "name", "lat", "lon",
+                     F.lower("name").alias("_lname")))
+    index = named.select("city", "poi_ref", F.explode(F.array_distinct(F.flatten(F.array(
+        *[_grams(F.col("_lname"), F.lit(g)) for g in range(1, max_gram + 1)])))).alias("gram"))
+    index = index.filter(F.length("gram") >= 1)
+    freq = index.groupBy("city", "gram").agg(F.count(F.lit(1)).alias("_freq"))
+    t = texts.withColumn("_ltext", F.lower("text"))
+    size = F.least(F.length("_ltext"), F.lit(max_gram))
+    nonempty = t.filter(F.length("_ltext") > 0)
+    text_grams = nonempty.select("city", "text", "_ltext",
+                                 F.explode(_grams(F.col("_ltext"), size)).alias("gram"))
+    rarest = (text_grams.join(freq, ["city", "gram"])
+              .groupBy("city", "text", "_ltext")
+              .agg(F.min_by("gram", F.struct("_freq", "gram")).alias("gram")))
+    probed = (rarest.join(index, ["city", "gram"])
+              .join(named, ["city", "poi_ref"])
+              .filter(F.col("_lname").contains(F.col("_ltext"))))
+    # An empty text is contained in every name of its city.
+    empty = t.filter(F.length("_ltext") == 0).select("city", "text").join(named, "city")
+    cols = ["city", "text", "poi_ref", "name", "lat", "lon"]
+    return probed.select(*cols).unionByName(empty.select(*cols))
+
+
 def resolve_landmarks(requests: DataFrame, pois: DataFrame) -> DataFrame:
     """Typed landmark text of each named request side resolved to a POI.
 
     A candidate is a POI of the request's city whose lower-cased name contains
     the lower-cased text (untrimmed) literally; the smallest poi_ref wins.
-    The substring search runs once per distinct (city, text)."""
+    The search runs once per distinct (city, text)."""
     named = requests.filter(F.col("start_name").isNotNull() | F.col("end_name").isNotNull())
     sides = named.select("request_id", "city", F.explode(F.array(
         F.struct(F.lit("start").alias("side"), F.col("start_name").alias("text")),
         F.struct(F.lit("end").alias("side"), F.col("end_name").alias("text")))).alias("s")
     ).select("request_id", "city", "s.side", "s.text")
     texts = sides.select("city", "text").distinct().filter(F.col("text").isNotNull())
-    cands = (texts.join(pois.filter(F.col("name").isNotNull())
-                        .select("city", "poi_ref", "name", "lat", "lon"), "city")
-             .filter(F.lower("name").contains(F.lower("text")))
+    cands = (landmark_candidates(texts, pois)
              .groupBy("city", "text")
              .agg(F.count(F.lit(1)).alias("matches"),
                   F.min(F.struct("poi_ref", "name", "lat", "lon")).alias("_p")))
