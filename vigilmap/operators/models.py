@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilmap.operators.features import LABELS, code_label
+from vigilmap.session import work_root
 
 # Deepest tree MLlib grows.
 MAX_TREE_DEPTH = 30
@@ -59,10 +60,14 @@ def estimator(kind: str, params: dict | None = None, n_train: int | None = None,
     if kind == "forest":
         # A node needs min_split_rows rows to be split; each child keeps at
         # least one row (MLlib bounds child sizes, not parent sizes).
+        # Deep trees: rows keep their node ids between levels instead of the
+        # growing forest being shipped to the tasks at every level, and each
+        # pass may split more nodes at once.
         return RandomForestClassifier(featuresCol="_x", labelCol="_y",
                                       numTrees=int(p["trees"]), featureSubsetStrategy="sqrt",
                                       maxDepth=MAX_TREE_DEPTH, minInstancesPerNode=1,
-                                      seed=seed)
+                                      cacheNodeIds=True, checkpointInterval=10,
+                                      maxMemoryInMB=1024, seed=seed)
     if kind == "boosted":
         gbt = GBTClassifier(maxIter=int(p["rounds"]), maxDepth=int(p["depth"]),
                             stepSize=float(p["learning_rate"]), seed=seed)
@@ -73,6 +78,7 @@ def estimator(kind: str, params: dict | None = None, n_train: int | None = None,
 
 def fit(kind: str, train: DataFrame, params: dict | None = None, seed: int = 42):
     """Fits a model of ``kind`` on rows with ``features`` and ``label_code``."""
+    work_root(train.sparkSession)  # tree fits checkpoint node ids there
     data = to_ml(train).select("_x", "_y")
     n = data.count() if kind == "logistic" else None
     return estimator(kind, params, n, seed).fit(data)
