@@ -100,11 +100,17 @@ def fit_scaler(train: DataFrame, n_numeric: int = len(NUMERIC_FEATURES),
         x = F.col(features)[i]
         aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
     row = train.agg(*aggs).first()
-    means = [float(row[f"m{i}"]) if row[f"m{i}"] is not None else 0.0 for i in range(n_numeric)]
-    sds = [float(row[f"s{i}"]) if row[f"s{i}"] else 1.0 for i in range(n_numeric)]
+    # Rounded to 12 significant digits: distributed sums differ in the last
+    # bits from run to run, and the scaled features should not.
+    means = [_sig(row[f"m{i}"]) if row[f"m{i}"] is not None else 0.0 for i in range(n_numeric)]
+    sds = [_sig(row[f"s{i}"]) if row[f"s{i}"] else 1.0 for i in range(n_numeric)]
     return Scaler(means=means, sds=sds)
 
 
+def _sig(v: float, digits: int = 12) -> float:
+    return float(f"{float(v):.{digits}g}")
+
+
 def scaled_array(scaler: Scaler, features: str = "features") -> Column:
     """Z-scored numeric values followed by the untouched one-hot values."""
     n = len(scaler.means)

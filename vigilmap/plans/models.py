@@ -47,9 +47,21 @@ def store(spark: SparkSession) -> PublishedFolders:
     return PublishedFolders(spark, f"{work_root(spark)}/models")
 
 
+def _stable(field) -> F.Column:
+    """A column with doubles rounded, so sums taken in another order (which
+    differ in the last bits) hash alike."""
+    c = F.col(field.name)
+    kind = field.dataType.simpleString()
+    if kind == "double":
+        return F.round(c, 9)
+    if kind == "array<double>":
+        return F.transform(c, lambda x: F.round(x, 9))
+    return c
+
+
 def fingerprint(df: DataFrame, *parts) -> str:
     """Content hash of a training table (order-free) plus the given settings."""
-    cols = [F.col(c) for c in df.columns]
+    cols = [_stable(f) for f in df.schema.fields]
     row = df.agg(F.count(F.lit(1)).alias("n"),
                  F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h")).first()
     text = json.dumps([row["n"], str(row["h"]), df.columns, *parts], default=str)
