@@ -173,8 +173,10 @@ def trend_fit(yearly: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("points"),
         F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
         F.covar_pop("x", "y").alias("_cxy"), F.var_pop("x").alias("_vx"),
-        F.var_pop("y").alias("_vy"))
-    r2 = F.when(F.col("_vy") > 0,
+        F.var_pop("y").alias("_vy"), (F.max("y") > F.min("y")).alias("_varies"))
+    # A constant series is tested exactly: its computed variance may be a
+    # rounding residue rather than 0.
+    r2 = F.when(F.col("_varies"),
                 F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy")))
     slope = F.col("slope")
     return (agg.filter(F.col("points") >= 2)

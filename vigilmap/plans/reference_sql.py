@@ -319,6 +319,141 @@ SELECT CAST(row_number() OVER (ORDER BY city_level_tvs DESC NULLS LAST, city) AS
 FROM final
 """
 
+_DETAIL_CTE = f"""{_SCORE_CTE},
+detail AS (
+  SELECT *, 0.4 * norm_crime_frequency + 0.4 * norm_severity_score
+            + 0.2 * norm_inverse_footfall AS tvs
+  FROM scored
+),
+yearly AS (
+  SELECT city, year, avg(tvs) AS mean_tvs, count(*) AS row_count, count(tvs) AS scored
+  FROM detail GROUP BY city, year
+),
+fit AS (
+  SELECT city, count(*) AS points, regr_slope(mean_tvs, CAST(year AS DOUBLE)) AS slope,
+    regr_intercept(mean_tvs, CAST(year AS DOUBLE)) AS intercept,
+    CASE WHEN max(mean_tvs) > min(mean_tvs)
+         THEN pow(covar_pop(CAST(year AS DOUBLE), mean_tvs), 2)
+              / (var_pop(CAST(year AS DOUBLE)) * var_pop(mean_tvs)) END AS r2
+  FROM yearly WHERE mean_tvs IS NOT NULL GROUP BY city HAVING count(*) >= 2
+)"""
+
+SCORE_SUMMARY_SQL = f"""
+WITH {_DETAIL_CTE}
+SELECT city, avg(tvs) AS average_tvs, max(tvs) AS max_tvs, min(tvs) AS min_tvs
+FROM detail GROUP BY city
+"""
+
+YEARLY_TREND_SQL = f"""
+WITH {_DETAIL_CTE}
+SELECT city, year, mean_tvs, row_count, scored FROM yearly
+"""
+
+SEASONAL_PROFILE_SQL = f"""
+WITH {_DETAIL_CTE}
+SELECT city, season,
+  CAST(CASE season WHEN 'winter' THEN 1 WHEN 'spring' THEN 2 WHEN 'summer' THEN 3 ELSE 4 END
+       AS INTEGER) AS season_order,
+  avg(tvs) AS mean_tvs
+FROM detail WHERE season IS NOT NULL GROUP BY city, season
+"""
+
+TREND_FIT_SQL = f"""
+WITH {_DETAIL_CTE}
+SELECT city, points, slope, intercept, r2,
+  CASE WHEN slope > 0 THEN 'rising' WHEN slope < 0 THEN 'falling' ELSE 'flat' END AS direction,
+  coalesce(r2 < 0.5, false) AS weak
+FROM fit
+"""
+
+SCORE_FORECAST_SQL = f"""
+WITH {_DETAIL_CTE},
+last AS (
+  SELECT city, arg_max(year, year) AS last_year, arg_max(mean_tvs, year) AS last_tvs
+  FROM yearly WHERE mean_tvs IS NOT NULL GROUP BY city
+)
+SELECT l.city, CAST(k.step AS INTEGER) AS step, CAST(l.last_year + k.step AS INTEGER) AS year,
+  least(1.0, greatest(0.0, l.last_tvs + f.slope * k.step)) AS forecast_tvs
+FROM last l JOIN fit f ON f.city = l.city
+CROSS JOIN (SELECT unnest(generate_series(1, 3)) AS step) k
+"""
+
+ZONE_LABEL_CUTS_SQL = f"""
+WITH {_ZONE_MONTHS_CTE}
+SELECT z.city, c.q1 AS cut_low, c.q2 AS cut_high, count(*) AS zone_months,
+  count(*) FILTER (WHERE risk_label = 'low') AS low,
+  count(*) FILTER (WHERE risk_label = 'medium') AS medium,
+  count(*) FILTER (WHERE risk_label = 'high') AS high
+FROM zone_months z JOIN cuts c ON c.city = z.city
+GROUP BY z.city, c.q1, c.q2
+"""
+
+_DENSITY_CTE = f"""{_ZONE_MONTHS_CTE},
+centres AS (
+  SELECT city, zone_code, avg(latitude) AS centre_lat, avg(longitude) AS centre_lon
+  FROM clean WHERE zone_code IS NOT NULL GROUP BY city, zone_code
+),
+density AS (
+  SELECT c.city, c.zone_code,
+    count(p.poi_ref) FILTER (WHERE d <= 0.5) AS poi_count_within_500m,
+    count(p.poi_ref) FILTER (WHERE d <= 1.0) AS poi_count_within_1km
+  FROM centres c LEFT JOIN (
+    SELECT c2.city, c2.zone_code, p.poi_ref,
+      2 * 6371.0 * asin(sqrt(least(1.0,
+        pow(sin(radians(p.lat - c2.centre_lat) / 2), 2)
+        + cos(radians(c2.centre_lat)) * cos(radians(p.lat))
+          * pow(sin(radians(p.lon - c2.centre_lon) / 2), 2)))) AS d
+    FROM centres c2 JOIN pois p ON p.city = c2.city
+  ) p ON p.city = c.city AND p.zone_code = c.zone_code
+  GROUP BY c.city, c.zone_code
+)"""
+
+ZONE_POI_DENSITY_SQL = f"""
+WITH {_DENSITY_CTE}
+SELECT city, zone_code, poi_count_within_500m, poi_count_within_1km FROM density
+"""
+
+MODEL_TABLE_SQL = f"""
+WITH {_DENSITY_CTE}
+SELECT z.city, z.zone_code, z.year, z.month_number, z.season, z.crime_count,
+  z.avg_distance_to_poi_km, z.min_distance_to_poi_km, z.most_common_category, z.risk_label,
+  d.poi_count_within_500m, d.poi_count_within_1km
+FROM zone_months z LEFT JOIN density d ON d.city = z.city AND d.zone_code = z.zone_code
+"""
+
+FOOTFALL_NORMALISED_SQL = """
+WITH f AS (
+  SELECT c.city, f.annual_overnight_trips_millions AS trips,
+         1.0 / f.annual_overnight_trips_millions AS inverse_footfall
+  FROM city_profile c JOIN footfall f ON f.city = c.city
+)
+SELECT city, trips, inverse_footfall,
+  CASE WHEN max(inverse_footfall) OVER () = min(inverse_footfall) OVER () THEN 0.0
+       ELSE (inverse_footfall - min(inverse_footfall) OVER ())
+            / (max(inverse_footfall) OVER () - min(inverse_footfall) OVER ()) END
+    AS norm_inverse_footfall
+FROM f
+"""
+
+SCORE_EXTREMES_SQL = f"""
+WITH ranking AS ({CITY_RISK_RANKING_SQL})
+SELECT count(*) AS cities,
+  arg_min(city, (-city_level_tvs, city)) AS highest_city, max(city_level_tvs) AS highest_tvs,
+  arg_min(city, (city_level_tvs, city)) AS lowest_city, min(city_level_tvs) AS lowest_tvs
+FROM ranking
+"""
+
+INCIDENT_DENSITY_GRID_SQL = f"""
+WITH {_CLEAN_INCIDENTS_CTE}
+SELECT c.city,
+  CAST(floor((c.longitude - p.min_lon) * 111320 * cos(radians((p.min_lat + p.max_lat) / 2))
+             / 250.0) AS INTEGER) AS cell_x,
+  CAST(floor((c.latitude - p.min_lat) * 110540 / 250.0) AS INTEGER) AS cell_y,
+  count(*) AS incidents, avg(c.latitude) AS centre_lat, avg(c.longitude) AS centre_lon
+FROM clean c JOIN city_profile p ON p.city = c.city
+GROUP BY ALL
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "clean_incidents": CLEAN_INCIDENTS_SQL,
@@ -336,4 +471,15 @@ REFERENCE_SQL = {
     "zone_month_features": ZONE_MONTH_FEATURES_SQL,
     "score_detail": SCORE_DETAIL_SQL,
     "city_risk_ranking": CITY_RISK_RANKING_SQL,
+    "score_summary": SCORE_SUMMARY_SQL,
+    "yearly_trend": YEARLY_TREND_SQL,
+    "seasonal_profile": SEASONAL_PROFILE_SQL,
+    "trend_fit": TREND_FIT_SQL,
+    "score_forecast": SCORE_FORECAST_SQL,
+    "zone_label_cuts": ZONE_LABEL_CUTS_SQL,
+    "zone_poi_density": ZONE_POI_DENSITY_SQL,
+    "model_table": MODEL_TABLE_SQL,
+    "footfall_normalised": FOOTFALL_NORMALISED_SQL,
+    "score_extremes": SCORE_EXTREMES_SQL,
+    "incident_density_grid": INCIDENT_DENSITY_GRID_SQL,
 }
