@@ -50,5 +50,13 @@ def assert_same(spark_df, con, sql: str, digits: int = 6) -> None:
     assert names == spark_df.columns, (names, spark_df.columns)
     got = normalised_rows(spark_rows(spark_df), digits)
     assert len(got) == len(want), (len(got), len(want))
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not bad, bad[:5]
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b

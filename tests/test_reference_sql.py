@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from vigilmap.plans import incidents, scores
+from vigilmap.plans import incidents, network, scores
 from vigilmap.plans.reference_sql import REFERENCE_SQL
 
 QUERIES = {
@@ -35,6 +35,20 @@ QUERIES = {
     "footfall_normalised": scores.footfall_normalised,
     "score_extremes": scores.score_extremes,
     "incident_density_grid": incidents.incident_density_grid,
+    "ingest_street_network": network.ingest_street_network,
+    "edge_street_labels": network.edge_street_labels,
+    "edge_bearings": network.edge_bearings,
+    "clip_network": network.clip_network,
+    "zone_risk_lookup": network.zone_risk_lookup,
+    "node_risk": network.node_risk,
+    "network_risk": network.network_risk,
+    "network_summary": network.network_summary,
+    "snap_route_ends": network.snap_route_ends,
+    "attraction_neighbour_pairs": network.attraction_neighbour_pairs,
+    "named_attractions": incidents.named_attractions,
+    "poi_type_shares": incidents.poi_type_shares,
+    "label_shares": incidents.label_shares,
+    "landmark_resolution": network.landmark_resolution,
 }
 
 
@@ -45,7 +59,8 @@ def test_query_matches_reference_sql(spark, small_folder, name):
 
 
 @pytest.mark.parametrize("name", ["clean_incidents", "cleaning_funnel", "zone_month_features",
-                                  "city_risk_ranking", "duplicate_incident_report"])
+                                  "city_risk_ranking", "duplicate_incident_report",
+                                  "landmark_resolution", "snap_route_ends", "clean_pois"])
 def test_odd_rows_match_reference_sql(spark, name):
     from conftest import data_root
     folder = str(data_root() / "odd")

@@ -454,6 +454,227 @@ FROM clean c JOIN city_profile p ON p.city = c.city
 GROUP BY ALL
 """
 
+_EDGES_CTE = """
+edges AS (
+  SELECT e.city, e.u AS src, e.v AS dst, e.key AS edge_key, e.length, e.name, e.highway,
+         e.oneway, a.y AS src_lat, a.x AS src_lon, b.y AS dst_lat, b.x AS dst_lon
+  FROM street_edges e
+  JOIN street_nodes a ON a.city = e.city AND a.node_id = e.u
+  JOIN street_nodes b ON b.city = e.city AND b.node_id = e.v
+)"""
+
+INGEST_STREET_NETWORK_SQL = f"""
+WITH {_EDGES_CTE}
+SELECT city, src, dst, edge_key, length, name, highway, oneway, src_lat, src_lon, dst_lat,
+       dst_lon
+FROM edges
+"""
+
+EDGE_STREET_LABELS_SQL = f"""
+WITH {_EDGES_CTE}
+SELECT city, src, dst, edge_key,
+  CASE WHEN len(name) > 0 THEN name[1]
+       WHEN highway[1] IN ('footway', 'path', 'pedestrian', 'steps', 'track') THEN 'a footpath'
+       ELSE 'an unnamed road' END AS label
+FROM edges
+"""
+
+EDGE_BEARINGS_SQL = f"""
+WITH {_EDGES_CTE},
+b AS (
+  SELECT city, src, dst, edge_key,
+    degrees(atan2(sin(radians(dst_lon - src_lon)) * cos(radians(dst_lat)),
+                  cos(radians(src_lat)) * sin(radians(dst_lat))
+                  - sin(radians(src_lat)) * cos(radians(dst_lat))
+                    * cos(radians(dst_lon - src_lon)))) AS raw
+  FROM edges
+),
+m AS (SELECT *, ((raw % 360.0) + 360.0) % 360.0 AS bearing FROM b)
+SELECT city, src, dst, edge_key, bearing,
+  ['north', 'northeast', 'east', 'southeast', 'south', 'southwest', 'west', 'northwest']
+    [CAST(((floor((bearing + 22.5) / 45) % 8) + 8) % 8 AS INTEGER) + 1] AS compass
+FROM m
+"""
+
+CLIP_NETWORK_SQL = """
+WITH kept AS (
+  SELECT n.city, n.node_id FROM street_nodes n JOIN city_profile c ON c.city = n.city
+  WHERE n.y BETWEEN c.min_lat AND c.max_lat AND n.x BETWEEN c.min_lon AND c.max_lon
+)
+SELECT e.city, e.u AS src, e.v AS dst, e.key AS edge_key, e.length, e.oneway
+FROM street_edges e
+WHERE EXISTS (SELECT 1 FROM kept k WHERE k.city = e.city AND k.node_id = e.u)
+  AND EXISTS (SELECT 1 FROM kept k WHERE k.city = e.city AND k.node_id = e.v)
+"""
+
+_HAVERSINE = """2 * 6371.0 * asin(sqrt(least(1.0,
+      pow(sin(radians({lat2} - {lat1}) / 2), 2)
+      + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))))"""
+
+_NETWORK_CTE = f"""{_DETAIL_CTE},
+{_EDGES_CTE},
+zone_risk AS (
+  SELECT c.city, c.zone_code, c.centre_lat, c.centre_lon, r.avg_tvs
+  FROM (SELECT city, zone_code, avg(latitude) AS centre_lat, avg(longitude) AS centre_lon
+        FROM clean WHERE zone_code IS NOT NULL GROUP BY city, zone_code) c
+  JOIN (SELECT city, zone_code, avg(tvs) AS avg_tvs FROM detail
+        WHERE tvs IS NOT NULL AND zone_code IS NOT NULL GROUP BY city, zone_code) r
+    ON r.city = c.city AND r.zone_code = c.zone_code
+),
+node_pairs AS (
+  SELECT n.city, n.node_id, z.zone_code, z.avg_tvs,
+    {_HAVERSINE.format(lat1="n.y", lon1="n.x", lat2="z.centre_lat", lon2="z.centre_lon")} AS d
+  FROM street_nodes n JOIN zone_risk z ON z.city = n.city
+),
+node_risk AS (
+  SELECT city, node_id, arg_min(zone_code, (d, zone_code)) AS nearest_zone, min(d) AS distance_km,
+         arg_min(avg_tvs, (d, zone_code)) AS risk
+  FROM node_pairs GROUP BY city, node_id
+),
+risk_edges AS (
+  SELECT e.city, e.src, e.dst, e.edge_key, e.length, (a.risk + b.risk) / 2 AS risk_score
+  FROM edges e
+  LEFT JOIN node_risk a ON a.city = e.city AND a.node_id = e.src
+  LEFT JOIN node_risk b ON b.city = e.city AND b.node_id = e.dst
+)"""
+
+ZONE_RISK_LOOKUP_SQL = f"""
+WITH {_NETWORK_CTE}
+SELECT city, zone_code, centre_lat, centre_lon, avg_tvs FROM zone_risk
+"""
+
+NODE_RISK_SQL = f"""
+WITH {_NETWORK_CTE}
+SELECT city, node_id, nearest_zone, distance_km, risk FROM node_risk
+"""
+
+NETWORK_RISK_SQL = f"""
+WITH {_NETWORK_CTE}
+SELECT city, src, dst, edge_key, length, risk_score,
+  coalesce(length, 1.0) * (1 + 100.0 * coalesce(risk_score, 0.0)) AS risk_weighted_cost
+FROM risk_edges
+"""
+
+NETWORK_SUMMARY_SQL = f"""
+WITH {_NETWORK_CTE},
+ends AS (SELECT city, src AS node_id FROM risk_edges UNION SELECT city, dst FROM risk_edges)
+SELECT n.city, count(*) AS nodes,
+  coalesce(max(e.edges), 0) AS edges, max(e.mean_risk) AS mean_risk,
+  max(e.min_risk) AS min_risk, max(e.max_risk) AS max_risk,
+  count(*) FILTER (WHERE x.node_id IS NULL) AS isolated
+FROM street_nodes n
+LEFT JOIN ends x ON x.city = n.city AND x.node_id = n.node_id
+LEFT JOIN (SELECT city, count(*) AS edges, avg(risk_score) AS mean_risk,
+                  min(risk_score) AS min_risk, max(risk_score) AS max_risk
+           FROM risk_edges GROUP BY city) e ON e.city = n.city
+GROUP BY n.city
+"""
+
+SNAP_ROUTE_ENDS_SQL = f"""
+WITH ends AS (
+  SELECT request_id, city, 'start' AS side, start_lat AS lat, start_lon AS lon
+  FROM route_requests WHERE start_lat IS NOT NULL AND start_lon IS NOT NULL
+    AND end_lat IS NOT NULL AND end_lon IS NOT NULL
+  UNION ALL
+  SELECT request_id, city, 'end', end_lat, end_lon
+  FROM route_requests WHERE start_lat IS NOT NULL AND start_lon IS NOT NULL
+    AND end_lat IS NOT NULL AND end_lon IS NOT NULL
+),
+pairs AS (
+  SELECT e.request_id, e.side, n.node_id,
+    {_HAVERSINE.format(lat1="e.lat", lon1="e.lon", lat2="n.y", lon2="n.x")} AS d
+  FROM ends e JOIN street_nodes n ON n.city = e.city
+),
+best AS (
+  SELECT request_id, side, arg_min(node_id, (d, node_id)) AS node_id, min(d) * 1000 AS distance_m
+  FROM pairs GROUP BY request_id, side
+)
+SELECT e.request_id, e.side, b.node_id, b.distance_m
+FROM ends e LEFT JOIN best b ON b.request_id = e.request_id AND b.side = e.side
+"""
+
+ATTRACTION_NEIGHBOUR_PAIRS_SQL = f"""
+WITH {_CLEAN_POIS_CTE},
+attractions AS (
+  SELECT city, poi_ref, lat, lon FROM pois
+  WHERE poi_type IN ('attraction', 'museum', 'gallery', 'viewpoint') AND name IS NOT NULL
+),
+ranked AS (
+  SELECT a.city, a.poi_ref AS lister, b.poi_ref AS listed,
+    {_HAVERSINE.format(lat1="a.lat", lon1="a.lon", lat2="b.lat", lon2="b.lon")} AS d,
+    row_number() OVER (PARTITION BY a.poi_ref ORDER BY
+      {_HAVERSINE.format(lat1="a.lat", lon1="a.lon", lat2="b.lat", lon2="b.lon")}, b.poi_ref) AS r
+  FROM attractions a JOIN attractions b ON b.city = a.city AND b.poi_ref <> a.poi_ref
+),
+pairs AS (
+  SELECT city, least(lister, listed) AS lo, greatest(lister, listed) AS hi, lister, d
+  FROM ranked WHERE r <= 3
+)
+SELECT city, min(lister) AS from_poi_ref,
+  CASE WHEN min(lister) = lo THEN hi ELSE lo END AS to_poi_ref, min(d) AS distance_km
+FROM pairs GROUP BY city, lo, hi
+"""
+
+NAMED_ATTRACTIONS_SQL = f"""
+WITH {_CLEAN_POIS_CTE},
+firsts AS (
+  SELECT city, name, min(poi_ref) AS poi_ref, arg_min(poi_type, poi_ref) AS poi_type
+  FROM pois
+  WHERE poi_type IN ('attraction', 'museum', 'gallery', 'viewpoint') AND name IS NOT NULL
+  GROUP BY city, name
+),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY poi_ref) AS position FROM firsts
+)
+SELECT city, CAST(position AS INTEGER) AS position, name, poi_ref, poi_type
+FROM ordered WHERE position <= 20
+"""
+
+POI_TYPE_SHARES_SQL = r"""
+WITH f AS (
+  SELECT regexp_extract(source_file, '^(.*)_poi\.geojson$', 1) AS city, tourism AS poi_type
+  FROM poi_features WHERE tourism IS NOT NULL
+)
+SELECT city, poi_type, count(*) AS features,
+  count(*) / sum(count(*)) OVER (PARTITION BY city) AS share
+FROM f GROUP BY city, poi_type
+UNION ALL
+SELECT NULL, poi_type, count(*), count(*) / sum(count(*)) OVER () FROM f GROUP BY poi_type
+"""
+
+LABEL_SHARES_SQL = f"""
+WITH {_ZONE_MONTHS_CTE}
+SELECT city, risk_label, count(*) AS zone_months,
+  count(*) / sum(count(*)) OVER (PARTITION BY city) AS share
+FROM zone_months GROUP BY city, risk_label
+UNION ALL
+SELECT NULL, risk_label, count(*), count(*) / sum(count(*)) OVER ()
+FROM zone_months GROUP BY risk_label
+"""
+
+LANDMARK_RESOLUTION_SQL = f"""
+WITH {_CLEAN_POIS_CTE},
+sides AS (
+  SELECT request_id, city, 'start' AS side, start_name AS text FROM route_requests
+  WHERE start_name IS NOT NULL OR end_name IS NOT NULL
+  UNION ALL
+  SELECT request_id, city, 'end', end_name FROM route_requests
+  WHERE start_name IS NOT NULL OR end_name IS NOT NULL
+),
+hits AS (
+  SELECT s.request_id, s.side, count(p.poi_ref) AS matches,
+    arg_min(p.poi_ref, p.poi_ref) AS poi_ref
+  FROM sides s LEFT JOIN pois p
+    ON p.city = s.city AND p.name IS NOT NULL AND contains(lower(p.name), lower(s.text))
+  GROUP BY s.request_id, s.side
+)
+SELECT s.request_id, s.side, s.text, h.matches,
+  CASE WHEN h.poi_ref IS NULL THEN 'not_found' ELSE 'found' END AS status,
+  h.poi_ref, p.name, p.lat, p.lon
+FROM sides s JOIN hits h ON h.request_id = s.request_id AND h.side = s.side
+LEFT JOIN pois p ON p.poi_ref = h.poi_ref
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "clean_incidents": CLEAN_INCIDENTS_SQL,
@@ -482,4 +703,18 @@ REFERENCE_SQL = {
     "footfall_normalised": FOOTFALL_NORMALISED_SQL,
     "score_extremes": SCORE_EXTREMES_SQL,
     "incident_density_grid": INCIDENT_DENSITY_GRID_SQL,
+    "ingest_street_network": INGEST_STREET_NETWORK_SQL,
+    "edge_street_labels": EDGE_STREET_LABELS_SQL,
+    "edge_bearings": EDGE_BEARINGS_SQL,
+    "clip_network": CLIP_NETWORK_SQL,
+    "zone_risk_lookup": ZONE_RISK_LOOKUP_SQL,
+    "node_risk": NODE_RISK_SQL,
+    "network_risk": NETWORK_RISK_SQL,
+    "network_summary": NETWORK_SUMMARY_SQL,
+    "snap_route_ends": SNAP_ROUTE_ENDS_SQL,
+    "attraction_neighbour_pairs": ATTRACTION_NEIGHBOUR_PAIRS_SQL,
+    "named_attractions": NAMED_ATTRACTIONS_SQL,
+    "poi_type_shares": POI_TYPE_SHARES_SQL,
+    "label_shares": LABEL_SHARES_SQL,
+    "landmark_resolution": LANDMARK_RESOLUTION_SQL,
 }
