@@ -174,10 +174,12 @@ def contributions(rows: DataFrame, trees: list[list[Tree]], n_features: int,
     """One row per (row, class, feature) with its contribution, the class base
     value and the row's class margin."""
     bases = [sum(t.weight * expected_value(t) for t in cls) for cls in trees]
-    shipped = rows.sparkSession.sparkContext.broadcast(trees)
+    # Plain dicts of arrays: tasks rebuild the trees without importing this package.
+    shipped = rows.sparkSession.sparkContext.broadcast(
+        [[dict(vars(t)) for t in cls] for cls in trees])
 
     def explain(batches):
-        model = shipped.value
+        model = [[Tree(**d) for d in cls] for cls in shipped.value]
         for pdf in batches:
             if pdf.empty:
                 continue
