@@ -85,3 +85,37 @@ def test_missing_header_is_an_error(spark):
     (root / "x.csv").write_text("FeatureCode,Value\nA,1\n")
     with pytest.raises(ValueError):
         files.read_area_totals_csv(spark, str(root / "x.csv"))
+
+
+def test_graphml_network_round_trip(spark):
+    root = Path(tempfile.mkdtemp(prefix="graphml-"))
+    # A made-up three-node network for the test.
+    (root / "ashmere.graphml").write_text("""<?xml version="1.0" encoding="utf-8"?>
+<graphml xmlns="http://graphml.graphdrawing.org/xmlns">
+  <key id="d3" for="node" attr.name="y" attr.type="string"/>
+  <key id="d4" for="node" attr.name="x" attr.type="string"/>
+  <key id="d5" for="node" attr.name="street_count" attr.type="string"/>
+  <key id="d9" for="edge" attr.name="length" attr.type="string"/>
+  <key id="d10" for="edge" attr.name="name" attr.type="string"/>
+  <key id="d11" for="edge" attr.name="highway" attr.type="string"/>
+  <key id="d12" for="edge" attr.name="oneway" attr.type="string"/>
+  <graph edgedefault="directed">
+    <node id="1"><data key="d3">53.1</data><data key="d4">-1.4</data><data key="d5">2</data></node>
+    <node id="2"><data key="d3">53.2</data><data key="d4">-1.5</data><data key="d5">1</data></node>
+    <node id="3"><data key="d3">53.3</data><data key="d4">-1.6</data></node>
+    <edge source="1" target="2" id="0"><data key="d9">12.5</data>
+      <data key="d10">['High Street', 'B1']</data><data key="d11">primary</data>
+      <data key="d12">False</data></edge>
+    <edge source="1" target="2" id="1"><data key="d11">['footway', 'path']</data>
+      <data key="d12">True</data></edge>
+  </graph>
+</graphml>""")
+    nodes, edges = files.read_graphml_network(spark, str(root / "*.graphml"))
+    n = {r["node_id"]: r for r in nodes.collect()}
+    assert set(n) == {1, 2, 3} and n[1]["y"] == 53.1 and n[3]["street_count"] == 0
+    assert all(r["city"] == "ashmere" for r in n.values())
+    e = {(r["u"], r["v"], r["key"]): r for r in edges.collect()}
+    assert e[(1, 2, 0)]["name"] == ["High Street", "B1"] and e[(1, 2, 0)]["length"] == 12.5
+    assert e[(1, 2, 0)]["highway"] == ["primary"] and e[(1, 2, 0)]["oneway"] is False
+    assert e[(1, 2, 1)]["highway"] == ["footway", "path"] and e[(1, 2, 1)]["name"] is None
+    assert e[(1, 2, 1)]["oneway"] is True

@@ -112,3 +112,61 @@ def read_poi_geojson(spark: SparkSession, path: str) -> DataFrame:
         F.col("f.properties")["name"].alias("name"),
         F.col("f.properties")["tourism"].alias("tourism"),
         F.col("f.geometry").alias("geometry"))
+
+
+def _graphml_rows(spark: SparkSession, path: str, tag: str) -> DataFrame:
+    data = T.ArrayType(T.StructType([T.StructField("_key", T.StringType()),
+                                     T.StructField("_VALUE", T.StringType())]))
+    fields = [T.StructField("_id", T.StringType()), T.StructField("data", data)]
+    if tag == "edge":
+        fields += [T.StructField("_source", T.StringType()),
+                   T.StructField("_target", T.StringType())]
+    return (spark.read.format("xml").option("rowTag", tag)
+            .schema(T.StructType(fields)).load(path)
+            .withColumn("_file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)))
+
+
+def _attributes(rows: DataFrame, keys: DataFrame, kind: str) -> DataFrame:
+    """Rows with a map from attribute name to its text, names from <key> elements."""
+    names = keys.filter(F.col("_for") == kind).select(
+        "_file", F.col("_id").alias("_key"), F.col("_attr.name").alias("_name"))
+    flat = rows.select("_file", "_id", F.explode_outer("data").alias("d")).select(
+        "_file", "_id", F.col("d._key").alias("_key"), F.col("d._VALUE").alias("_value"))
+    named = flat.join(F.broadcast(names), ["_file", "_key"], "left")
+    return named.groupBy("_file", "_id").agg(F.map_from_entries(F.collect_list(
+        F.when(F.col("_name").isNotNull(), F.struct("_name", "_value")))).alias("attrs"))
+
+
+def _tag_list(text: F.Column) -> F.Column:
+    """A tag written as one value or as a Python-style list "['a', 'b']"."""
+    items = F.regexp_extract_all(text, F.lit(r"'([^']*)'"), 1)
+    return F.when(text.isNull(), F.lit(None).cast("array<string>")).when(
+        text.startswith("["), items).otherwise(F.array(text))
+
+
+def read_graphml_network(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Walking networks stored as GraphML, one file per city (``<city>.graphml``),
+    as the raw node and edge tables.  Attribute names come from each file's
+    <key> elements; multi-valued tags written as lists become arrays."""
+    keys = (spark.read.format("xml").option("rowTag", "key").load(path)
+            .withColumn("_file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
+            .select("_file", "_id", "_for", F.struct(F.col("`_attr.name`").alias("name"))
+                    .alias("_attr")))
+    city = F.regexp_extract(F.col("_file"), r"^(.*)\.graphml$", 1)
+    nodes = _attributes(_graphml_rows(spark, path, "node"), keys, "node").select(
+        F.col("_id").cast("long").alias("node_id"), city.alias("city"),
+        F.col("attrs")["y"].cast("double").alias("y"), F.col("attrs")["x"].cast("double").alias("x"),
+        F.coalesce(F.col("attrs")["street_count"].cast("int"), F.lit(0)).alias("street_count"),
+        F.col("attrs")["highway"].alias("highway"))
+    raw_edges = _graphml_rows(spark, path, "edge")
+    edges = _attributes(raw_edges.withColumn("_id", F.concat_ws(
+        "|", "_source", "_target", "_id")), keys, "edge")
+    parts = F.split(F.col("_id"), r"\|")
+    edges = edges.select(
+        parts[0].cast("long").alias("u"), parts[1].cast("long").alias("v"),
+        F.coalesce(F.col("attrs")["key"], parts[2], F.lit("0")).cast("int").alias("key"),
+        city.alias("city"), F.col("attrs")["length"].cast("double").alias("length"),
+        _tag_list(F.col("attrs")["name"]).alias("name"),
+        _tag_list(F.col("attrs")["highway"]).alias("highway"),
+        (F.lower(F.col("attrs")["oneway"]) == "true").alias("oneway"))
+    return nodes, edges
