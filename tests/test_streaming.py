@@ -75,3 +75,15 @@ def test_refresh_resumes_and_matches_the_ranking(spark, small_folder):
     direct = scores.city_risk_ranking(spark, small_folder)
     cols = direct.columns
     assert rows_of(first, cols) == rows_of(again, cols) == rows_of(direct, cols)
+
+
+def test_network_refresh_publishes_every_stage_once(spark, small_folder):
+    from vigilmap.plans import network
+    base = tempfile.mkdtemp(prefix="net-")
+    counts = {r["stage"]: r["row_count"]
+              for r in streams.refresh_network(spark, small_folder, base).collect()}
+    assert counts["network_risk"] == counts["network_edges"]
+    assert counts["network_risk"] == network.network_risk(spark, small_folder).count()
+    again = {r["stage"]: r["row_count"]
+             for r in streams.refresh_network(spark, small_folder, base).collect()}
+    assert again == counts

@@ -8,11 +8,14 @@ same job: files already read are skipped and finished stages are not redone.
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigilmap.operators import cleaning, reports, scoring, zones
+from vigilmap.operators import network as net
 from vigilmap.sources.published import PublishedFolders
 from vigilmap.sources.sinks import write_partitioned
 from vigilmap.sources.tables import RawTables
@@ -65,7 +68,12 @@ class StageStore:
         return self.folders.lookup(stage) is not None
 
     def read(self, stage: str) -> DataFrame:
-        return self.spark.read.parquet(self.folders.lookup(stage))
+        path = self.folders.lookup(stage)
+        # The schema is stored with the table, so an empty stage reads too.
+        text = self.folders.read_text(f"{path}/_schema.json")
+        if text is None:
+            return self.spark.read.parquet(path)
+        return self.spark.read.schema(T.StructType.fromJson(json.loads(text))).parquet(path)
 
     def write(self, stage: str, df: DataFrame) -> DataFrame:
         def write_stage(path: str) -> None:
@@ -73,7 +81,11 @@ class StageStore:
                 write_partitioned(df, path, "city", mode="errorifexists")
             else:
                 df.write.parquet(path)
-        return self.spark.read.parquet(self.folders.publish(stage, write_stage))
+            cols = [c for c in df.columns if c != "city"] + (["city"] if "city" in df.columns
+                                                             else [])
+            self.folders.write_text(f"{path}/_schema.json", df.select(*cols).schema.json())
+        self.folders.publish(stage, write_stage)
+        return self.read(stage)
 
 
 def refresh_city_ranking(spark: SparkSession, folder: str, base: str) -> DataFrame:
@@ -112,3 +124,42 @@ def city_ranking_refresh(spark: SparkSession, folder: str) -> DataFrame:
             "norm_crime_frequency", "norm_severity", "norm_inverse_footfall", "city_level_tvs",
             "score_band"]
     return out.select(*[F.col(c) for c in cols])
+
+
+# Stages of the walking-network refresh, in order.
+NETWORK_STAGES = ["network_nodes", "network_edges", "network_dropped_edges", "clipped_nodes",
+                  "node_risk", "network_risk"]
+
+
+def refresh_network(spark: SparkSession, folder: str, base: str) -> DataFrame:
+    """Builds the risk-annotated walking network stage by stage, resuming
+    after a stop: validated nodes and edges, the edges dropped for unknown
+    ends, the nodes inside each city's box, node risk and edge risk with the
+    risk-weighted cost.  Every table is written partitioned by city.  Returns
+    one row per stage with its row count."""
+    raw = RawTables(spark, folder)
+    store = StageStore(spark, base)
+
+    def stage(name, build):
+        return store.read(name) if store.done(name) else store.write(name, build())
+
+    stage("network_nodes", lambda: net.node_table(raw.street_nodes))
+    edges = stage("network_edges", lambda: net.ingest_edges(raw.street_nodes, raw.street_edges))
+    stage("network_dropped_edges", lambda: net.dropped_edges(raw.street_nodes, raw.street_edges))
+    stage("clipped_nodes", lambda: net.clip_nodes(raw.street_nodes, raw.city_profile))
+    ranking_base = f"{base}/ranking"
+    detail_store = StageStore(spark, ranking_base)
+    if not detail_store.done("score_detail"):
+        refresh_city_ranking(spark, folder, ranking_base)
+    detail = detail_store.read("score_detail")
+    incidents = detail_store.read("clean_incidents")
+    risk = stage("node_risk", lambda: net.node_risk(
+        raw.street_nodes, net.zone_risk(zones.zone_centres(incidents), detail)))
+    stage("network_risk", lambda: net.network_risk(edges, risk))
+    rows = [(name, store.read(name).count()) for name in NETWORK_STAGES]
+    return spark.createDataFrame(rows, "stage string, row_count long")
+
+
+def network_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the published walking-network stage tables."""
+    return refresh_network(spark, folder, job_folder(spark, "network-refresh", folder))

@@ -32,6 +32,24 @@ class PublishedFolders:
     def _marker(self, name: str) -> str:
         return f"{self.base}/_published/{name}"
 
+    def write_text(self, path: str, text: str) -> None:
+        """Creates a small text file (failing if it exists)."""
+        out = self._fs().create(self._path(path), False)
+        try:
+            out.write(bytearray(text.encode()))
+        finally:
+            out.close()
+
+    def read_text(self, path: str) -> str | None:
+        fs, p = self._fs(), self._path(path)
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
     def lookup(self, name: str) -> str | None:
         """Folder of the published version of ``name``, or None."""
         fs, marker = self._fs(), self._path(self._marker(name))
