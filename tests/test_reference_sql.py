@@ -49,6 +49,9 @@ QUERIES = {
     "poi_type_shares": incidents.poi_type_shares,
     "label_shares": incidents.label_shares,
     "landmark_resolution": network.landmark_resolution,
+    "weight_coverage": incidents.weight_coverage,
+    "incidents_labelled": incidents.incidents_labelled,
+    "landmark_features": incidents.landmark_features,
 }
 
 
@@ -60,7 +63,8 @@ def test_query_matches_reference_sql(spark, small_folder, name):
 
 @pytest.mark.parametrize("name", ["clean_incidents", "cleaning_funnel", "zone_month_features",
                                   "city_risk_ranking", "duplicate_incident_report",
-                                  "landmark_resolution", "snap_route_ends", "clean_pois"])
+                                  "landmark_resolution", "snap_route_ends", "clean_pois",
+                                  "landmark_features", "weight_coverage"])
 def test_odd_rows_match_reference_sql(spark, name):
     from conftest import data_root
     folder = str(data_root() / "odd")

@@ -675,6 +675,56 @@ FROM sides s JOIN hits h ON h.request_id = s.request_id AND h.side = s.side
 LEFT JOIN pois p ON p.poi_ref = h.poi_ref
 """
 
+WEIGHT_COVERAGE_SQL = f"""
+WITH {_CLEAN_INCIDENTS_CTE},
+area AS ({CLEAN_AREA_TOTALS_SQL}),
+seen AS (
+  SELECT DISTINCT s.city, s.category, c.nation
+  FROM (SELECT city, category FROM clean UNION ALL SELECT city, category FROM area) s
+  JOIN city_profile c ON c.city = s.city
+),
+weights AS (SELECT DISTINCT nation, category FROM severity_weights)
+SELECT city, category, 'no_weight' AS issue FROM seen s
+WHERE NOT EXISTS (SELECT 1 FROM weights w WHERE w.nation = s.nation AND w.category = s.category)
+UNION ALL
+SELECT c.city, w.category, 'no_data'
+FROM (SELECT DISTINCT city, nation FROM seen) c JOIN weights w ON w.nation = c.nation
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.city = c.city AND s.category = w.category)
+"""
+
+INCIDENTS_LABELLED_SQL = f"""
+WITH {_ZONE_MONTHS_CTE}
+SELECT w.city, w.zone_code, w.year, w.month_number, w.category, w.distance_to_nearest_poi_km,
+  z.crime_count AS zone_month_count, z.risk_label
+FROM with_distance w LEFT JOIN zone_months z
+  ON z.city = w.city AND z.zone_code = w.zone_code AND z.year = w.year
+  AND z.month_number = w.month_number
+"""
+
+LANDMARK_FEATURES_SQL = f"""
+WITH {_CLEAN_POIS_CTE},
+marks AS (
+  SELECT city, name, min(poi_ref) AS poi_ref, arg_min(lat, poi_ref) AS lat,
+         arg_min(lon, poi_ref) AS lon
+  FROM pois WHERE name IS NOT NULL GROUP BY city, name
+),
+feats AS (
+  SELECT m.city, m.name, avg(o.d) AS avg_distance_km, min(o.d) AS min_distance_km,
+    count(o.d) FILTER (WHERE o.d <= 0.5) AS poi_count_500m,
+    count(o.d) FILTER (WHERE o.d <= 1.0) AS poi_count_1km
+  FROM marks m LEFT JOIN (
+    SELECT m2.city, m2.name,
+      {_HAVERSINE.format(lat1="m2.lat", lon1="m2.lon", lat2="p.lat", lon2="p.lon")} AS d
+    FROM marks m2 JOIN pois p ON p.city = m2.city AND (p.name IS NULL OR p.name <> m2.name)
+  ) o ON o.city = m.city AND o.name = m.name
+  GROUP BY m.city, m.name
+)
+SELECT r.scenario_id, f.name IS NOT NULL AS found, f.avg_distance_km, f.min_distance_km,
+  f.poi_count_500m, f.poi_count_1km
+FROM risk_scenarios r LEFT JOIN feats f ON f.city = r.city AND f.name = r.landmark
+WHERE r.landmark IS NOT NULL
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "clean_incidents": CLEAN_INCIDENTS_SQL,
@@ -717,4 +767,7 @@ REFERENCE_SQL = {
     "poi_type_shares": POI_TYPE_SHARES_SQL,
     "label_shares": LABEL_SHARES_SQL,
     "landmark_resolution": LANDMARK_RESOLUTION_SQL,
+    "weight_coverage": WEIGHT_COVERAGE_SQL,
+    "incidents_labelled": INCIDENTS_LABELLED_SQL,
+    "landmark_features": LANDMARK_FEATURES_SQL,
 }
