@@ -70,8 +70,15 @@ def shape_incidents(tagged_kept: DataFrame, extra: tuple[str, ...] = ()) -> Data
 
 
 def clean_incidents(crimes: DataFrame, cities: DataFrame) -> DataFrame:
-    """Clean, typed incidents of the point cities; repeated rows stay repeated."""
-    return shape_incidents(tag_incidents(crimes, cities).filter(F.col("failed_rule").isNull()))
+    """Clean, typed incidents of the point cities; repeated rows stay repeated.
+
+    Rows without coordinates or a zone are rejected by some rule whatever
+    their file, so they are filtered first: the null checks reach the Parquet
+    scan as pushed filters."""
+    present = (F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+               & F.col("lsoa_code").isNotNull())
+    return shape_incidents(tag_incidents(crimes.filter(present), cities)
+                           .filter(F.col("failed_rule").isNull()))
 
 
 def quarantined_incidents(crimes: DataFrame, cities: DataFrame) -> DataFrame:
