@@ -119,3 +119,22 @@ def test_graphml_network_round_trip(spark):
     assert e[(1, 2, 0)]["highway"] == ["primary"] and e[(1, 2, 0)]["oneway"] is False
     assert e[(1, 2, 1)]["highway"] == ["footway", "path"] and e[(1, 2, 1)]["name"] is None
     assert e[(1, 2, 1)]["oneway"] is True
+
+
+def test_geojson_lines_round_trip(spark):
+    from vigilmap.sources.sinks import write_geojson_lines
+    # Made-up boundary rows for the test.
+    df = spark.createDataFrame(
+        [("Ashmere", "Polygon", "[[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]]", 0.5, "high"),
+         ("Nowhere", "Polygon", "[[[2.0, 2.0], [3.0, 2.0], [2.0, 2.0]]]", None, None)],
+        "city string, geometry_type string, coordinates string, city_level_tvs double, "
+        "score_band string")
+    out = tempfile.mkdtemp(prefix="geojson-") + "/features"
+    write_geojson_lines(df, out, "geometry_type", "coordinates",
+                        ["city", "city_level_tvs", "score_band"])
+    lines = [json.loads(r[0]) for r in spark.read.text(out).collect()]
+    by_city = {f["properties"]["city"]: f for f in lines}
+    assert by_city["Ashmere"]["geometry"]["type"] == "Polygon"
+    assert by_city["Ashmere"]["geometry"]["coordinates"][0][2] == [1.0, 1.0]
+    assert by_city["Ashmere"]["properties"]["city_level_tvs"] == 0.5
+    assert by_city["Nowhere"]["type"] == "Feature"
