@@ -66,6 +66,17 @@ def score_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boundary_score_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Boundary polygons with their city's published score and band."""
+    """Boundary polygons with their city's published score and band, also
+    written once as GeoJSON features (one per line, score as a property)
+    under the shared work folder's ``exports``."""
+    from vigilmap.plans.models import fingerprint
+    from vigilmap.session import work_root
+    from vigilmap.sources.published import PublishedFolders
+    from vigilmap.sources.sinks import write_geojson_lines
     s = Stages(spark, folder)
-    return reports.boundary_scores(s.raw.area_boundaries, s.ranking, s.cities)
+    out = reports.boundary_scores(s.raw.area_boundaries, s.ranking, s.cities)
+    key = f"boundary-features-{fingerprint(out)}"
+    PublishedFolders(spark, f"{work_root(spark)}/exports").get_or_publish(
+        key, lambda path: write_geojson_lines(out, path, "geometry_type", "coordinates",
+                                              ["city", "city_level_tvs", "score_band"]))
+    return out
