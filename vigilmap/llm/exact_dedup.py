@@ -138,7 +138,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
               .select(F.sha2("text", 256).alias("text_sha256"), "group_size"))
     keepers = (suspects.groupBy("text_sha256")
                .agg(F.max(F.struct("doc_id", "sender", "row")).alias("keeper")))
-    found = groups.join(keepers, "text_sha256")
+    found = groups.join(keepers, "text_sha256").checkpoint()  # the rows of one text can then be split
     return (rows.join(found, "text_sha256", "left")
             .select("doc_id",
                     F.when(F.col("keeper").isNull(), F.col("doc_id")).otherwise(F.col("keeper.doc_id")).alias("keep_id"),

@@ -95,7 +95,7 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 400) -> Lan
 
     def duel(left: str, right: str, lefts: list[str], rights: list[str]) -> Duel:
         both = rows.filter(F.col("lang").isin(lefts + rights))
-        machine = LinearSVC(maxIter=25, regParam=1e-3).fit(
+        machine = LinearSVC(maxIter=10, regParam=1e-3).fit(
             both.select("features", F.col("lang").isin(lefts).cast("double").alias("label")))
         return Duel(left, right, machine.coefficients.toArray(), machine.intercept)
 
