@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from vigilmap.llm.decontamination import find_contamination
 from vigilmap.llm.exact_dedup import exact_duplicates
 from vigilmap.llm.language_id import fit_language_model, identify_languages
+from vigilmap.llm.passage_dedup import remove_repeated_passages
 from vigilmap.llm.piece_codec import encode_documents
+from vigilmap.llm.repeated_bytes import remove_repeated_bytes
 from vigilmap.llm.simhash import simhash_groups
 from vigilmap.llm.token_counts import count_tokens
 from vigilmap.llm.url_rules import judge_urls
@@ -87,3 +89,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").withColumn("held_out", in_fold(5))
     model = fit_language_model(docs.filter(~F.col("held_out")))
     return identify_languages(docs, model, keep=("doc_id", "held_out"))
+
+
+def unique_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the 13-word passages that earlier documents have."""
+    kept = remove_repeated_passages(read(spark, folder, "documents"), window=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without any copy of the 400-byte strings that occur twice."""
+    kept = remove_repeated_bytes(read(spark, folder, "documents"), min_bytes=400, keep_first=False)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
