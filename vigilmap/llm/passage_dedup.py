@@ -23,7 +23,8 @@ from vigilmap.llm.text_arrays import (Words, byte_offsets, row_key, selected_col
                                       split_words, text_bytes, window_minimum)
 from vigilmap.session import work_root
 
-BUCKET_BYTES = 16 << 20  # of input text
+BUCKET_BYTES = 4 << 20  # of input text
+SENT_BYTES = 2 << 20  # of input text searched for repeated strings at a time
 MINIMISER_WORDS = 3
 LONGEST_RUN = 4096
 LAST_ID = np.iinfo(np.int64).max
@@ -59,7 +60,7 @@ def _runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def _pack(window: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SENT_BYTES):
             data, words = _normal_words(batch.column("text"))
             ids = np.asarray(batch.column("id"))
             text, first, count, low = _runs(words, window)

@@ -64,8 +64,8 @@ def _runs(min_bytes: int):
             rows = pa.array(text)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(meeting.view(np.int64)), pa.array(body.view(np.int64)), batch.column("id").take(rows),
-                 batch.column("key").take(rows), pa.array(first - offsets[text]), pa.array(count)],
-                ["meeting", "body", "id", "key", "first", "count"])
+                 batch.column("key").take(rows), pa.array(first - offsets[text]), pa.array(count),
+                 pa.array(at - first)], ["meeting", "body", "id", "key", "first", "count", "anchor"])
 
     return run
 
@@ -81,11 +81,10 @@ def _cut_out(min_bytes: int):
                 data = text.as_buffer()
                 for a in asked or []:
                     piece = data.slice(a["first"], a["count"] + min_bytes - 1).to_pybytes()
-                    rows.append((a["meeting"], a["id"], key, a["first"], piece))
+                    rows.append((a["meeting"], a["id"], key, a["first"], a["anchor"], piece))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5,
-                                                (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                ["meeting", "id", "key", "first", "piece"])
+                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, (*[pa.int64()] * 5, pa.binary()))],
+                ["meeting", "id", "key", "first", "anchor", "piece"])
 
     return run
 
@@ -118,16 +117,23 @@ def _edges(min_bytes: int, keep_first: bool):
         pieces = sorted(table.to_pylist(), key=lambda r: (r["meeting"], r["id"], r["key"], r["first"]))
         for _, group in groupby(pieces, key=lambda r: r["meeting"]):
             group = list(group)
-            windows = sorted((r["piece"][i:i + min_bytes], place, i) for place, r in enumerate(group)
-                             for i in range(len(r["piece"]) - min_bytes + 1))
-            # Lengths are of interest only from min_bytes on.
-            shared = [0] + [min_bytes * (a[0] == b[0]) for a, b in zip(windows, windows[1:])]
-            places = [w[1] for w in windows]
-            factors = longest_previous_factors(places, shared)
-            if not keep_first:
-                later = longest_previous_factors([-p for p in places], shared)
-                factors = map(max, factors, later)
-            hits = sorted((place, i) for (_, place, i), factor in zip(windows, factors) if factor >= min_bytes)
+            hits = []
+            # Equal windows have the anchor at the same distance, so the suffixes
+            # of each distance are sorted on their own.
+            for distance in range(max(r["anchor"] for r in group) + 1):
+                starts = ((place, r["piece"], r["anchor"] - distance) for place, r in enumerate(group))
+                suffixes = sorted((piece[i:i + min_bytes], place, i) for place, piece, i in starts
+                                  if 0 <= i <= len(piece) - min_bytes)
+                # Lengths are of interest only from min_bytes on.
+                shared = [0] + [min_bytes * (a[0] == b[0]) for a, b in zip(suffixes, suffixes[1:])]
+                if not any(shared):
+                    continue
+                places = [s[1] for s in suffixes]
+                factors = longest_previous_factors(places, shared)
+                if not keep_first:
+                    factors = map(max, factors, longest_previous_factors([-p for p in places], shared))
+                hits += [(place, i) for (_, place, i), factor in zip(suffixes, factors) if factor >= min_bytes]
+            hits.sort()
             for _, near in groupby(enumerate(hits), key=lambda h: (h[1][0], h[1][1] - h[0])):
                 near = [h for _, h in near]
                 piece = group[near[0][0]]
@@ -172,7 +178,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, keep_first: boo
     work_root(docs.sparkSession)
     texts = selected_columns(docs, doc_id=F.col("doc_id").cast("long"), key=row_key(), text=text_bytes())
     rows = texts.select("key", "text", F.coalesce("doc_id", F.lit(int(LAST_ID))).alias("id"))
-    runs = rows.mapInArrow(_runs(min_bytes), "meeting long, body long, id long, key long, first long, count long")
+    runs = rows.mapInArrow(_runs(min_bytes), "meeting long, body long, id long, key long, first long, count long, anchor long")
 
     # Runs that meet another one.
     met = (runs.groupBy("meeting").agg(F.count("*").alias("n"), F.min("body").alias("low"), F.max("body").alias("high"))
@@ -183,7 +189,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, keep_first: boo
     # Of equal runs, all but the first repeat an earlier one.
     bodies = (runs.groupBy("meeting", "body")
               .agg(F.count("*").alias("n"), F.min(F.struct("id", "key", "first")).alias("head"),
-                   F.first("count").alias("count"), F.first("differ").alias("differ")).checkpoint())
+                   F.first("count").alias("count"), F.first("anchor").alias("anchor"), F.first("differ").alias("differ")).checkpoint())
     equal = runs.join(bodies.filter("n > 1").select("meeting", "body", "head"), ["meeting", "body"])
     if keep_first:
         equal = equal.filter(F.struct("id", "key", "first") != F.col("head"))
@@ -191,10 +197,10 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, keep_first: boo
 
     # Of runs that differ, the first of each kind decides by its suffixes.
     asked = bodies.filter("differ").select(F.col("head.key").alias("key"), F.col("head.first").alias("first"),
-                                           F.col("head.id").alias("id"), "count", "meeting")
+                                           F.col("head.id").alias("id"), "count", "anchor", "meeting")
     size = asked.agg(F.sum(F.col("count") + min_bytes)).first()[0] or 0
     pieces = with_items(texts, asked, "asked")[0].mapInArrow(
-        _cut_out(min_bytes), "meeting long, id long, key long, first long, piece binary")
+        _cut_out(min_bytes), "meeting long, id long, key long, first long, anchor long, piece binary")
     edges = (pieces.groupBy(F.pmod("meeting", F.lit(size // BUCKET_BYTES + 1)).alias("bucket"))
              .applyInArrow(_edges(min_bytes, keep_first), "key long, first long, last long"))
     return map_with_spans(texts, equal.unionByName(edges), _removed,

@@ -1,8 +1,8 @@
 """Ragged byte arrays: the texts of an Arrow batch as one flat numpy buffer.
 
 Texts travel to tasks as bytes (``text`` cast to binary), so any content is
-accepted and no per-row decoding is paid for.  Work proceeds in slices of a
-few megabytes, which bounds the memory of the numpy temporaries; one text
+accepted and no per-row decoding is paid for.  Work proceeds in slices of
+a megabyte, which bounds the memory of the numpy temporaries; one text
 longer than that forms a slice of its own.
 """
 
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 # Odd multiplier of the polynomial hash (arithmetic modulo 2**64) and its inverse.
 BASE = np.uint64(0x9E3779B97F4A7C15)
