@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vigilmap.llm.decontamination import find_contamination
 from vigilmap.llm.exact_dedup import exact_duplicates
+from vigilmap.llm.katz import fit_katz, score_texts
 from vigilmap.llm.language_id import fit_language_model, identify_languages
 from vigilmap.llm.passage_dedup import remove_repeated_passages
 from vigilmap.llm.piece_codec import encode_documents
@@ -101,3 +102,13 @@ def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without any copy of the 400-byte strings that occur twice."""
     kept = remove_repeated_bytes(read(spark, folder, "documents"), min_bytes=400, keep_first=False)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document under a word-pair model learned
+    from nine tenths of them."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", in_fold(10).alias("held_out"))
+    model = fit_katz(docs.filter(~F.col("held_out")), order=2)
+    scores = score_texts(docs, model, "doc_id", "held_out")
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known",
+                         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
