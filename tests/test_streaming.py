@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 
 import pandas as pd
 from pyspark.sql import functions as F
 
 from vigilmap.operators import cleaning, zones
-from vigilmap.plans import streams
+from vigilmap.plans import scores, streams
 from vigilmap.sources.tables import RawTables
 from vigilmap.streaming import incidents as live
 
@@ -87,3 +89,32 @@ def test_network_refresh_publishes_every_stage_once(spark, small_folder):
     again = {r["stage"]: r["row_count"]
              for r in streams.refresh_network(spark, small_folder, base).collect()}
     assert again == counts
+
+
+def test_merge_keeps_rows_that_differ_in_microseconds_and_survives_a_repeated_batch(spark, tiny_folder):
+    raw = RawTables(spark, tiny_folder)
+    clean = cleaning.clean_incidents(raw.street_crimes, raw.city_profile).select("crime_id")
+    row = raw.street_crimes.join(clean.filter("crime_id is not null").limit(1), "crime_id").limit(1)
+    at = F.timestamp_micros(F.lit(1_700_000_000_000_100))
+    row = row.withColumn("ingested_at", at)
+    later = row.withColumn("ingested_at", F.timestamp_micros(F.lit(1_700_000_000_000_600)))
+    batch = row.unionByName(later).select(*raw.street_crimes.columns)
+    work = tempfile.mkdtemp(prefix="merge-")
+    for number in range(3):  # the second and third bring nothing new
+        live.merge_batch(batch, number, raw.city_profile, f"{work}/clean", f"{work}/q")
+    assert live.merged_table(spark, f"{work}/clean").count() == 2
+
+
+def test_ranking_refresh_notices_changed_input(spark, tiny_folder):
+    folder = tempfile.mkdtemp(prefix="tables-") + "/t"
+    shutil.copytree(tiny_folder, folder)
+    streams.city_ranking_refresh(spark, folder).collect()
+    doubled = spark.read.parquet(f"{tiny_folder}/footfall.parquet").withColumn(
+        "annual_overnight_trips_millions",
+        F.col("annual_overnight_trips_millions") * F.when(F.col("city") == "ashmere", 9).otherwise(1))
+    os.chmod(f"{folder}", 0o755)
+    doubled.toPandas().to_parquet(f"{folder}/new.parquet")
+    os.replace(f"{folder}/new.parquet", f"{folder}/footfall.parquet")
+    want = scores.city_risk_ranking(spark, folder).select("rank", "city", "inverse_footfall").collect()
+    got = streams.city_ranking_refresh(spark, folder).select("rank", "city", "inverse_footfall").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))

@@ -35,7 +35,7 @@ MAX_TREE_DEPTH = 30
 
 DEFAULT_PARAMS = {
     "logistic": {"c": 1.0},
-    "forest": {"trees": 300, "min_split_rows": 5},
+    "forest": {"trees": 300},
     "boosted": {"rounds": 200, "depth": 7, "learning_rate": 0.2},
 }
 
@@ -58,8 +58,7 @@ def estimator(kind: str, params: dict | None = None, n_train: int | None = None,
                                   regParam=1.0 / (float(p["c"]) * n_train), elasticNetParam=0.0,
                                   standardization=False, maxIter=1000, tol=1e-6)
     if kind == "forest":
-        # A node needs min_split_rows rows to be split; each child keeps at
-        # least one row (MLlib bounds child sizes, not parent sizes).
+        # Each child keeps at least one row.
         # Deep trees: rows keep their node ids between levels instead of the
         # growing forest being shipped to the tasks at every level, and each
         # pass may split more nodes at once.

@@ -42,9 +42,9 @@ def validate_lookups(cities: DataFrame, footfall: DataFrame, severity: DataFrame
 
 def assert_lookups_valid(cities: DataFrame, footfall: DataFrame, severity: DataFrame) -> None:
     """Stop a scoring job when any lookup rule is broken."""
-    broken = validate_lookups(cities, footfall, severity).limit(20).collect()
+    broken = validate_lookups(cities, footfall, severity).collect()
     if broken:
-        raise ValueError("lookup tables break rules: "
+        raise ValueError(f"lookup tables break rules in {len(broken)} places: "
                          + ", ".join(f"{r.rule}:{r.detail}" for r in broken))
 
 

@@ -128,12 +128,12 @@ def score_summary(detail: DataFrame) -> DataFrame:
 
 def score_extremes(ranking: DataFrame) -> DataFrame:
     """Number of ranked cities and the highest and lowest one (ties to the
-    alphabetically first city)."""
+    alphabetically first city; cities without a score are only counted)."""
     t = F.col("city_level_tvs")
     return ranking.agg(
         F.count(F.lit(1)).alias("cities"),
-        F.min(F.struct((-t).alias("k"), F.col("city").alias("c"))).alias("_hi"),
-        F.min(F.struct(t.alias("k"), F.col("city").alias("c"))).alias("_lo"),
+        F.min(F.when(t.isNotNull(), F.struct((-t).alias("k"), F.col("city").alias("c")))).alias("_hi"),
+        F.min(F.when(t.isNotNull(), F.struct(t.alias("k"), F.col("city").alias("c")))).alias("_lo"),
     ).select("cities", F.col("_hi.c").alias("highest_city"), (-F.col("_hi.k")).alias("highest_tvs"),
              F.col("_lo.c").alias("lowest_city"), F.col("_lo.k").alias("lowest_tvs"))
 

@@ -105,12 +105,13 @@ def model_table(zone_months: DataFrame, density: DataFrame) -> DataFrame:
 
 
 def incidents_labelled(with_distance: DataFrame, zone_months: DataFrame) -> DataFrame:
-    """Incidents with their zone-month's count and risk label (null when none)."""
-    zm = zone_months.select(*ZONE_MONTH_KEY, F.col("crime_count").alias("zone_month_count"),
-                            "risk_label")
-    return with_distance.join(zm, ZONE_MONTH_KEY, "left").select(
-        "city", "zone_code", "year", "month_number", "category",
-        "distance_to_nearest_poi_km", "zone_month_count", "risk_label")
+    """Incidents with their zone-month's count and risk label (null when none).
+
+    A zone code that goes by two names has a zone-month for each."""
+    same = " AND ".join([*(f"i.{c} = z.{c}" for c in ZONE_MONTH_KEY), "i.zone_name <=> z.zone_name"])
+    return with_distance.alias("i").join(zone_months.alias("z"), F.expr(same), "left").select(
+        "i.city", "i.zone_code", "i.year", "i.month_number", "i.category",
+        "i.distance_to_nearest_poi_km", F.col("z.crime_count").alias("zone_month_count"), "z.risk_label")
 
 
 def first_poi_by_name(pois: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilmap.operators import cleaning, scoring, zones
+from vigilmap.operators import cleaning, reports, scoring, zones
 from vigilmap.sources.tables import RawTables
 
 
@@ -61,6 +61,7 @@ class Stages:
 
     @cached_property
     def score_detail(self) -> DataFrame:
+        reports.assert_lookups_valid(self.cities, self.raw.footfall, self.raw.severity_weights)
         return scoring.score_rows(self.zone_months, self.area_totals, self.cities,
                                   self.raw.severity_weights, self.raw.footfall)
 

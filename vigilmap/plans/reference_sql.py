@@ -698,7 +698,7 @@ SELECT w.city, w.zone_code, w.year, w.month_number, w.category, w.distance_to_ne
   z.crime_count AS zone_month_count, z.risk_label
 FROM with_distance w LEFT JOIN zone_months z
   ON z.city = w.city AND z.zone_code = w.zone_code AND z.year = w.year
-  AND z.month_number = w.month_number
+  AND z.month_number = w.month_number AND z.zone_name IS NOT DISTINCT FROM w.zone_name
 """
 
 LANDMARK_FEATURES_SQL = f"""

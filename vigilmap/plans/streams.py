@@ -18,7 +18,7 @@ from vigilmap.operators import cleaning, reports, scoring, zones
 from vigilmap.operators import network as net
 from vigilmap.sources.published import PublishedFolders
 from vigilmap.sources.sinks import write_partitioned
-from vigilmap.sources.tables import RawTables
+from vigilmap.sources.tables import RAW_COLUMNS, RawTables
 from vigilmap.session import work_root
 from vigilmap.streaming import incidents as live
 
@@ -29,6 +29,24 @@ def job_folder(spark: SparkSession, job: str, folder: str) -> str:
     return f"{work_root(spark)}/jobs/{job}-{tag}"
 
 
+def refresh_folder(spark: SparkSession, job: str, folder: str) -> str:
+    """Folder of one job over the present files of an input folder: a file
+    added, replaced or changed since gives a new one, so no stage is stale."""
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for table in RAW_COLUMNS:
+        top = fs_path(f"{folder.rstrip('/')}/{table}.parquet")
+        fs = top.getFileSystem(conf)
+        if fs.exists(top):
+            files = fs.listFiles(top, True)
+            while files.hasNext():
+                f = files.next()
+                found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    state = hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:16]
+    return f"{job_folder(spark, job, folder)}/{state}"
+
+
 def incident_stream_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Zone-month incident counts kept up to date as incident files stream in."""
     base = job_folder(spark, "zone-month-counts", folder)
@@ -106,11 +124,7 @@ def refresh_city_ranking(spark: SparkSession, folder: str, base: str) -> DataFra
     near = stage("incident_nearest_poi", lambda: zones.nearest_poi_distance(inc, pois))
     zm = stage("zone_month_features", lambda: zones.zone_month_features(near))
     if not store.done("score_detail"):
-        broken = reports.validate_lookups(cities, raw.footfall, raw.severity_weights)
-        problems = broken.limit(20).collect()
-        if problems:
-            raise RuntimeError("lookup tables break rules: "
-                               + "; ".join(f"{r['rule']} {r['detail']}" for r in problems))
+        reports.assert_lookups_valid(cities, raw.footfall, raw.severity_weights)
     detail = stage("score_detail", lambda: scoring.score_rows(
         zm, tot, cities, raw.severity_weights, raw.footfall))
     ranking = stage("city_risk_ranking", lambda: scoring.city_ranking(detail))
@@ -119,7 +133,7 @@ def refresh_city_ranking(spark: SparkSession, folder: str, base: str) -> DataFra
 
 def city_ranking_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The published city ranking from a resumable, stage-by-stage batch run."""
-    out = refresh_city_ranking(spark, folder, job_folder(spark, "ranking-refresh", folder))
+    out = refresh_city_ranking(spark, folder, refresh_folder(spark, "ranking-refresh", folder))
     cols = ["rank", "city", "total_crime_count", "weighted_avg_severity", "inverse_footfall",
             "norm_crime_frequency", "norm_severity", "norm_inverse_footfall", "city_level_tvs",
             "score_band"]
@@ -162,4 +176,4 @@ def refresh_network(spark: SparkSession, folder: str, base: str) -> DataFrame:
 
 def network_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the published walking-network stage tables."""
-    return refresh_network(spark, folder, job_folder(spark, "network-refresh", folder))
+    return refresh_network(spark, folder, refresh_folder(spark, "network-refresh", folder))

@@ -39,9 +39,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for lineage cuts.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder); when
-    neither is set, falls back to a folder inside the SQL warehouse, which is
-    shared storage on a cluster.  The context's checkpoint folder is set to the
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When
+    neither is set, a local session uses a folder inside its SQL warehouse; a
+    cluster's must be named, since executors share no local folder.
+    The context's checkpoint folder is set to the
     result when unset so that ``DataFrame.checkpoint()`` works.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -49,6 +50,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not root:
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         wh = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = wh.rstrip("/") + "/_vigilmap_work"
     try:

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Room for this many features per file in a poi_ref.
-FEATURES_PER_FILE = 10_000_000
+# A poi_ref holds the file's number above the feature's place in it (an array
+# index, which never needs more bits).
+PLACE_BITS = 31
 
 
 def snake(header: str) -> str:
@@ -105,7 +106,7 @@ def read_poi_geojson(spark: SparkSession, path: str) -> DataFrame:
     feats = files.select("source_file", "_file_no",
                          F.posexplode("features").alias("pos", "f"))
     return feats.select(
-        (F.col("_file_no").cast("long") * F.lit(FEATURES_PER_FILE) + F.col("pos"))
+        (F.shiftleft(F.col("_file_no").cast("long"), PLACE_BITS) + F.col("pos"))
         .alias("poi_ref"),
         "source_file",
         F.coalesce(F.col("f.properties")["@id"], F.col("f.id")).alias("feature_id"),

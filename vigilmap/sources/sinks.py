@@ -10,10 +10,10 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str] |
                       fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Write a table, partitioned by city so later reads prune by city.
 
-    Rows are clustered by the partition column first, so each task writes a
-    few files per city instead of one per (task, city)."""
+    Rows are brought together by the partition column first, so a city gets a
+    few files instead of one per task; a large city is split among tasks."""
     cols = [partition_by] if isinstance(partition_by, str) else (partition_by or [])
-    out = df.repartition(*[F.col(c) for c in cols]) if cols else df
+    out = df.hint("rebalance", *cols) if cols else df
     w = out.write.mode(mode).format(fmt)
     if fmt == "csv":
         w = w.option("header", True).option("escape", '"')

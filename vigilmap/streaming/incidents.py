@@ -40,6 +40,7 @@ ZONE_COUNT_SCHEMA = ("city string, zone_code string, year int, month_number int,
 CLEAN_INCIDENT_SCHEMA = ("city string, month date, year int, month_number int, season string, "
                          "category string, latitude double, longitude double, zone_code string, "
                          "zone_name string, crime_id string, ingested_at timestamp")
+MERGED_SCHEMA = f"{CLEAN_INCIDENT_SCHEMA}, row_hash string"
 
 
 def incident_stream(spark: SparkSession, path: str,
@@ -63,13 +64,15 @@ def batch_name(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
-def published_batches(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """Union of every published batch folder, or None before the first batch."""
+def published_batches(spark: SparkSession, table_path: str, schema: str) -> DataFrame | None:
+    """Union of every published batch folder, or None before the first batch.
+
+    The schema is given, since a batch without new rows has no file to infer it from."""
     paths = sorted(PublishedFolders(spark, table_path).published().values())
     if not paths:
         return None
     # Each batch folder is its own (city-partitioned) table.
-    frames = [spark.read.parquet(p) for p in paths]
+    frames = [spark.read.schema(schema).parquet(p) for p in paths]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -113,7 +116,7 @@ def run_zone_counts(spark: SparkSession, crimes_path: str, cities: DataFrame,
 
 def current_zone_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """The latest published count of every zone-month."""
-    rows = published_batches(spark, table_path)
+    rows = published_batches(spark, table_path, f"{ZONE_COUNT_SCHEMA}, batch_id long")
     if rows is None:
         return spark.createDataFrame([], ZONE_COUNT_SCHEMA)
     latest = rows.groupBy(*ZONE_MONTH).agg(
@@ -123,8 +126,10 @@ def current_zone_counts(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def row_identity(columns: list[str]) -> F.Column:
-    """Exact identity of a raw row: SHA-256 of all its columns as JSON."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    """Exact identity of a raw row: SHA-256 of all its columns as JSON, the
+    publication time in whole microseconds (JSON text would cut it short)."""
+    exact = [F.unix_micros(c).alias(c) if c == "ingested_at" else F.col(c) for c in columns]
+    return F.sha2(F.to_json(F.struct(*exact)), 256)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, cities: DataFrame, table_path: str,
@@ -142,7 +147,7 @@ def merge_batch(batch: DataFrame, batch_id: int, cities: DataFrame, table_path:
         "row_hash", row_identity(RAW_COLUMNS["street_crimes"])).dropDuplicates(["row_hash"])
     tagged = tag_incidents(raw, cities)
     clean = shape_incidents(tagged.filter(F.col("failed_rule").isNull()), extra=("row_hash",))
-    known = published_batches(spark, table_path)
+    known = published_batches(spark, table_path, MERGED_SCHEMA)
     if known is not None:
         clean = clean.join(known.select("city", "row_hash"), ["city", "row_hash"], "left_anti")
     rejected = tagged.filter(F.col("failed_rule").isNotNull()).drop("row_hash")
@@ -168,7 +173,7 @@ def run_incident_merge(spark: SparkSession, crimes_path: str, cities: DataFrame,
 
 def merged_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The clean incident table built by the merge, in clean-table columns."""
-    rows = published_batches(spark, table_path)
+    rows = published_batches(spark, table_path, MERGED_SCHEMA)
     if rows is None:
         return spark.createDataFrame([], CLEAN_INCIDENT_SCHEMA)
     return rows.select(*CLEAN_INCIDENT_COLUMNS)
