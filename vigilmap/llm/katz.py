@@ -31,15 +31,15 @@ WORD_BYTES = np.array([b + 32 if 65 <= b <= 90 else 32 if b == 32 or 9 <= b <= 1
 
 
 def text_ngrams(texts: DataFrame, order: int, *keep: str) -> DataFrame:
-    """For every row of ``texts`` (text as bytes), its distinct n-grams of
+    """For every row of ``texts`` (``_bytes``), its distinct n-grams of
     length ``order`` with their number n: g1 to g``order`` are the hashes of
     the n-grams that end in the same word.  A text ends in an end mark, which
     counts as a word."""
     names = [f"g{i}" for i in range(1, order + 1)] + [f"c{i}" for i in range(2, order + 1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words = split_words(*byte_offsets(batch.column("text")), WORD_BYTES)
+        for batch in slices(batches, "_bytes"):
+            words = split_words(*byte_offsets(batch.column("_bytes")), WORD_BYTES)
             pad = order - 1
             sizes = np.diff(words.firsts) + pad + 1
             ends = np.cumsum(sizes)
@@ -62,7 +62,7 @@ def text_ngrams(texts: DataFrame, order: int, *keep: str) -> DataFrame:
                 [*keep, *names, "n"])
 
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in texts.select(*keep).schema] if keep else []
-    return texts.select(*keep, "text").mapInArrow(run, ", ".join([*kept, *(f"{c} long" for c in names), "n long"]))
+    return texts.select(*keep, "_bytes").mapInArrow(run, ", ".join([*kept, *(f"{c} long" for c in names), "n long"]))
 
 
 def discounts(having: dict[int, int]) -> list[float]:
@@ -99,7 +99,7 @@ def fit_katz(texts: DataFrame, order: int = 2) -> KatzModel:
     empty) and writes the model's tables to the shared work folder."""
     spark = texts.sparkSession
     folder = scratch_path(spark, "katz")
-    grams = text_ngrams(texts.select(text_bytes().alias("text")), order)
+    grams = text_ngrams(texts.select(text_bytes().alias("_bytes")), order)
     words = grams.groupBy(F.col("g1").alias("gram")).agg(F.sum("n").alias("count"))
     words.write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
@@ -137,7 +137,7 @@ def score_texts(docs: DataFrame, model: KatzModel, *keep: str) -> DataFrame:
 
     Null and empty texts consist of the end alone.  Repeated rows stay."""
     spark = docs.sparkSession
-    texts = docs.select(F.monotonically_increasing_id().alias("_row"), *keep, text_bytes().alias("text"))
+    texts = docs.select(F.monotonically_increasing_id().alias("_row"), *keep, text_bytes().alias("_bytes"))
     words = spark.read.parquet(f"{model.folder}/words").withColumnRenamed("gram", "g1")
     scored = text_ngrams(texts, model.order, "_row", *keep).join(words, "g1", "left")
     single = F.log10(model.probability(F.coalesce("count", F.lit(0))))

@@ -121,7 +121,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, .
 
     A text that is null or has no letter is ``und`` with score 0, and so is
     every text if the model knows no language.  Only the text is looked at."""
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(model.families))
+    if not model.families:
+        return docs.select(*keep, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     table = np.array([d.weights for d in model.duels]).astype(np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
