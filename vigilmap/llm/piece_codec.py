@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from vigilmap.llm.piece_vocabulary import MARK, PieceVocabulary
 from vigilmap.llm.text_arrays import selected_columns, text_bytes
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 800_000
 CACHED_PAIRS = 1_000_000
 NO_PIECE = float("-inf")
 
