@@ -158,10 +158,12 @@ def seeded_hash(keys: list[str], seed: int) -> Column:
 
 def stratified_ranks(df: DataFrame, label: str = "risk_label", keys: list[str] | None = None,
                      seed: int = 42) -> DataFrame:
-    """Seeded rank of every row within its label (ties broken by the key)."""
+    """Seeded rank of every row within its label.  Ties are broken by the key,
+    then by the rest of the row, as a zone that has two names repeats its key."""
     keys = keys or ROW_KEY
+    rest = [c for c in df.columns if c not in (label, *keys)]
     return rank_within(df.withColumn("_h", seeded_hash(keys, seed)), [label],
-                       ["_h", *keys]).drop("_h")
+                       ["_h", *keys, *rest]).drop("_h")
 
 
 def stratified_split(df: DataFrame, test_share: float = 0.2, seed: int = 42,

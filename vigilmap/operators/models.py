@@ -20,11 +20,14 @@ Every fit is a distributed MLlib job; predictions are ``transform`` calls.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression, OneVsRest,
                                        RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilmap.operators.features import LABELS, code_label
@@ -33,6 +36,9 @@ from vigilmap.session import work_root
 # Deepest tree MLlib grows.
 MAX_TREE_DEPTH = 30
 
+# Independent fits that run at the same time.
+FITS_AT_ONCE = 3
+
 DEFAULT_PARAMS = {
     "logistic": {"c": 1.0},
     "forest": {"trees": 300},
@@ -83,6 +89,13 @@ def fit(kind: str, train: DataFrame, params: dict | None = None, seed: int = 42)
     return estimator(kind, params, n, seed).fit(data)
 
 
+def at_once(spark: SparkSession, fits: list[Callable]) -> list:
+    """Results of independent fits, in their order, run next to each other:
+    most of a small fit is waiting for one short job after another."""
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        return pool.map(lambda fit: fit(), [inheritable_thread_target(spark)(f) for f in fits], chunksize=1)
+
+
 def probability_array(kind: str) -> Column:
     """Class probabilities (high, low, medium) of a transformed row."""
     if kind == "boosted":
@@ -110,6 +123,18 @@ def with_class_columns(pred: DataFrame) -> DataFrame:
     return pred.select("*", *[F.col("p")[i].alias(f"p_{lab}") for i, lab in enumerate(LABELS)])
 
 
+def accuracy(pred: DataFrame) -> float:
+    """Share of the rows whose predicted label is the actual one."""
+    return pred.agg(F.avg((F.col("predicted_code") == F.col("label_code")).cast("double"))).first()[0]
+
+
+def with_probabilities(df: DataFrame, models: dict) -> DataFrame:
+    """Adds the class probabilities of each model (by kind) as ``p_<kind>``."""
+    for kind, model in models.items():
+        df = predict(kind, model, df).withColumnRenamed("p", f"p_{kind}").drop("predicted_code", "predicted_label")
+    return df
+
+
 def accuracy_row(pred: DataFrame, model_name: str, train_rows: int) -> DataFrame:
     """One row: model, train_rows, test_rows, accuracy and majority_share."""
     per_label = pred.groupBy("label_code").agg(

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 from pyspark.ml.classification import (LogisticRegressionModel, OneVsRestModel,
                                        RandomForestClassificationModel)
@@ -88,10 +88,12 @@ def stored_model(spark: SparkSession, name: str, kind: str, train: DataFrame,
     return model
 
 
-def write_table(df: DataFrame, name: str) -> DataFrame:
-    """Writes a result table to the store once and reads it back."""
+def write_table(df: DataFrame, name: str, made_from: DataFrame | None = None, *settings) -> DataFrame:
+    """Writes a result table to the store once and reads it back.  Where the
+    table is costly, ``made_from`` and the settings, which settle what it
+    holds, identify it instead of its own rows."""
     spark = df.sparkSession
-    key = f"{name}-{fingerprint(df, name)}"
+    key = f"{name}-{fingerprint(df if made_from is None else made_from, name, *settings)}"
     path = store(spark).get_or_publish(key, lambda p: df.write.parquet(p))
     return spark.read.parquet(path)
 
@@ -109,16 +111,20 @@ class ModelStages(Stages):
         return fx.usable_rows(self.model_table).checkpoint()
 
     @cached_property
-    def encoding(self) -> fx.Encoding:
-        return fx.fit_encoding(self.usable)
+    def split_rows(self) -> DataFrame:
+        return fx.stratified_split(self.usable).checkpoint()
 
     @cached_property
-    def matrix(self) -> DataFrame:
-        return fx.encode(self.usable, self.encoding)
+    def encoding(self) -> fx.Encoding:
+        return fx.fit_encoding(self.split_rows.filter(~F.col("is_test")))
 
     @cached_property
     def split(self) -> DataFrame:
-        return fx.stratified_split(self.matrix).checkpoint()
+        return fx.encode(self.split_rows, self.encoding)
+
+    @cached_property
+    def matrix(self) -> DataFrame:
+        return self.split.drop("is_test")
 
     @cached_property
     def train_rows(self) -> DataFrame:
@@ -167,8 +173,8 @@ def stratified_split(spark: SparkSession, folder: str, test_share: float = 0.2,
                      seed: int = 42) -> DataFrame:
     """Seeded 80/20 split keeping each risk label's share."""
     s = ModelStages(spark, folder)
-    split = s.split if (test_share, seed) == (0.2, 42) else fx.stratified_split(
-        s.matrix, test_share, seed)
+    split = s.split_rows if (test_share, seed) == (0.2, 42) else fx.stratified_split(
+        s.usable, test_share, seed)
     return split.select(*fx.ROW_KEY, "risk_label", "is_test")
 
 
@@ -241,16 +247,13 @@ def grid_search(s: ModelStages, kind: str, grid: dict, folds: int = 3,
     training rows.  Returns the settings, their scores and the best index."""
     rows = fx.stratified_folds(s.scaled(s.train_rows), folds, seed).checkpoint()
     settings = _grid_settings(grid)
-    scores = []
-    for st in settings:
-        accs = []
-        for f in range(folds):
-            fit_rows = rows.filter(F.col("fold") != f)
-            model = stored_model(s.spark, f"tune{f}", kind, fit_rows, st)
-            pred = mx.predict(kind, model, rows.filter(F.col("fold") == f))
-            accs.append(pred.agg(F.avg((F.col("predicted_code") == F.col("label_code"))
-                                       .cast("double"))).first()[0])
-        scores.append(sum(accs) / len(accs))
+
+    def score(setting: dict, fold: int) -> float:
+        model = stored_model(s.spark, f"tune{fold}", kind, rows.filter(F.col("fold") != fold), setting)
+        return mx.accuracy(mx.predict(kind, model, rows.filter(F.col("fold") == fold)))
+
+    found = mx.at_once(s.spark, [partial(score, st, f) for st in settings for f in range(folds)])
+    scores = [sum(found[i:i + folds]) / folds for i in range(0, len(found), folds)]
     best = max(range(len(settings)), key=lambda i: (scores[i], -i))
     stored_model(s.spark, "holdout", kind, s.scaled(s.train_rows), settings[best])
     return settings, scores, best
@@ -296,17 +299,16 @@ def fold_scores(s: ModelStages, folds: int = 5, seed: int = 42,
     """Accuracy of each model on each of the same stratified folds of all
     rows, fitted on the other folds with scaling fitted on them."""
     rows = fx.stratified_folds(s.matrix, folds, seed).checkpoint()
-    out = []
-    for f in range(folds):
-        fit_rows = rows.filter(F.col("fold") != f)
+
+    def score(kind: str, fold: int) -> tuple[str, int, float]:
+        fit_rows = rows.filter(F.col("fold") != fold)
         scaler = fx.fit_scaler(fit_rows)
-        held = s.scaled(rows.filter(F.col("fold") == f), scaler)
-        for kind in kinds:
-            model = stored_model(s.spark, f"cv{f}", kind, s.scaled(fit_rows, scaler))
-            acc = mx.predict(kind, model, held).agg(
-                F.avg((F.col("predicted_code") == F.col("label_code")).cast("double"))).first()[0]
-            out.append((kind, f, float(acc)))
-    return s.spark.createDataFrame(out, "model string, fold int, accuracy double")
+        model = stored_model(s.spark, f"cv{fold}", kind, s.scaled(fit_rows, scaler))
+        held = s.scaled(rows.filter(F.col("fold") == fold), scaler)
+        return kind, fold, mx.accuracy(mx.predict(kind, model, held))
+
+    scores = mx.at_once(s.spark, [partial(score, kind, f) for kind in kinds for f in range(folds)])
+    return s.spark.createDataFrame(scores, "model string, fold int, accuracy double")
 
 
 def cross_validate_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,37 +333,22 @@ def stacked_ensemble(spark: SparkSession, folder: str, folds: int = 5,
     s = ModelStages(spark, folder)
     kinds = ["logistic", "forest", "boosted"]
     train = fx.stratified_folds(s.scaled(s.train_rows), folds, seed).checkpoint()
-    oof_parts = []
-    for f in range(folds):
-        fit_rows = train.filter(F.col("fold") != f)
-        held = train.filter(F.col("fold") == f).select(*fx.ROW_KEY, "features", "label_code")
-        probs = held
-        for kind in kinds:
-            model = stored_model(spark, f"stack{f}", kind, fit_rows)
-            p = mx.predict(kind, model, held).select(*fx.ROW_KEY, F.col("p").alias(f"p_{kind}"))
-            probs = probs.join(p, fx.ROW_KEY)
-        oof_parts.append(probs)
-    oof = oof_parts[0]
-    for part in oof_parts[1:]:
-        oof = oof.unionByName(part)
+    fits = [partial(stored_model, spark, f"stack{f}", kind, train.filter(F.col("fold") != f))
+            for f in range(folds) for kind in kinds]
+    models = mx.at_once(spark, fits + [partial(s.holdout_model, kind) for kind in kinds])
+    held_out = [mx.with_probabilities(train.filter(F.col("fold") == f).select("features", "label_code"),
+                                      dict(zip(kinds, models[f * len(kinds):])))
+                for f in range(folds)]
     stacked = F.concat(*[F.col(f"p_{k}") for k in kinds])
-    meta_train = oof.select(stacked.alias("features"), "label_code").checkpoint()
+    meta_train = reduce(DataFrame.unionByName, held_out).select(stacked.alias("features"), "label_code").checkpoint()
     meta = stored_model(spark, "stack-meta", "logistic", meta_train)
-    test = s.scaled(s.test_rows).select(*fx.ROW_KEY, "features", "label_code")
-    reports = []
-    test_probs = test
-    for kind in kinds:
-        pred = s.holdout_predictions(kind)
-        reports.append(mx.accuracy_row(pred, kind, s.n_train))
-        test_probs = test_probs.join(pred.select(*fx.ROW_KEY, F.col("p").alias(f"p_{kind}")),
-                                     fx.ROW_KEY)
+    reports = [mx.accuracy_row(s.holdout_predictions(kind), kind, s.n_train) for kind in kinds]
+    test_probs = mx.with_probabilities(s.scaled(s.test_rows).select("features", "label_code"),
+                                       dict(zip(kinds, models[-len(kinds):])))
     meta_pred = mx.predict("logistic", meta,
                            test_probs.select(stacked.alias("features"), "label_code"))
     reports.append(mx.accuracy_row(meta_pred, "stacked", s.n_train))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out.select("model", "test_rows", "accuracy")
+    return reduce(DataFrame.unionByName, reports).select("model", "test_rows", "accuracy")
 
 
 def city_transfer_test(spark: SparkSession, folder: str,
@@ -369,8 +356,8 @@ def city_transfer_test(spark: SparkSession, folder: str,
     """Boosted classifier trained on one city without the city feature, scored
     on every other point city."""
     s = ModelStages(spark, folder)
-    enc = fx.Encoding(levels={c: v for c, v in s.encoding.levels.items() if c != "city"},
-                      categorical=[c for c in s.encoding.categorical if c != "city"])
+    enc = fx.fit_encoding(s.usable.filter(F.col("city") == train_city),
+                          [c for c in fx.CATEGORICAL_FEATURES if c != "city"])
     rows = fx.encode(s.usable, enc)
     train = rows.filter(F.col("city") == train_city)
     scaler = fx.fit_scaler(train)
@@ -395,20 +382,19 @@ def explain_predictions(spark: SparkSession, folder: str, n: int = 500, seed: in
     s = ModelStages(spark, folder)
     s.holdout_model("boosted")
     train = s.scaled(s.train_rows).select("features", "label_code")
-    model_folder = store(spark).lookup(model_key(train, "holdout", "boosted"))
-    trees = ex.read_trees(spark, model_folder, len(fx.LABELS))
+    key = model_key(train, "holdout", "boosted")
+    trees = ex.read_trees(spark, store(spark).lookup(key), len(fx.LABELS))
     names = s.encoding.names
-    sample = fx.sample_rows(s.test_rows.select(*fx.ROW_KEY), n, seed)
+    sample = fx.sample_rows(s.scaled(s.test_rows).select(*fx.ROW_KEY, "features"), n, seed)
     # The sample holds at most n rows, so numbering it in one window is cheap.
-    sample = sample.withColumn("row_id", F.row_number().over(Window.orderBy(*fx.ROW_KEY)))
-    rows = s.scaled(s.test_rows).join(sample, fx.ROW_KEY).select("row_id", "features")
-    per_row = ex.contributions(rows, trees, len(names))
+    sample = sample.withColumn("row_id", F.row_number().over(Window.orderBy(*fx.ROW_KEY, "features"))).checkpoint()
+    per_row = ex.contributions(sample.select("row_id", "features"), trees, len(names))
     per_row = write_table(
-        per_row.join(sample, "row_id").select(
+        per_row.join(sample.drop("features"), "row_id").select(
             *fx.ROW_KEY, fx.code_label(F.col("class_index")).alias("label"),
             F.element_at(F.array(*[F.lit(x) for x in names]), F.col("feature_index") + 1)
             .alias("feature"), "contribution", "base_value", "margin"),
-        "explain-rows")
+        "explain-rows", sample, key, names)
     mean_abs = per_row.groupBy("label", "feature").agg(
         F.avg(F.abs("contribution")).alias("mean_abs_contribution"))
     w = Window.partitionBy("label").orderBy(F.desc("mean_abs_contribution"), "feature")
@@ -450,7 +436,7 @@ class Bundle:
 
 
 def final_bundle_key(s: ModelStages, params: dict | None = None) -> str:
-    fp = fingerprint(s.matrix.select("features", "label_code"), "final", params or {})
+    fp = fingerprint(s.matrix.select("features", "label_code"), "final", params or {}, s.encoding.names)
     return f"final-bundle-{fp}"
 
 
@@ -469,9 +455,8 @@ def final_bundle(s: ModelStages, params: dict | None = None) -> tuple[Bundle, st
     def save_and_check(path: str) -> None:
         bundle.save(s.spark, path)
         reloaded = Bundle.load(s.spark, path)
-        before = bundle.score(s.usable).select(*fx.ROW_KEY, F.col("p").alias("_a"))
-        after = reloaded.score(s.usable).select(*fx.ROW_KEY, F.col("p").alias("_b"))
-        mismatched = before.join(after, fx.ROW_KEY).filter(F.col("_a") != F.col("_b")).count()
+        before = bundle.score(s.usable).select(*s.usable.columns, F.col("p").alias("_before"))
+        mismatched = reloaded.score(before).filter(F.col("p") != F.col("_before")).count()
         if mismatched:
             raise RuntimeError(f"reloaded model disagrees on {mismatched} rows")
 
