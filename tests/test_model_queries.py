@@ -50,3 +50,15 @@ def test_folds_and_settings_are_scored_side_by_side(spark):
     assert all(r["accuracy"] > 0.7 for r in scores)
     settings, means, best = models.grid_search(stages, "logistic", {"c": [1e-6, 1.0]}, folds=2)
     assert settings[best] == {"c": 1.0} and means[1] > means[0]
+
+
+def test_stacking_and_explanation_with_small_models(spark, monkeypatch):
+    monkeypatch.setattr(models, "ModelStages", RepeatedKeys)
+    monkeypatch.setattr(models.mx, "DEFAULT_PARAMS", {
+        "logistic": {"c": 1.0}, "forest": {"trees": 2},
+        "boosted": {"rounds": 1, "depth": 2, "learning_rate": 0.2}})
+    stacked = models.stacked_ensemble(spark, "", folds=2).collect()
+    assert [r["model"] for r in stacked] == ["logistic", "forest", "boosted", "stacked"]
+    assert {r["test_rows"] for r in stacked} == {48}
+    ranked = models.explain_predictions(spark, "", n=20, top=3).collect()
+    assert sorted((r["label"], r["rank"]) for r in ranked) == [(c, i) for c in fx.LABELS for i in (1, 2, 3)]
