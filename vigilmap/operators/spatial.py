@@ -157,29 +157,40 @@ def knn(points: DataFrame, targets: DataFrame, *, by: list[str], point_key: str,
     return out
 
 
+def pairs_within(points: DataFrame, targets: DataFrame, *, by: list[str], radius_km: float,
+                 point_columns: list[str], target_columns: list[str],
+                 point_lat: str = "lat", point_lon: str = "lon",
+                 target_lat: str = "lat", target_lon: str = "lon") -> DataFrame:
+    """Every (point, target) pair of one group at most ``radius_km`` apart, with
+    the named columns of both sides and ``distance_km``."""
+    P = points.select(*by, *point_columns, F.col(point_lat).alias("_plat"), F.col(point_lon).alias("_plon"))
+    T = targets.select(*by, *target_columns, F.col(target_lat).alias("_tlat"),
+                       F.col(target_lon).alias("_tlon"))
+    cells = _cells(_group_geometry(P, T, by), g_km=radius_km * (1 + 1e-9)).select(*by, "_clat", "_clon")
+    Pc = (P.join(cells, by)
+          .withColumn("_o", F.explode(_offsets()))
+          .withColumn("_cx", F.floor(F.col("_plon") / F.col("_clon")) + F.col("_o.dx"))
+          .withColumn("_cy", F.floor(F.col("_plat") / F.col("_clat")) + F.col("_o.dy"))
+          .drop("_o", "_clat", "_clon"))
+    Tc = (T.join(cells, by)
+          .withColumn("_cx", F.floor(F.col("_tlon") / F.col("_clon")))
+          .withColumn("_cy", F.floor(F.col("_tlat") / F.col("_clat")))
+          .drop("_clat", "_clon"))
+    return (Pc.join(Tc, by + ["_cx", "_cy"])
+            .withColumn("distance_km", haversine_km("_plat", "_plon", "_tlat", "_tlon"))
+            .filter(F.col("distance_km") <= radius_km)
+            .select(*by, *point_columns, *target_columns, "distance_km"))
+
+
 def radius_counts(centres: DataFrame, targets: DataFrame, *, by: list[str], centre_key: str,
                   radii_km: dict[str, float], centre_lat: str = "lat", centre_lon: str = "lon",
                   target_lat: str = "lat", target_lon: str = "lon") -> DataFrame:
     """For every centre, the number of targets of its group within each radius
     (distance <= r, km).  Centres with none get 0.  Every target row counts."""
-    r_max = max(radii_km.values())
-    C = _prep(centres, by, centre_key, centre_lat, centre_lon, "p")
-    T = _prep(targets.withColumn("_rid", F.lit(0)), by, "_rid", target_lat, target_lon, "t")
-    geo = _group_geometry(C, T, by)
-    cells = F.broadcast(_cells(geo, g_km=r_max * (1 + 1e-9)))
-    Cc = (C.join(cells, by)
-          .withColumn("_o", F.explode(_offsets()))
-          .select(*by, "_pid", "_plat", "_plon",
-                  (F.floor(F.col("_plon") / F.col("_clon")) + F.col("_o.dx")).alias("_cx"),
-                  (F.floor(F.col("_plat") / F.col("_clat")) + F.col("_o.dy")).alias("_cy")))
-    Tc = (T.join(cells.select(*by, "_clat", "_clon"), by)
-          .select(*by, "_tlat", "_tlon",
-                  F.floor(F.col("_tlon") / F.col("_clon")).alias("_cx"),
-                  F.floor(F.col("_tlat") / F.col("_clat")).alias("_cy")))
-    d = haversine_km("_plat", "_plon", "_tlat", "_tlon")
-    hits = (Cc.join(Tc, by + ["_cx", "_cy"])
-            .groupBy(*by, "_pid")
-            .agg(*[F.count_if(d <= F.lit(r)).alias(name) for name, r in radii_km.items()]))
-    out = C.select(*by, "_pid").join(hits, by + ["_pid"], "left")
-    return out.select(*by, F.col("_pid").alias(centre_key),
-                      *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in radii_km])
+    near = pairs_within(centres, targets, by=by, radius_km=max(radii_km.values()),
+                        point_columns=[centre_key], target_columns=[], point_lat=centre_lat,
+                        point_lon=centre_lon, target_lat=target_lat, target_lon=target_lon)
+    hits = near.groupBy(*by, centre_key).agg(
+        *[F.count_if(F.col("distance_km") <= r).alias(name) for name, r in radii_km.items()])
+    return (centres.select(*by, centre_key).join(hits, by + [centre_key], "left")
+            .select(*by, centre_key, *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in radii_km]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilmap.operators import cleaning, reports, zones
+from vigilmap.operators import cleaning, reports, surroundings, zones
 from vigilmap.plans.context import Stages
 from vigilmap.sources.tables import RAW_COLUMNS
 
@@ -154,3 +154,15 @@ def duplicate_incident_report(spark: SparkSession, folder: str) -> DataFrame:
     kept = cleaning.tag_incidents(s.raw.street_crimes, s.cities).filter(
         F.col("failed_rule").isNull())
     return reports.duplicate_incident_report(kept, RAW_COLUMNS["street_crimes"])
+
+
+def attraction_incident_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How many incidents surround every named attraction, of what kind and when."""
+    s = Stages(spark, folder)
+    return surroundings.attraction_incident_profile(s.pois, s.incidents)
+
+
+def boundary_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of what happens inside each mapped boundary the score covers."""
+    s = Stages(spark, folder)
+    return surroundings.boundary_coverage(s.raw.area_boundaries, s.raw.street_crimes, s.cities)

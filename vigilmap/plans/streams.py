@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigilmap.operators import cleaning, reports, scoring, zones
+from vigilmap.operators import cleaning, rejects, reports, scoring, zones
 from vigilmap.operators import network as net
 from vigilmap.sources.published import PublishedFolders
 from vigilmap.sources.sinks import write_partitioned
@@ -177,3 +177,24 @@ def refresh_network(spark: SparkSession, folder: str, base: str) -> DataFrame:
 def network_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the published walking-network stage tables."""
     return refresh_network(spark, folder, refresh_folder(spark, "network-refresh", folder))
+
+
+def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every incident, POI and street edge that cleaning rejects, and why.
+
+    The rejected rows of each feed are written with all their columns, and so
+    is a table of the rows left before and after every rule (``rule_counts``)."""
+    raw = RawTables(spark, folder)
+    store = StageStore(spark, refresh_folder(spark, "rejected-records", folder))
+
+    def stage(name, build):
+        return store.read(name) if store.done(name) else store.write(name, build())
+
+    found = rejects.rejection_list(
+        stage("incidents", lambda: rejects.rejected_incidents(raw.street_crimes, raw.city_profile)),
+        stage("pois", lambda: rejects.rejected_pois(raw.poi_features, raw.city_profile)),
+        stage("edges", lambda: rejects.rejected_edges(raw.street_nodes, raw.street_edges)))
+    stage("rule_counts", lambda: rejects.rule_counts(found, {
+        "incidents": raw.street_crimes.count(), "pois": raw.poi_features.count(),
+        "edges": raw.street_edges.count()}))
+    return found

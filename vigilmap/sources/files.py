@@ -115,6 +115,14 @@ def read_poi_geojson(spark: SparkSession, path: str) -> DataFrame:
         F.col("f.geometry").alias("geometry"))
 
 
+def read_boundary_geojson(spark: SparkSession, path: str) -> DataFrame:
+    """Boundary files as the raw boundary table: one row (city, geometry) per
+    feature, named by its ``city`` property."""
+    raw = spark.read.schema(GEOJSON_SCHEMA).option("multiLine", True).json(path)
+    return raw.select(F.explode("features").alias("f")).select(
+        F.col("f.properties")["city"].alias("city"), F.col("f.geometry").alias("geometry"))
+
+
 def _graphml_rows(spark: SparkSession, path: str, tag: str) -> DataFrame:
     data = T.ArrayType(T.StructType([T.StructField("_key", T.StringType()),
                                      T.StructField("_VALUE", T.StringType())]))
