@@ -14,12 +14,12 @@ class RepeatedKeys(models.ModelStages):
     def model_table(self):
         rows = [("a" if i % 3 else "b", f"z{i}", 2020 + i % 3, 1 + i % 12, "winter" if i % 2 else "summer",
                  i + name, 0.1 * i + name, 0.05 * i, "rare" if (i, name) == (7, 1) else "theft",
-                 ["low", "medium", "high"][i // 40], i % 5, i % 7)
+                 ["low", "medium", "high"][i // 40], i % 5, i % 7, f"name {name}")
                 for i in range(120) for name in range(2)]
         return self.spark.createDataFrame(
             rows, "city string, zone_code string, year int, month_number int, season string, crime_count long, "
                   "avg_distance_to_poi_km double, min_distance_to_poi_km double, most_common_category string, "
-                  "risk_label string, poi_count_within_500m long, poi_count_within_1km long")
+                  "risk_label string, poi_count_within_500m long, poi_count_within_1km long, zone_name string")
 
 
 def test_saved_bundle_agrees_after_reloading(spark):
@@ -62,3 +62,8 @@ def test_stacking_and_explanation_with_small_models(spark, monkeypatch):
     assert {r["test_rows"] for r in stacked} == {48}
     ranked = models.explain_predictions(spark, "", n=20, top=3).collect()
     assert sorted((r["label"], r["rank"]) for r in ranked) == [(c, i) for c in fx.LABELS for i in (1, 2, 3)]
+    rows = models.explain_predictions_rows(spark, "").toPandas()
+    by_row = rows.groupby(["city", "zone_code", "zone_name", "year", "month_number", "label"])
+    assert len(by_row) == 48 * 3 and rows.groupby("label").base_value.nunique().max() == 1
+    gap = by_row.contribution.sum() + by_row.base_value.first() - by_row.margin.first()
+    assert gap.abs().max() < 1e-6

@@ -96,12 +96,13 @@ def zone_poi_density(centres: DataFrame, pois: DataFrame) -> DataFrame:
                          centre_lat="centre_lat", centre_lon="centre_lon")
 
 
-def model_table(zone_months: DataFrame, density: DataFrame) -> DataFrame:
-    """Zone-month rows with their zone's POI counts (same counts every month)."""
+def model_table(zone_months: DataFrame, density: DataFrame, *extra: str) -> DataFrame:
+    """Zone-month rows with their zone's POI counts (same counts every month)
+    and any ``extra`` columns of theirs."""
     return zone_months.join(density, ["city", "zone_code"], "left").select(
         "city", "zone_code", "year", "month_number", "season", "crime_count",
         "avg_distance_to_poi_km", "min_distance_to_poi_km", "most_common_category",
-        "risk_label", "poi_count_within_500m", "poi_count_within_1km")
+        "risk_label", "poi_count_within_500m", "poi_count_within_1km", *extra)
 
 
 def incidents_labelled(with_distance: DataFrame, zone_months: DataFrame) -> DataFrame:

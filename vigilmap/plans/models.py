@@ -25,6 +25,7 @@ from vigilmap.operators import explain as ex
 from vigilmap.operators import features as fx
 from vigilmap.operators import models as mx
 from vigilmap.operators.zones import landmark_features as landmark_feature_rows
+from vigilmap.operators.zones import model_table as zone_model_table
 from vigilmap.plans.context import Stages
 from vigilmap.session import work_root
 from vigilmap.sources.published import PublishedFolders
@@ -104,6 +105,11 @@ def write_table(df: DataFrame, name: str, made_from: DataFrame | None = None, *s
 class ModelStages(Stages):
     """Training data of the classifiers, built once per folder."""
 
+    @cached_property
+    def model_table(self) -> DataFrame:
+        # The name tells apart the rows of a zone that goes by two.
+        return zone_model_table(self.zone_months, self.density, "zone_name")
+
     @cached_property
     def usable(self) -> DataFrame:
         # The model table's lineage covers cleaning, the nearest join and the
@@ -374,27 +380,43 @@ def city_transfer_test(spark: SparkSession, folder: str,
              (F.col("top") / F.col("test_rows")).alias("majority_share"))
 
 
+def explained_rows(s: ModelStages, n: int | None = None, seed: int = 42) -> DataFrame:
+    """Exact Shapley contributions of every feature to each class margin of the
+    boosted classifier, for all test rows or a seeded sample of ``n``, written
+    once as a table."""
+    s.holdout_model("boosted")
+    key = model_key(s.scaled(s.train_rows).select("features", "label_code"), "holdout", "boosted")
+    trees = ex.read_trees(s.spark, store(s.spark).lookup(key), len(fx.LABELS))
+    names = s.encoding.names
+    columns = [*fx.ROW_KEY, "zone_name"]
+    rows = s.scaled(s.test_rows).select(*columns, "features")
+    if n is not None:
+        rows = fx.sample_rows(rows, n, seed)
+    # Spread thinly: a row takes hundreds of trees, and few rows fill a task.
+    rows = (rows.repartition(s.spark.sparkContext.defaultParallelism)
+            .withColumn("row_id", F.monotonically_increasing_id()).checkpoint())
+    per_row = ex.contributions(rows.select("row_id", "features"), trees, len(names))
+    return write_table(
+        per_row.join(rows.drop("features"), "row_id").select(
+            *columns, fx.code_label(F.col("class_index")).alias("label"),
+            F.element_at(F.array(*[F.lit(x) for x in names]), F.col("feature_index") + 1)
+            .alias("feature"), "contribution", "base_value", "margin"),
+        "explain-rows", rows.drop("row_id"), key, names)
+
+
+def explain_predictions_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every test row's contributions to each class, with base value and margin."""
+    return explained_rows(ModelStages(spark, folder)).select(
+        "city", "zone_code", "zone_name", "year", "month_number", "label", "feature", "contribution",
+        "base_value", "margin")
+
+
 def explain_predictions(spark: SparkSession, folder: str, n: int = 500, seed: int = 42,
                         top: int = 10) -> DataFrame:
     """Features ranked per class by mean absolute exact Shapley contribution
     to the boosted classifier's margin over a seeded sample of test rows.
     The per-row contributions with base values are written as a table."""
-    s = ModelStages(spark, folder)
-    s.holdout_model("boosted")
-    train = s.scaled(s.train_rows).select("features", "label_code")
-    key = model_key(train, "holdout", "boosted")
-    trees = ex.read_trees(spark, store(spark).lookup(key), len(fx.LABELS))
-    names = s.encoding.names
-    sample = fx.sample_rows(s.scaled(s.test_rows).select(*fx.ROW_KEY, "features"), n, seed)
-    # The sample holds at most n rows, so numbering it in one window is cheap.
-    sample = sample.withColumn("row_id", F.row_number().over(Window.orderBy(*fx.ROW_KEY, "features"))).checkpoint()
-    per_row = ex.contributions(sample.select("row_id", "features"), trees, len(names))
-    per_row = write_table(
-        per_row.join(sample.drop("features"), "row_id").select(
-            *fx.ROW_KEY, fx.code_label(F.col("class_index")).alias("label"),
-            F.element_at(F.array(*[F.lit(x) for x in names]), F.col("feature_index") + 1)
-            .alias("feature"), "contribution", "base_value", "margin"),
-        "explain-rows", sample, key, names)
+    per_row = explained_rows(ModelStages(spark, folder), n, seed)
     mean_abs = per_row.groupBy("label", "feature").agg(
         F.avg(F.abs("contribution")).alias("mean_abs_contribution"))
     w = Window.partitionBy("label").orderBy(F.desc("mean_abs_contribution"), "feature")
