@@ -15,7 +15,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from vigilmap.llm import queries
+from vigilmap.llm import queries, repeated_bytes
 from vigilmap.llm.bloom_cascade import build_cascade
 from vigilmap.llm.decontamination import find_contamination
 from vigilmap.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode
@@ -133,10 +133,7 @@ def test_repeated_passages(docs, empty):
     assert remove_repeated_passages(empty).count() == 0
 
 
-@pytest.mark.parametrize("keep_first", [True, False])
-def test_repeated_bytes(docs, empty, keep_first):
-    docs = docs.filter("doc_id is not null").dropDuplicates(["doc_id"])
-    texts = {i: (t or "").encode() for i, t in ROWS if i is not None}
+def without_repeated_bytes(texts: dict[int, bytes], keep_first: bool) -> Counter:
     places = defaultdict(list)
     for i in sorted(texts):
         for a in range(len(texts[i]) - 79):
@@ -148,11 +145,46 @@ def test_repeated_bytes(docs, empty, keep_first):
                 for b in range(a, a + 80)}
         want[i, len(d), len(gone), sum(b - 1 not in gone for b in gone),
              sha(bytes(x for b, x in enumerate(d) if b not in gone))] += 1
+    return want
+
+
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_repeated_bytes(docs, empty, keep_first):
+    docs = docs.filter("doc_id is not null").dropDuplicates(["doc_id"])
+    want = without_repeated_bytes({i: (t or "").encode() for i, t in ROWS if i is not None}, keep_first)
     got = remove_repeated_bytes(docs, 80, keep_first)
     assert found(got, "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256)) == want
     assert remove_repeated_bytes(empty).count() == 0
 
 
+@pytest.fixture(scope="module")
+def crowd() -> dict[int, str]:
+    """Made-up texts that all have one passage, each in its own surroundings."""
+    pick = random.Random(11)
+    words = lambda n: " ".join(str(pick.randrange(10 ** 4)) for _ in range(n))
+    passage = words(30)
+    return {i: f"{words(20)} {passage} {words(20)}" for i in range(400)}
+
+
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_a_crowded_passage_is_not_sorted_in_one_task(spark, crowd, monkeypatch, keep_first):
+    edges_of = repeated_bytes._edges
+
+    def watched(*args):
+        edges = edges_of(*args)
+
+        def run(table):
+            assert max(Counter(table["meeting"].to_pylist()).values()) <= 256
+            return edges(table)
+
+        return run
+
+    monkeypatch.setattr(repeated_bytes, "_edges", watched)
+    got = remove_repeated_bytes(spark.createDataFrame(list(crowd.items()), "doc_id long, text string"), 80, keep_first)
+    want = without_repeated_bytes({i: t.encode() for i, t in crowd.items()}, keep_first)
+    assert found(got, "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256)) == want
+
+
 def test_longest_previous_factors_of_a_known_word():
     text = "abaabab"
     order = sorted(range(len(text)), key=lambda i: text[i:])

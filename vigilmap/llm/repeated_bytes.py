@@ -8,7 +8,9 @@ surroundings; most meet nobody and are done with, and runs that are equal as a
 whole repeat altogether.  What remains, runs that agree around the anchor but
 not to their ends, are the edges of copied passages.  Only their texts are
 fetched and their suffixes sorted: the previous and next smaller positions in
-suffix order give each suffix its longest previous factor.
+suffix order give each suffix its longest previous factor.  Where very many
+runs meet, as around a footer that much of the corpus has, they are not
+gathered; their windows find each other by digest.
 """
 
 from __future__ import annotations
@@ -24,9 +26,12 @@ from pyspark.sql import functions as F
 from vigilmap.llm.key_filter import key_bitmap, map_with_spans, possible, with_items
 from vigilmap.llm.text_arrays import (byte_offsets, mixed, prefix_hash, row_key, selected_columns, slices,
                                       substring_hashes, text_bytes, window_minimum)
+from vigilmap.llm.window_digests import digest_columns, repeated_windows
 from vigilmap.session import work_root
 
 BUCKET_BYTES = 8 << 20
+SORTED_RUNS = 256  # most runs of one meeting whose suffixes are sorted together
+WINDOW_ROWS = 1000  # runs cut into windows at a time
 LAST_ID = np.iinfo(np.int64).max
 
 
@@ -81,10 +86,29 @@ def _cut_out(min_bytes: int):
                 data = text.as_buffer()
                 for a in asked or []:
                     piece = data.slice(a["first"], a["count"] + min_bytes - 1).to_pybytes()
-                    rows.append((a["meeting"], a["id"], key, a["first"], a["anchor"], piece))
+                    rows.append((a["meeting"], a["id"], key, a["first"], a["anchor"], a["crowded"], piece))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, (*[pa.int64()] * 5, pa.binary()))],
-                ["meeting", "id", "key", "first", "anchor", "piece"])
+                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7,
+                                                (*[pa.int64()] * 5, pa.bool_(), pa.binary()))],
+                ["meeting", "id", "key", "first", "anchor", "crowded", "piece"])
+
+    return run
+
+
+def _windows(min_bytes: int):
+    """Every window of the fetched runs, by digest."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, WINDOW_ROWS) for i in range(0, batch.num_rows, WINDOW_ROWS)):
+                pieces = part.column("piece").to_pylist()
+                count = np.array([len(p) - min_bytes + 1 for p in pieces])
+                row = np.repeat(np.arange(len(pieces)), count)
+                inner = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+                digests = digest_columns(p[i:i + min_bytes] for p in pieces for i in range(len(p) - min_bytes + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [*digests, part.column("id").take(pa.array(row)), part.column("key").take(pa.array(row)),
+                     pa.array(np.asarray(part.column("first"))[row] + inner)], ["high", "low", "id", "key", "first"])
 
     return run
 
@@ -182,14 +206,16 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, keep_first: boo
 
     # Runs that meet another one.
     met = (runs.groupBy("meeting").agg(F.count("*").alias("n"), F.min("body").alias("low"), F.max("body").alias("high"))
-           .filter("n > 1").select("meeting", (F.col("low") != F.col("high")).alias("differ")).checkpoint())
+           .filter("n > 1").select("meeting", (F.col("low") != F.col("high")).alias("differ"),
+                                   (F.col("n") > SORTED_RUNS).alias("crowded")).checkpoint())
     runs = (possible(runs, key_bitmap(met, "meeting").checkpoint(), F.col("meeting"))
             .join(met, "meeting").checkpoint())
 
     # Of equal runs, all but the first repeat an earlier one.
     bodies = (runs.groupBy("meeting", "body")
               .agg(F.count("*").alias("n"), F.min(F.struct("id", "key", "first")).alias("head"),
-                   F.first("count").alias("count"), F.first("anchor").alias("anchor"), F.first("differ").alias("differ")).checkpoint())
+                   F.first("count").alias("count"), F.first("anchor").alias("anchor"), F.first("differ").alias("differ"),
+                   F.first("crowded").alias("crowded")).checkpoint())
     equal = runs.join(bodies.filter("n > 1").select("meeting", "body", "head"), ["meeting", "body"])
     if keep_first:
         equal = equal.filter(F.struct("id", "key", "first") != F.col("head"))
@@ -197,11 +223,18 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, keep_first: boo
 
     # Of runs that differ, the first of each kind decides by its suffixes.
     asked = bodies.filter("differ").select(F.col("head.key").alias("key"), F.col("head.first").alias("first"),
-                                           F.col("head.id").alias("id"), "count", "anchor", "meeting")
-    size = asked.agg(F.sum(F.col("count") + min_bytes)).first()[0] or 0
+                                           F.col("head.id").alias("id"), "count", "anchor", "meeting", "crowded")
+    sizes = dict(asked.groupBy("crowded").agg(F.sum(F.col("count") + min_bytes)).collect())
     pieces = with_items(texts, asked, "asked")[0].mapInArrow(
-        _cut_out(min_bytes), "meeting long, id long, key long, first long, anchor long, piece binary")
-    edges = (pieces.groupBy(F.pmod("meeting", F.lit(size // BUCKET_BYTES + 1)).alias("bucket"))
+        _cut_out(min_bytes), "meeting long, id long, key long, first long, anchor long, crowded boolean, piece binary")
+    spans = equal
+    if True in sizes:
+        pieces = pieces.checkpoint()
+        windows = pieces.filter("crowded").mapInArrow(_windows(min_bytes), "high long, low long, id long, key long, first long")
+        spans = spans.unionByName(repeated_windows(windows, F.struct("id", "key", "first"), keep_first)
+                                  .select("key", "first", (F.col("first") + min_bytes).alias("last")))
+    edges = (pieces.filter("not crowded").drop("crowded")
+             .groupBy(F.pmod("meeting", F.lit(sizes.get(False, 0) // BUCKET_BYTES + 1)).alias("bucket"))
              .applyInArrow(_edges(min_bytes, keep_first), "key long, first long, last long"))
-    return map_with_spans(texts, equal.unionByName(edges), _removed,
+    return map_with_spans(texts, spans.unionByName(edges), _removed,
                           "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
