@@ -15,7 +15,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from vigilmap.llm import queries, repeated_bytes
+from vigilmap.llm import passage_dedup, queries, repeated_bytes
 from vigilmap.llm.bloom_cascade import build_cascade
 from vigilmap.llm.decontamination import find_contamination
 from vigilmap.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode
@@ -116,19 +116,24 @@ def test_simhash_groups(docs, empty):
     assert simhash_groups(empty).count() == 0
 
 
-def test_repeated_passages(docs, empty):
+def without_repeated_passages(rows) -> Counter:
     first: dict = {}
     order = lambda i: math.inf if i is None else i
-    for i, t in ROWS:
+    for i, t in rows:
         w = (t or "").encode().split()
         for a in range(len(w) - 12):
             key = tuple(w[a:a + 13])
             first[key] = min(first.get(key, math.inf), order(i))
     want = Counter()
-    for i, t in ROWS:
+    for i, t in rows:
         w = (t or "").encode().split()
         gone = {b for a in range(len(w) - 12) if first[tuple(w[a:a + 13])] < order(i) for b in range(a, a + 13)}
         want[i, len(w), len(gone), b" ".join(x for b, x in enumerate(w) if b not in gone).decode()] += 1
+    return want
+
+
+def test_repeated_passages(docs, empty):
+    want = without_repeated_passages(ROWS)
     assert found(remove_repeated_passages(docs), "doc_id", "n_words", "n_removed", "kept_text") == want
     assert remove_repeated_passages(empty).count() == 0
 
@@ -185,6 +190,27 @@ def test_a_crowded_passage_is_not_sorted_in_one_task(spark, crowd, monkeypatch,
     assert found(got, "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256)) == want
 
 
+def test_a_common_minimiser_does_not_fill_one_bucket(spark, crowd, monkeypatch):
+    count_of = passage_dedup._count
+
+    def watched(window):
+        count = count_of(window)
+
+        def run(table):
+            assert sum(table["n"].to_pylist()) < 400
+            return count(table)
+
+        return run
+
+    monkeypatch.setattr(passage_dedup, "_count", watched)
+    monkeypatch.setattr(passage_dedup, "BUCKET_BYTES", 1000)
+    monkeypatch.setattr(passage_dedup, "SENT_BYTES", 1000)
+    monkeypatch.setattr(passage_dedup, "COMMON_WINDOWS", 300, raising=False)
+    monkeypatch.setattr(passage_dedup, "SAMPLED", 4, raising=False)
+    got = remove_repeated_passages(spark.createDataFrame(list(crowd.items()), "doc_id long, text string"))
+    assert found(got, "doc_id", "n_words", "n_removed", "kept_text") == without_repeated_passages(crowd.items())
+
+
 def test_longest_previous_factors_of_a_known_word():
     text = "abaabab"
     order = sorted(range(len(text)), key=lambda i: text[i:])

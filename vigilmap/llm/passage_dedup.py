@@ -6,6 +6,7 @@ one packed string to the bucket of their minimiser, where equal windows are
 sure to meet.  There all windows are sorted, and one that also starts in a
 document with a smaller id is marked.  Strings that repeat within a slice of
 the input are sent once, which thins out large groups of copies beforehand.
+Windows of a minimiser too common for one bucket find each other by digest.
 """
 
 from __future__ import annotations
@@ -21,10 +22,13 @@ from pyspark.sql import functions as F
 from vigilmap.llm.key_filter import map_with_spans
 from vigilmap.llm.text_arrays import (Words, byte_offsets, row_key, selected_columns, sequence_hashes, slices,
                                       split_words, text_bytes, window_minimum)
+from vigilmap.llm.window_digests import digest_columns, repeated_windows
 from vigilmap.session import work_root
 
 BUCKET_BYTES = 4 << 20  # of input text
 SENT_BYTES = 2 << 20  # of input text searched for repeated strings at a time
+COMMON_WINDOWS = 1 << 19  # of one minimiser, about as many as a bucket's text has
+SAMPLED = 256  # one text in so many is looked at to find common minimisers
 MINIMISER_WORDS = 3
 LONGEST_RUN = 4096
 LAST_ID = np.iinfo(np.int64).max
@@ -57,13 +61,47 @@ def _runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return text[starts], inside[starts], np.diff(starts, append=len(inside)), low[starts]
 
 
-def _pack(window: int, buckets: int):
+def _minimisers(window: int):
+    """Number of windows per minimiser."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            _, _, count, low = _runs(_normal_words(batch.column("text"))[1], window)
+            low, which = np.unique(low, return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(low.view(np.int64)), pa.array(np.bincount(which, count, len(low)).astype(np.int64))], ["low", "n"])
+
+    return run
+
+
+def _common_windows(window: int, common: np.ndarray):
+    """Every window of the common minimisers, by digest."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            data, words = _normal_words(batch.column("text"))
+            text, first, count, low = _runs(words, window)
+            chosen = np.isin(low, common)
+            text, first, count = text[chosen], first[chosen], count[chosen]
+            text = np.repeat(text, count)
+            at = np.arange(len(text)) + np.repeat(first - np.cumsum(count) + count, count)
+            digests = digest_columns(data[a:b] for a, b in zip(words.starts[at].tolist(),
+                                                               words.ends[at + window - 1].tolist()))
+            yield pa.RecordBatch.from_arrays(
+                [*digests, batch.column("id").take(pa.array(text)), batch.column("key").take(pa.array(text)),
+                 pa.array(at - words.firsts[text])], ["high", "low", "id", "key", "first"])
+
+    return run
+
+
+def _pack(window: int, buckets: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
         for batch in slices(batches, max_bytes=SENT_BYTES):
             data, words = _normal_words(batch.column("text"))
             ids = np.asarray(batch.column("id"))
-            text, first, count, low = _runs(words, window)
+            runs = _runs(words, window)
+            text, first, count, low = (a[~np.isin(runs[3], common)] for a in runs)
             begins, ends = words.starts[first], words.ends[first + count + window - 2]
             # The earliest document with a string stands for all others here.
             order = np.argsort(ids[text], kind="stable")
@@ -178,6 +216,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     texts = selected_columns(docs, doc_id=F.col("doc_id").cast("long"), key=row_key(), text=text_bytes())
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     rows = texts.select("key", "text", F.coalesce("doc_id", F.lit(int(LAST_ID))).alias("id"))
-    packed = rows.mapInArrow(_pack(window, size // BUCKET_BYTES + 1), "bucket long, head binary, n long, strings binary")
+    sample = rows.filter(F.pmod("key", F.lit(SAMPLED)) == 0).mapInArrow(_minimisers(window), "low long, n long")
+    common = np.array([r["low"] for r in sample.groupBy("low").agg(F.sum("n").alias("n"))
+                       .filter(F.col("n") * SAMPLED > COMMON_WINDOWS).collect()], np.int64).view(np.uint64)
+    packed = rows.mapInArrow(_pack(window, size // BUCKET_BYTES + 1, common), "bucket long, head binary, n long, strings binary")
     spans = packed.groupBy("bucket").applyInArrow(_count(window), "key long, first long, last long")
+    if len(common):
+        windows = rows.mapInArrow(_common_windows(window, common), "high long, low long, id long, key long, first long")
+        spans = spans.unionByName(repeated_windows(windows, F.col("id"))
+                                  .select("key", "first", (F.col("first") + window).alias("last")))
     return map_with_spans(texts, spans, _removed, "doc_id long, n_words long, n_removed long, kept_text string")
