@@ -91,3 +91,23 @@ def test_routes_equal_brute_force(spark, seed):
                                               safe["edge_keys"])]
             assert sum(weight(e, "shortest") for e in e_safe) >= short["weight"] - 1e-9
             assert safe["weight"] <= sum(weight(e, "safest") for e in e_short) + 1e-9
+
+
+def test_requests_from_one_source_are_split_and_searched_once(spark, monkeypatch):
+    search = routing._search_group
+
+    def watched(requests, edges):
+        assert len(requests) <= 200 and not requests.duplicated(["source", "target"]).any()
+        return search(requests, edges)
+
+    monkeypatch.setattr(routing, "_search_group", watched)
+    monkeypatch.setattr(routing, "ROUTES_PER_GROUP", 100, raising=False)
+    # A made-up street of 1,000 nodes; every route starts at its first and is asked for twice.
+    E = spark.createDataFrame([("c", i, i + 1, 0, 1.0, 0.0) for i in range(999)],
+                              "city string, src long, dst long, edge_key int, length double, risk_score double")
+    R = spark.createDataFrame([(i, "c", "shortest", None, 0, i % 1000) for i in range(2000)] +
+                              [(2000, None, "shortest", None, 0, 5)],
+                              "rid long, city string, kind string, penalty double, source long, target long")
+    got = {r["rid"]: (r["status"], r["weight"]) for r in routing.route(R, E).select("rid", "status", "weight").collect()}
+    want = {i: ("ok" if i % 1000 else "same_node", float(i % 1000)) for i in range(2000)}
+    assert got == want | {2000: ("unreachable", None)}

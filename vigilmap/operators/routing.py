@@ -1,12 +1,13 @@
 """Batch least-weight routing: a table of route requests against the edge table.
 
-Requests are grouped by (city, weight, source bucket).  Each group receives
-its requests and the city's edges (co-grouped, so the edge table is shipped
-to the groups that need it, never to the driver) and runs one Dijkstra search
-per distinct source node, stopping as soon as that source's targets are
-settled.  Sources are spread over buckets so the search work of a city is
-split across many tasks; the group size is bounded by the city's street
-network, which is a fixed geographic table, not by the request volume.
+Each distinct (city, kind, penalty, source, target) is searched once, however
+many requests ask for it, and its path is joined back to them.  The searches
+of a city are dealt into groups of about the same number of routes; a source
+with more targets than that is split over several groups.  Each group receives
+its searches and the city's edges (co-grouped, so the edge table is shipped to
+the groups that need it, never to the driver) and runs one Dijkstra search per
+source, stopping as soon as its targets are settled.  Neither the work nor the
+paths that a group holds grow with the number of requests.
 
 Weights are never negative.  Between parallel edges the lightest is
 travelled (ties to the smaller edge key), and the travelled edge keys are
@@ -17,6 +18,8 @@ from __future__ import annotations
 
 import heapq
 import math
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -24,16 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilmap.operators.network import DEFAULT_PENALTY, edge_cost
-from vigilmap.session import ship_with_tasks
+from vigilmap.session import ship_with_tasks, work_root
 
 ROUTE_SCHEMA = ("rid long, status string, weight double, path array<long>, "
                 "edge_keys array<int>")
 
-# Sources handled by one search group.
-SOURCES_PER_GROUP = 16
-
-# Upper bound on search groups per core of the cluster.
-MAX_GROUPS_PER_CORE = 4
+# Distinct routes searched by one group, on average; a group's share of the
+# work then outweighs its copy of the city's edges.
+ROUTES_PER_GROUP = 256
 
 
 def _search_group(requests: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
@@ -112,38 +113,59 @@ def route(requests: DataFrame, risk_edges: DataFrame) -> DataFrame:
     snapped).  Returns rid, status ('ok', 'same_node', 'unreachable'), weight,
     path (node ids) and edge_keys (the travelled parallel edge of each step).
     """
+    work_root(requests.sparkSession)
     req = (requests
            .withColumn("penalty", F.when(F.col("kind") == "safest",
                                          F.coalesce(F.col("penalty"), F.lit(DEFAULT_PENALTY)))
                        .otherwise(F.lit(0.0)))
-           .select("rid", "city", "kind", "penalty", "source", "target"))
+           .select("rid", "city", "kind", "penalty", "source", "target")
+           .checkpoint())
     unsnapped = req.filter(F.col("source").isNull() | F.col("target").isNull()).select(
         "rid", F.lit("unreachable").alias("status"), F.lit(None).cast("double").alias("weight"),
         F.lit(None).cast("array<long>").alias("path"),
         F.lit(None).cast("array<int>").alias("edge_keys"))
     req = req.filter(F.col("source").isNotNull() & F.col("target").isNotNull())
-    n_sources = req.select("city", "kind", "penalty", "source").distinct().count()
-    # Every search group receives a copy of its city's edges, so the number of
-    # groups is bounded by the cluster's parallelism: more sources make each
-    # group search more sources, not ship the network more often.
-    parallelism = req.sparkSession.sparkContext.defaultParallelism
-    buckets = max(1, min(math.ceil(n_sources / SOURCES_PER_GROUP),
-                         MAX_GROUPS_PER_CORE * parallelism))
-    req = req.withColumn("bucket", F.pmod(F.xxhash64("source"), F.lit(buckets)))
-    gkeys = ["city", "kind", "penalty", "bucket"]
+    search = ["city", "kind", "penalty"]
+    routes = req.select(*search, "source", "target").distinct()
+    sources = routes.groupBy(*search, "source").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sources.groupBy(*search).agg(F.sum("n").alias("n_routes"))
+
+    def groups_of(n: str):
+        return F.ceil(F.col(n) / ROUTES_PER_GROUP)
+
+    def same(left: DataFrame, right: DataFrame, keys: list[str]):
+        return reduce(and_, (left[k].eqNullSafe(right[f"_{k}"]) for k in keys))
+
+    def renamed(df: DataFrame, keys: list[str]) -> DataFrame:
+        return df.withColumnsRenamed({k: f"_{k}" for k in keys})
+
+    for counts, keys in ((sources, [*search, "source"]), (sizes, search)):
+        counts = renamed(counts, keys)
+        routes = routes.join(counts, same(routes, counts, keys)).drop(*[f"_{k}" for k in keys])
+    part = F.pmod(F.xxhash64("target"), groups_of("n"))
+    # Parts of one source go to neighbouring groups, so no two of them meet.
+    routes = (routes.withColumn("bucket", F.pmod(F.pmod(F.xxhash64("source"), groups_of("n_routes")) + part,
+                                                 groups_of("n_routes")))
+              .select(F.monotonically_increasing_id().alias("rid"), *search, "source", "target", "bucket")
+              .checkpoint())
+    gkeys = [*search, "bucket"]
     # The group list is rebuilt under fresh column names: both sides of the
     # cogroup then stem from distinct attributes.
-    groups = req.select(*[F.col(k).alias(f"_g_{k}") for k in gkeys]).distinct()
+    groups = routes.select(*[F.col(k).alias(f"_g_{k}") for k in gkeys]).distinct()
     w = (F.when(F.col("_g_kind") == "shortest", F.coalesce(F.col("length"), F.lit(1.0)))
          .otherwise(edge_cost(F.col("length"), F.col("risk_score"), F.col("_g_penalty"))))
     edges = (risk_edges.select("city", "src", "dst", "edge_key", "length", "risk_score")
              .join(groups, F.col("city") == F.col("_g_city"))
              .select(*[F.col(f"_g_{k}").alias(k) for k in gkeys], "src", "dst", "edge_key",
                      w.alias("w")))
-    found = (req.groupBy(*gkeys)
+    found = (routes.groupBy(*gkeys)
              .cogroup(edges.groupBy(*gkeys))
              .applyInPandas(lambda r, e: _search_group(r, e), ROUTE_SCHEMA))
-    return found.unionByName(unsnapped)
+    found = found.join(routes.select("rid", *search, "source", "target"), "rid").drop("rid")
+    keys = [*search, "source", "target"]
+    found = renamed(found, keys)
+    answers = req.join(found, same(req, found, keys)).select("rid", "status", "weight", "path", "edge_keys")
+    return answers.unionByName(unsnapped)
 
 
 def travelled_edges(routes: DataFrame, risk_edges: DataFrame, city_of: DataFrame) -> DataFrame:
