@@ -10,18 +10,12 @@ piece before it is shortened.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
 import ahocorasick
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from vigilmap.llm.coded_texts import coded_texts
 from vigilmap.llm.piece_vocabulary import MARK, PieceVocabulary
-from vigilmap.llm.text_arrays import selected_columns, text_bytes
 
-CACHED_WORDS = 800_000
 CACHED_PAIRS = 1_000_000
 NO_PIECE = float("-inf")
 
@@ -34,8 +28,11 @@ class _LongestWithin(dict):
 
 
 class PieceCodec:
+    lead = b" "
+
     def __init__(self, model: bytes):
         self.vocabulary = PieceVocabulary(model)
+        self.words = self.vocabulary.words
         self.matches = ahocorasick.Automaton()
         for piece in self.vocabulary.ids:
             self.matches.add_word(piece, piece)
@@ -126,42 +123,6 @@ class PieceCodec:
 
 def encode_documents(docs: DataFrame, model: bytes, keep: tuple[str, ...] = ("doc_id",),
                      outputs: tuple[str, ...] = ("ids", "decoded")) -> DataFrame:
-    """The ``keep`` columns of every row with what ``outputs`` names: ``ids``
-    (array of the text's token ids), ``decoded`` (the text got back from them),
-    ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by commas) and
-    ``decoded_sha256``.
-
-    Null and empty texts have no ids and decode to the empty text."""
-    kinds = {"ids": "array<int>", "decoded": "string", "n_tokens": "long", "ids_sha256": "string",
-             "decoded_sha256": "string"}
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, known = PieceCodec(model), {}
-
-        def coded(word: str) -> tuple[list[int], str, bytes]:
-            if len(known) >= CACHED_WORDS:
-                known.clear()
-            ids = codec.encode_word(word)
-            known[word] = found = ids, ",".join(map(str, ids)), b"".join(map(codec.bytes_of.__getitem__, ids))
-            return found
-
-        for batch in batches:
-            results: dict[str, list] = {name: [] for name in outputs}
-            for text in batch.column("_text"):
-                parts = [known.get(w) or coded(w) for w in codec.vocabulary.words(text.as_buffer().to_pybytes())]
-                decoded = b"".join([p[2] for p in parts]).removeprefix(b" ")
-                makers = {"ids": lambda: [i for p in parts for i in p[0]],
-                          "decoded": lambda: decoded.decode("utf-8", "replace"),
-                          "n_tokens": lambda: sum([len(p[0]) for p in parts]),
-                          "ids_sha256": lambda: hashlib.sha256(",".join([p[1] for p in parts]).encode()).hexdigest(),
-                          "decoded_sha256": lambda: hashlib.sha256(decoded).hexdigest()}
-                for name in outputs:
-                    results[name].append(makers[name]())
-            types = {"ids": pa.list_(pa.int32()), "n_tokens": pa.int64()}
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in keep), *(pa.array(v, types.get(k, pa.string())) for k, v in results.items())],
-                [*keep, *outputs])
-
-    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema]
-    schema += [f"{name} {kinds[name]}" for name in outputs]
-    return docs.select(*keep, text_bytes().alias("_text")).mapInArrow(run, ", ".join(schema))
+    """Token ids and decoded texts of every row; see ``coded_texts`` for
+    ``outputs`` and the results of null, empty and repeated texts."""
+    return coded_texts(docs, lambda: PieceCodec(model), keep, outputs)

@@ -1,7 +1,7 @@
 """The operators applied to a folder of tables: (spark, folder) -> DataFrame.
 
-Documents come from ``documents.parquet``, urls from ``pages.parquet`` and
-benchmark items from ``benchmark.parquet``.  Every query covers all rows and
+Documents come from ``documents.parquet``, urls from ``pages.parquet``, vectors
+from ``embeddings.parquet`` and benchmark items from ``benchmark.parquet``.  Every query covers all rows and
 whole texts.
 """
 
@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilmap.llm import byte_codec
 from vigilmap.llm.decontamination import find_contamination
 from vigilmap.llm.exact_dedup import exact_duplicates
 from vigilmap.llm.katz import fit_katz, score_texts
@@ -20,8 +21,10 @@ from vigilmap.llm.passage_dedup import remove_repeated_passages
 from vigilmap.llm.piece_codec import encode_documents
 from vigilmap.llm.repeated_bytes import remove_repeated_bytes
 from vigilmap.llm.simhash import simhash_groups
+from vigilmap.llm.token_alignment import align_tokens
 from vigilmap.llm.token_counts import count_tokens
 from vigilmap.llm.url_rules import judge_urls
+from vigilmap.llm.vector_codes import vector_codes
 
 # Which parts of which hosts may be crawled.
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -85,6 +88,26 @@ def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
                             outputs=("n_tokens", "ids_sha256", "decoded_sha256"))
 
 
+def document_byte_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """The same digests for the byte-level tokenizer."""
+    return byte_codec.encode_documents(read(spark, folder, "documents"), tokenizer_model("byte_bpe_50k.json"),
+                                       outputs=("n_tokens", "ids_sha256", "decoded_sha256"))
+
+
+def document_token_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of both tokenizers lie over each other in every document,
+    and how usual their overlaps are in the whole corpus."""
+    aligned = align_tokens(read(spark, folder, "documents"), tokenizer_model("byte_bpe_50k.json"), tokenizer_model(),
+                           digests=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-part codes of all embeddings and the squared error they leave."""
+    coded = vector_codes(read(spark, folder, "embeddings"), parts=8, entries=16, rounds=6, scale=4096)
+    return coded.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from four fifths of the labels."""
     docs = read(spark, folder, "documents").withColumn("held_out", in_fold(5))
