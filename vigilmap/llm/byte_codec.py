@@ -7,7 +7,8 @@ minimum, the cut there goes, and the two ranks next to it are looked up anew,
 until no neighbours merge.  Scanning costs the square of the length, so long
 words, such as a line of a million dashes, keep their ranks in a heap instead.
 
-The library writes every byte as one printable character; so do the words here.
+Words are held as strings with one character per byte (Latin-1), so that plain
+English needs no conversion.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterator
+from itertools import repeat
+from operator import add
 
 import regex
 from pyspark.sql import DataFrame
@@ -24,7 +27,7 @@ from vigilmap.llm.coded_texts import coded_texts
 
 SHORT_WORD = 100
 NO_RANK = 1 << 60
-CACHED_PARTS = 800_000
+CACHED_PARTS = 400_000
 
 # How the tokenizer splits texts before merging.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -36,7 +39,7 @@ SPACED_WORD = regex.compile(r"\s*\S+|\s+")
 
 
 def byte_characters() -> list[str]:
-    """The character that stands for each byte: itself where it is printable
+    """The character that stands for each byte in a tokenizer's file: itself where it is printable
     and no space, the others in order from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = iter(range(0x100, 0x200))
@@ -55,12 +58,12 @@ class ByteCodec:
         if expected != ("BPE", "ByteLevel", True, False, None):
             raise ValueError("not a plain byte-level merge tokenizer")
         self.split_by_library = Tokenizer.from_str(description).pre_tokenizer.pre_tokenize_str
+        byte_of = {c: chr(b) for b, c in enumerate(byte_characters())}
+        as_bytes = lambda token: "".join(map(byte_of.__getitem__, token))
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.ranks = {left + right: rank for rank, (left, right) in enumerate(pairs)}
-        self.ids = model["vocab"]
-        self.characters = byte_characters()
-        byte_of = {c: b for b, c in enumerate(self.characters)}
-        self.bytes_of = {i: bytes(map(byte_of.__getitem__, token)) for token, i in self.ids.items()}
+        self.ranks = {as_bytes(left + right): rank for rank, (left, right) in enumerate(pairs)}
+        self.ids = {as_bytes(token): i for token, i in model["vocab"].items()}
+        self.bytes_of = {i: token.encode("latin-1") for token, i in self.ids.items()}
         added = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self.bytes_of |= {i: token.encode() for token, i in added.items()}
         self.special = added if special_tokens else {}
@@ -97,7 +100,7 @@ class ByteCodec:
         return PARTS.findall(word)
 
     def _encode_part(self, part: str) -> list[int]:
-        letters = "".join([self.characters[b] for b in part.encode()])
+        letters = part if part.isascii() else part.encode().decode("latin-1")
         cuts = self.merge(letters) if len(letters) <= SHORT_WORD else self.merge_long(letters)
         ids = [self.ids[letters[a:b]] for a, b in zip(cuts, cuts[1:])]
         if len(letters) <= SHORT_WORD:
@@ -110,8 +113,8 @@ class ByteCodec:
         """Where the tokens of a short word begin, and its end."""
         rank = self.ranks.get
         cuts = list(range(len(word) + 1))
-        ranks = [rank(word[i:i + 2], NO_RANK) for i in range(len(word) - 1)]
-        while ranks and (best := min(ranks)) < NO_RANK:
+        ranks = list(map(rank, map(add, word, word[1:]), repeat(NO_RANK)))
+        while ranks and (best := min(ranks)) != NO_RANK:
             at = ranks.index(best)
             del cuts[at + 1], ranks[at]
             if at:

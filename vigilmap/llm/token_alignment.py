@@ -29,7 +29,7 @@ from vigilmap.llm.text_arrays import selected_columns, slices, text_bytes
 from vigilmap.session import scratch_path
 
 BLOCK_BYTES = 4 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 DOCUMENT = "struct<doc_id:long,n_a:long,n_b:long,n_groups:long,n_links:long,groups:string>"
@@ -213,8 +213,10 @@ def _block(number: int, batch: pa.RecordBatch, first: WordTable, second: WordTab
     a, b = sides
     of_a, of_b, a_begins, b_begins = aligned(a[["document", "start"]], b[["document", "start"]])
     document = a["document"].to_numpy()[of_a]
-    pairs, which, times = np.unique(a["id"].to_numpy()[of_a] << 32 | b["id"].to_numpy()[of_b],
-                                    return_inverse=True, return_counts=True)
+    links = a["id"].to_numpy()[of_a] << 32 | b["id"].to_numpy()[of_b]
+    pairs = np.unique(links)
+    which = np.searchsorted(pairs, links)
+    times = np.bincount(which, minlength=len(pairs))
     groups = group_texts(a, b, a_begins, b_begins, len(texts))
     if digests:
         groups = [g and hashlib.sha256(g.encode()).hexdigest() for g in groups]
