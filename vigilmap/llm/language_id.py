@@ -74,19 +74,20 @@ def _pair_frequencies(texts: DataFrame) -> DataFrame:
 
 
 def fit_language_model(labelled: DataFrame, rows_per_language: int = 400) -> LanguageModel:
-    """Learns from (text, lang) rows, about ``rows_per_language`` of each
-    language, chosen by a hash of the text.  Rows without text or lang are
-    left out; without any, the model knows no language."""
+    """Learns from (text, lang) rows, about ``rows_per_language`` different
+    texts of each language, chosen by a hash of the text.  Rows without text or
+    lang are left out; without any, the model knows no language."""
     work_root(labelled.sparkSession)
     labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["texts"] for r in labelled.groupBy("lang").agg(
+        F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not counts:
         return LanguageModel({}, [])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, rows_per_language / n)])
     unit = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    sample = labelled.filter(unit < F.element_at(share, F.col("lang")))
+    sample = labelled.filter(unit < F.element_at(share, F.col("lang"))).distinct()
     rows = (_pair_frequencies(sample.select("lang", text_bytes().alias("text")))
-            .select("lang", array_to_vector("features").alias("features")).coalesce(4).checkpoint())
+            .select("lang", array_to_vector("features").alias("features")).checkpoint().coalesce(4))
 
     known = {code: family for family, codes in FAMILIES.items() for code in codes}
     families: dict[str, list[str]] = {}
