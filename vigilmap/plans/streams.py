@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +30,13 @@ def job_folder(spark: SparkSession, job: str, folder: str) -> str:
     return f"{work_root(spark)}/jobs/{job}-{tag}"
 
 
-def refresh_folder(spark: SparkSession, job: str, folder: str) -> str:
+def refresh_folder(spark: SparkSession, job: str, folder: str, tables: Iterable[str] = RAW_COLUMNS) -> str:
     """Folder of one job over the present files of an input folder: a file
     added, replaced or changed since gives a new one, so no stage is stale."""
     fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     found = []
-    for table in RAW_COLUMNS:
+    for table in tables:
         top = fs_path(f"{folder.rstrip('/')}/{table}.parquet")
         fs = top.getFileSystem(conf)
         if fs.exists(top):
