@@ -37,6 +37,11 @@ def test_compass_points(spark, lat2, lon2, expected):
     assert one(spark, compass_point(b)) == expected
 
 
+@pytest.mark.parametrize("bearing,expected", [(22.4, "north"), (22.5, "northeast"), (337.5, "north")])
+def test_compass_edges(spark, bearing, expected):
+    assert one(spark, compass_point(F.lit(bearing))) == expected
+
+
 @pytest.mark.parametrize("prev,cur,angle", [(350.0, 10.0, 20.0), (10.0, 350.0, -20.0),
                                             (0.0, 90.0, 90.0), (90.0, 0.0, -90.0)])
 def test_turn_angle_wraps_like_a_non_negative_modulo(spark, prev, cur, angle):
@@ -45,7 +50,9 @@ def test_turn_angle_wraps_like_a_non_negative_modulo(spark, prev, cur, angle):
 
 @pytest.mark.parametrize("angle,phrase", [(10.0, "Continue straight"), (30.0, "Turn slightly right"),
                                           (-30.0, "Turn slightly left"), (90.0, "Turn right"),
-                                          (-90.0, "Turn left"), (170.0, "Make a sharp turn / U-turn")])
+                                          (-90.0, "Turn left"), (170.0, "Make a sharp turn / U-turn"),
+                                          (45.0, "Turn slightly right"), (135.0, "Turn right"),
+                                          (-135.0, "Turn left"), (-136.0, "Make a sharp turn / U-turn")])
 def test_turn_phrases(spark, angle, phrase):
     assert one(spark, turn_phrase(F.lit(angle))) == phrase
 
