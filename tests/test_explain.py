@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 import random
-import tempfile
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from vigilmap.operators import explain as ex
 from vigilmap.operators import models as mx
@@ -22,12 +19,8 @@ def test_contributions_add_up_to_model_margins(spark):
         rows.append((i, [code + rnd.gauss(0, 0.6), rnd.random(), float(i % 2)], code))
     df = spark.createDataFrame(rows, "row_id long, features array<double>, label_code int")
     model = mx.fit("boosted", df, {"rounds": 4, "depth": 3, "learning_rate": 0.3})
-    folder = tempfile.mkdtemp(prefix="model-") + "/m"
-    model.write().save(folder)
-    trees = ex.read_trees(spark, folder, 3)
-    contrib = ex.contributions(df, trees, 3).toPandas()
-    raw = (model.transform(mx.to_ml(df)).select("row_id", vector_to_array("rawPrediction")
-                                                   .alias("m")).toPandas().set_index("row_id"))
+    contrib = ex.contributions(df, model.classes, 3).toPandas()
+    raw = df.select("row_id", model.margins(spark, "features").alias("m")).toPandas().set_index("row_id")
     sums = contrib.groupby(["row_id", "class_index"]).agg(
         phi=("contribution", "sum"), base=("base_value", "first"), margin=("margin", "first"))
     for (row_id, k), r in sums.iterrows():

@@ -8,68 +8,24 @@ Algorithm 2), so for every row and class
 
     base value + sum of contributions = margin.
 
-The trees come from the saved model as tables of nodes (split feature,
-threshold, children, leaf value and training-row count).  Their size is
-bounded by rounds x 2^(depth+1) per class, not by data size, so they are
+The trees' size is bounded by rounds x 2^(depth+1) per class, not by data size, so they are
 broadcast to the tasks; the rows to explain stay distributed and each Arrow
 batch is explained with the recursion vectorised over the batch's rows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigilmap.operators.trees import Tree
 from vigilmap.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 
-@dataclass
-class Tree:
-    """One regression tree in node-id order; leaves have feature -1."""
-
-    weight: float
-    left: np.ndarray
-    right: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    value: np.ndarray
-    cover: np.ndarray
-
-
-def read_trees(spark: SparkSession, model_folder: str, n_classes: int) -> list[list[Tree]]:
-    """The trees of each class model of a saved one-vs-rest boosted model."""
-    out = []
-    for k in range(n_classes):
-        nodes = spark.read.parquet(f"{model_folder}/model_{k}/data").select(
-            "treeID", F.col("nodeData.id").alias("id"),
-            F.col("nodeData.prediction").alias("value"),
-            F.col("nodeData.rawCount").cast("double").alias("cover"),
-            F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right"),
-            F.col("nodeData.split.featureIndex").alias("feature"),
-            F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1))
-            .alias("threshold"))
-        weights = spark.read.parquet(f"{model_folder}/model_{k}/treesMetadata").select(
-            F.col("_1").alias("treeID"), F.col("_3").alias("weight"))
-        pdf = nodes.join(weights, "treeID").toPandas().sort_values(["treeID", "id"])
-        trees = []
-        for _, t in pdf.groupby("treeID", sort=True):
-            leaf = t["left"].to_numpy() < 0
-            trees.append(Tree(
-                weight=float(t["weight"].iloc[0]),
-                left=t["left"].to_numpy(dtype=np.int64), right=t["right"].to_numpy(dtype=np.int64),
-                feature=np.where(leaf, -1, t["feature"].to_numpy()).astype(np.int64),
-                threshold=np.nan_to_num(t["threshold"].to_numpy(dtype=float)),
-                value=t["value"].to_numpy(dtype=float), cover=t["cover"].to_numpy(dtype=float)))
-        out.append(trees)
-    return out
-
-
 def expected_value(tree: Tree) -> float:
     """Cover-weighted mean of the leaf values (the tree's path-dependent expectation)."""
     leaves = tree.feature < 0

@@ -9,18 +9,21 @@ medium 2).  Three estimators are offered:
   regParam is 1 / (C * n)), no internal standardisation, up to 1,000
   iterations.
 * ``forest`` - random forest with square-root feature sampling per split,
-  grown as deep as MLlib allows (30 levels).
+  nodes of fewer than 5 rows left whole, grown as deep as MLlib allows (30 levels).
 * ``boosted`` - three-class gradient-boosted trees: one boosted binary model
   per class (fitted in parallel), whose margins m give class scores
   1 / (1 + exp(-2 m)) normalised to sum to 1.
 
-Every fit is a distributed MLlib job; predictions are ``transform`` calls.
+The trees are grown side by side (:mod:`vigilmap.operators.trees`), or by MLlib
+where the training table is too large to send to tasks; MLlib bounds the rows
+of a child instead of those of a split node.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import partial, reduce
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
@@ -30,8 +33,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilmap.operators import trees as tr
 from vigilmap.operators.features import LABELS, code_label
-from vigilmap.session import work_root
+from vigilmap.session import scratch_path, work_root
 
 # Deepest tree MLlib grows.
 MAX_TREE_DEPTH = 30
@@ -45,6 +49,10 @@ DEFAULT_PARAMS = {
     "boosted": {"rounds": 200, "depth": 7, "learning_rate": 0.2},
 }
 
+# The setting that a model can be cut short by.
+SIZE = {"forest": "trees", "boosted": "rounds"}
+SMALLEST_SPLIT_NODE = 5
+
 
 def to_ml(df: DataFrame, features: str = "features") -> DataFrame:
     """Adds the MLlib vector column ``_x`` and the double label ``_y``."""
@@ -83,12 +91,67 @@ def estimator(kind: str, params: dict | None = None, n_train: int | None = None,
 
 def fit(kind: str, train: DataFrame, params: dict | None = None, seed: int = 42):
     """Fits a model of ``kind`` on rows with ``features`` and ``label_code``."""
+    if kind == "boosted":
+        return fit_boosted(train, {**DEFAULT_PARAMS[kind], **(params or {})}, seed)
     work_root(train.sparkSession)  # tree fits checkpoint node ids there
     data = to_ml(train).select("_x", "_y")
     n = data.count() if kind == "logistic" else None
     return estimator(kind, params, n, seed).fit(data)
 
 
+def fit_boosted(train: DataFrame, params: dict, seed: int = 42) -> tr.BoostedTrees:
+    spark, path = train.sparkSession, scratch_path(train.sparkSession, "boosted")
+    rows = with_row_ids(train.select("features", "label_code", F.lit(0).alias("fold")))
+    if table := tr.Table.collect(rows):
+        settings = {k: v for k, v in params.items() if k != "rounds"}
+        tr.boosted_nodes(rows, table, int(params["rounds"]), len(LABELS), settings).write.parquet(path)
+        return tr.BoostedTrees.load(spark, path)
+    estimator("boosted", params, seed=seed).fit(to_ml(train).select("_x", "_y")).write().save(path)
+    return tr.BoostedTrees(tr.saved_mllib_nodes(spark, path, len(LABELS)))
+
+
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Adds ``row_id``; the rows are saved, so that it stays."""
+    work_root(rows.sparkSession)
+    return rows.withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
+
+
+def held_out(kind: str, rows: DataFrame, fits: list[tr.Fit], seed: int = 42) -> DataFrame:
+    """Class probabilities ``p`` of held-out rows: one row per fit (its number),
+    size and held-out row, with ``row_id`` and ``label_code``.
+
+    ``rows`` has ``row_id``, ``features``, ``label_code`` and ``fold``.  Settings
+    that a fit doesn't name are the usual ones; a logistic fit has the size 0."""
+    usual = {k: v for k, v in DEFAULT_PARAMS[kind].items() if k != SIZE.get(kind)}
+    fits = [tr.Fit(f.train, f.held, f.sizes, {**usual, **f.params}) for f in fits]
+    if kind != "logistic" and (table := tr.Table.collect(rows)):
+        if kind == "forest":
+            fits = [tr.Fit(f.train, f.held, f.sizes, {"depth": MAX_TREE_DEPTH, "min_rows": SMALLEST_SPLIT_NODE}) for f in fits]
+        votes = tr.held_out_votes(kind, rows, table, fits, len(LABELS), seed)
+        p = class_shares(F.col("votes")) if kind == "boosted" else F.col("votes")
+        return votes.select("fit", "size", "row_id", "label_code", p.alias("p"))
+
+    def one(number: int, fit_: tr.Fit, size: int) -> DataFrame:
+        params = fit_.params | ({SIZE[kind]: size} if kind in SIZE else {})
+        model = fit(kind, rows.filter(F.col("fold").isin(fit_.train)), params, seed)
+        held = rows.filter(F.col("fold").isin(fit_.held))
+        return predict(kind, model, held).select(F.lit(number).alias("fit"), F.lit(size).alias("size"), "row_id",
+                                                 "label_code", "p")
+
+    return reduce(DataFrame.unionByName, at_once(
+        rows.sparkSession, [partial(one, n, f, size) for n, f in enumerate(fits) for size in f.sizes]))
+
+
+def forest_importances(rows: DataFrame, n_features: int, seed: int = 42) -> list[float]:
+    """Share of each feature in what the splits of a forest on ``rows`` gain."""
+    rows = with_row_ids(rows.select("features", "label_code", F.lit(0).alias("fold")))
+    if table := tr.Table.collect(rows):
+        return tr.forest_gains(rows, table, DEFAULT_PARAMS["forest"]["trees"],
+                               {"depth": MAX_TREE_DEPTH, "min_rows": SMALLEST_SPLIT_NODE}, len(LABELS), seed)
+    found = fit("forest", rows, seed=seed).featureImportances.toArray()
+    return [float(v) for v in found[:n_features]]
+
+
 def at_once(spark: SparkSession, fits: list[Callable]) -> list:
     """Results of independent fits, in their order, run next to each other:
     most of a small fit is waiting for one short job after another."""
@@ -96,26 +159,28 @@ def at_once(spark: SparkSession, fits: list[Callable]) -> list:
         return pool.map(lambda fit: fit(), [inheritable_thread_target(spark)(f) for f in fits], chunksize=1)
 
 
-def probability_array(kind: str) -> Column:
-    """Class probabilities (high, low, medium) of a transformed row."""
-    if kind == "boosted":
-        m = vector_to_array(F.col("rawPrediction"))
-        s = F.transform(m, lambda x: F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * x)))
-        total = F.aggregate(s, F.lit(0.0), lambda a, x: a + x)
-        return F.transform(s, lambda x: x / total)
-    return vector_to_array(F.col("probability"))
+def class_shares(margins: Column) -> Column:
+    """Probabilities from the margins of one-vs-rest boosted models."""
+    scores = F.transform(margins, lambda m: F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * m)))
+    total = F.aggregate(scores, F.lit(0.0), lambda a, x: a + x)
+    return F.transform(scores, lambda x: x / total)
+
+
+def with_prediction(scored: DataFrame) -> DataFrame:
+    """Adds ``predicted_code``: the largest probability in ``p``, ties to the first class."""
+    code = F.array_position(F.col("p"), F.array_max(F.col("p"))) - 1
+    return scored.withColumn("predicted_code", code.cast("int"))
 
 
 def predict(kind: str, model, df: DataFrame) -> DataFrame:
-    """Adds ``p`` (array of three probabilities), ``predicted_code`` (largest
-    probability, ties to the first class) and ``predicted_label``."""
-    t = model.transform(to_ml(df))
-    keep = [c for c in df.columns]
-    p = probability_array(kind)
-    out = t.select(*keep, p.alias("p"))
-    code = (F.array_position(F.col("p"), F.array_max(F.col("p"))) - 1).cast("int")
-    return out.withColumn("predicted_code", code).withColumn("predicted_label",
-                                                              code_label(F.col("predicted_code")))
+    """Adds ``p`` (array of three probabilities), ``predicted_code`` and
+    ``predicted_label``."""
+    if kind == "boosted":
+        scored = (df.withColumn("p", model.margins(df.sparkSession, "features"))
+                  .withColumn("p", class_shares(F.col("p"))))
+    else:
+        scored = model.transform(to_ml(df)).select(*df.columns, vector_to_array(F.col("probability")).alias("p"))
+    return with_prediction(scored).withColumn("predicted_label", code_label(F.col("predicted_code")))
 
 
 def with_class_columns(pred: DataFrame) -> DataFrame:
@@ -123,18 +188,6 @@ def with_class_columns(pred: DataFrame) -> DataFrame:
     return pred.select("*", *[F.col("p")[i].alias(f"p_{lab}") for i, lab in enumerate(LABELS)])
 
 
-def accuracy(pred: DataFrame) -> float:
-    """Share of the rows whose predicted label is the actual one."""
-    return pred.agg(F.avg((F.col("predicted_code") == F.col("label_code")).cast("double"))).first()[0]
-
-
-def with_probabilities(df: DataFrame, models: dict) -> DataFrame:
-    """Adds the class probabilities of each model (by kind) as ``p_<kind>``."""
-    for kind, model in models.items():
-        df = predict(kind, model, df).withColumnRenamed("p", f"p_{kind}").drop("predicted_code", "predicted_label")
-    return df
-
-
 def accuracy_row(pred: DataFrame, model_name: str, train_rows: int) -> DataFrame:
     """One row: model, train_rows, test_rows, accuracy and majority_share."""
     per_label = pred.groupBy("label_code").agg(
@@ -199,17 +252,6 @@ def class_report(pred: DataFrame) -> DataFrame:
             .unionByName(accuracy.select(*cols)))
 
 
-def feature_importances(kind: str, model, names: list[str]) -> list[float]:
-    """Normalised split-gain importances; boosted: mean over the class models."""
-    if kind == "forest":
-        vec = model.featureImportances.toArray()
-        return [float(v) for v in vec]
-    if kind == "boosted":
-        per = [m.featureImportances.toArray() for m in model.models]
-        return [float(sum(p[i] for p in per) / len(per)) for i in range(len(names))]
-    raise ValueError("importances exist for tree models only")
-
-
 def t_cdf_two_sided_p(t: Column, dof: Column) -> Column:
     """Two-sided p-value of Student's t with whole degrees of freedom.
 

@@ -14,8 +14,7 @@ import hashlib
 import json
 from functools import cached_property, partial, reduce
 
-from pyspark.ml.classification import (LogisticRegressionModel, OneVsRestModel,
-                                       RandomForestClassificationModel)
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,15 +23,17 @@ from vigilmap.functions.text import category_slug, season_of_month
 from vigilmap.operators import explain as ex
 from vigilmap.operators import features as fx
 from vigilmap.operators import models as mx
+from vigilmap.operators.trees import BoostedTrees, Fit
 from vigilmap.operators.zones import landmark_features as landmark_feature_rows
 from vigilmap.operators.zones import model_table as zone_model_table
 from vigilmap.plans.context import Stages
 from vigilmap.session import work_root
 from vigilmap.sources.published import PublishedFolders
 
-MODEL_CLASSES = {"logistic": LogisticRegressionModel,
-                 "forest": RandomForestClassificationModel,
-                 "boosted": OneVsRestModel}
+KINDS = ("logistic", "forest", "boosted")
+
+# Fold of the rows that no fit may learn from.
+TEST = -1
 
 # Settings searched by the grid searches.
 BOOSTED_GRID = {"rounds": [200, 300, 400], "depth": [7, 9, 11], "learning_rate": [0.2, 0.3, 0.4]}
@@ -76,16 +77,16 @@ def model_key(data: DataFrame, name: str, kind: str, params: dict | None = None,
 
 def stored_model(spark: SparkSession, name: str, kind: str, train: DataFrame,
                  params: dict | None = None, seed: int = 42):
-    """The model of ``kind`` fitted on ``train``: loaded from the model store
-    when this exact fit was published before, otherwise fitted and published."""
+    """The logistic or boosted model fitted on ``train``: loaded from the model
+    store when this exact fit was published before, otherwise fitted and published."""
     data = train.select("features", "label_code")
     key = model_key(data, name, kind, params, seed)
     folders = store(spark)
     found = folders.lookup(key)
     if found:
-        return MODEL_CLASSES[kind].load(found)
+        return BoostedTrees.load(spark, found) if kind == "boosted" else LogisticRegressionModel.load(found)
     model = mx.fit(kind, data, params, seed)
-    folders.publish(key, lambda path: model.write().save(path))
+    folders.publish(key, lambda path: model.save(path))
     return model
 
 
@@ -151,10 +152,27 @@ class ModelStages(Stages):
     def n_train(self) -> int:
         return self.train_rows.count()
 
+    @cached_property
+    def folded(self) -> DataFrame:
+        """Scaled rows for fits that are scored on rows held out: training rows
+        in fold 0, test rows in fold TEST."""
+        rows = self.scaled(self.split).select("features", "label_code", "risk_label", *fx.ROW_KEY, "zone_name",
+                                              F.when(F.col("is_test"), TEST).otherwise(0).alias("fold"))
+        return mx.with_row_ids(rows)
+
+    def folded_train(self, folds: int, seed: int) -> DataFrame:
+        """As ``folded``, with the training rows in stratified folds from 0 on."""
+        train = fx.stratified_folds(self.folded.filter(F.col("fold") != TEST).drop("fold"), folds, seed)
+        return train.unionByName(self.folded.filter(F.col("fold") == TEST)).checkpoint()
+
     def holdout_model(self, kind: str, params: dict | None = None):
         return stored_model(self.spark, "holdout", kind, self.scaled(self.train_rows), params)
 
     def holdout_predictions(self, kind: str, params: dict | None = None) -> DataFrame:
+        """Test rows with the predictions of a model of the training rows."""
+        if kind == "forest":  # asked tree by tree, never assembled
+            sizes = [(params or mx.DEFAULT_PARAMS[kind])["trees"]]
+            return mx.with_prediction(mx.held_out(kind, self.folded, [Fit([0], [TEST], sizes)]))
         return mx.predict(kind, self.holdout_model(kind, params), self.scaled(self.test_rows))
 
 
@@ -229,8 +247,9 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     s = ModelStages(spark, folder)
     names = s.encoding.names
     rows = []
-    for kind in ("forest", "boosted"):
-        imp = mx.feature_importances(kind, s.holdout_model(kind), names)
+    found = {"forest": mx.forest_importances(s.scaled(s.train_rows), len(names)),
+             "boosted": s.holdout_model("boosted").gains(len(names))}
+    for kind, imp in found.items():
         order = sorted(range(len(names)), key=lambda i: (-imp[i], names[i]))
         rows += [(kind, names[i], imp[i], r + 1) for r, i in enumerate(order)]
     return spark.createDataFrame(rows, "model string, feature string, importance double, rank int")
@@ -249,20 +268,30 @@ def _grid_settings(grid: dict) -> list[dict]:
 def grid_search(s: ModelStages, kind: str, grid: dict, folds: int = 3,
                 seed: int = 42) -> tuple[list[dict], list[float], int]:
     """Mean accuracy of every setting over stratified folds of the training
-    rows; the best setting (ties to the first listed) is refitted on all
-    training rows.  Returns the settings, their scores and the best index."""
-    rows = fx.stratified_folds(s.scaled(s.train_rows), folds, seed).checkpoint()
+    rows, and the best setting (ties to the first listed).
+
+    A model cut short is the smaller model, so one fit answers for all sizes of
+    a grid.  The scores are saved, and a search that was stopped after them
+    goes on from there."""
+    size = mx.SIZE.get(kind)
     settings = _grid_settings(grid)
+    others = _grid_settings({k: v for k, v in grid.items() if k != size})
+    rows = s.folded_train(folds, seed)
+    fits = [Fit([f for f in range(folds) if f != held], [held], grid.get(size, [0]), other)
+            for other in others for held in range(folds)]
+    right = (F.col("predicted_code") == F.col("label_code")).cast("double")
+    found = write_table(mx.with_prediction(mx.held_out(kind, rows, fits, seed)).groupBy("fit", "size")
+                        .agg(F.avg(right).alias("accuracy")), "grid", rows.drop("row_id"), kind, grid, folds, seed)
+    scores = {(r["setting"], r["size"]): r["mean"] for r in
+              found.groupBy(F.floor(F.col("fit") / folds).alias("setting"), "size").agg(F.avg("accuracy").alias("mean")).collect()}
+    means = [scores[others.index({k: v for k, v in st.items() if k != size}), st.get(size, 0)] for st in settings]
+    return settings, means, max(range(len(settings)), key=lambda i: (means[i], -i))
 
-    def score(setting: dict, fold: int) -> float:
-        model = stored_model(s.spark, f"tune{fold}", kind, rows.filter(F.col("fold") != fold), setting)
-        return mx.accuracy(mx.predict(kind, model, rows.filter(F.col("fold") == fold)))
 
-    found = mx.at_once(s.spark, [partial(score, st, f) for st in settings for f in range(folds)])
-    scores = [sum(found[i:i + folds]) / folds for i in range(0, len(found), folds)]
-    best = max(range(len(settings)), key=lambda i: (scores[i], -i))
-    stored_model(s.spark, "holdout", kind, s.scaled(s.train_rows), settings[best])
-    return settings, scores, best
+def refitted(s: ModelStages, kind: str, setting: dict) -> DataFrame:
+    """Test rows as predicted by the winning setting fitted on all training rows, saved as a table."""
+    predicted = s.holdout_predictions(kind, setting).select("label_code", "p", "predicted_code")
+    return write_table(predicted, "tuned", s.folded.drop("row_id"), kind, setting)
 
 
 def _tuning_table(spark, settings, scores, best, grid, schema, names) -> DataFrame:
@@ -275,17 +304,26 @@ def _tuning_table(spark, settings, scores, best, grid, schema, names) -> DataFra
 
 def tune_boosted(spark: SparkSession, folder: str, grid: dict | None = None) -> DataFrame:
     """Cross-validated grid search over boosted rounds, depth and learning rate."""
-    g = grid or BOOSTED_GRID
-    settings, scores, best = grid_search(ModelStages(spark, folder), "boosted", g)
-    return _tuning_table(spark, settings, scores, best, g,
-                         "rounds int, depth int, learning_rate double, mean_accuracy double, "
-                         "is_best boolean, on_edge boolean", ["rounds", "depth", "learning_rate"])
+    return tune_boosted_held_out(spark, folder, grid).drop("test_accuracy")
+
+
+def tune_boosted_held_out(spark: SparkSession, folder: str, grid: dict | None = None) -> DataFrame:
+    """The same search with the winner's accuracy on the test rows."""
+    g, s = grid or BOOSTED_GRID, ModelStages(spark, folder)
+    settings, scores, best = grid_search(s, "boosted", g)
+    table = _tuning_table(spark, settings, scores, best, g,
+                          "rounds int, depth int, learning_rate double, mean_accuracy double, "
+                          "is_best boolean, on_edge boolean", ["rounds", "depth", "learning_rate"])
+    tested = refitted(s, "boosted", settings[best]).agg(
+        F.avg((F.col("predicted_code") == F.col("label_code")).cast("double")).alias("_tested"))
+    return table.crossJoin(tested).withColumn("test_accuracy", F.when(F.col("is_best"), F.col("_tested"))).drop("_tested")
 
 
 def tune_forest(spark: SparkSession, folder: str, grid: dict | None = None) -> DataFrame:
     """Cross-validated grid search over the forest's tree count."""
-    g = grid or FOREST_GRID
-    settings, scores, best = grid_search(ModelStages(spark, folder), "forest", g)
+    g, s = grid or FOREST_GRID, ModelStages(spark, folder)
+    settings, scores, best = grid_search(s, "forest", g)
+    refitted(s, "forest", settings[best])
     return _tuning_table(spark, settings, scores, best, g,
                          "trees int, mean_accuracy double, is_best boolean, on_edge boolean",
                          ["trees"])
@@ -293,34 +331,42 @@ def tune_forest(spark: SparkSession, folder: str, grid: dict | None = None) -> D
 
 def tune_logistic(spark: SparkSession, folder: str, grid: dict | None = None) -> DataFrame:
     """Cross-validated grid search over the logistic regularisation C."""
-    g = grid or LOGISTIC_GRID
-    settings, scores, best = grid_search(ModelStages(spark, folder), "logistic", g)
+    g, s = grid or LOGISTIC_GRID, ModelStages(spark, folder)
+    settings, scores, best = grid_search(s, "logistic", g)
+    refitted(s, "logistic", settings[best])
     return _tuning_table(spark, settings, scores, best, g,
                          "c double, mean_accuracy double, is_best boolean, on_edge boolean",
                          ["c"])
 
 
-def fold_scores(s: ModelStages, folds: int = 5, seed: int = 42,
-                kinds: tuple[str, ...] = ("logistic", "forest", "boosted")) -> DataFrame:
+def fold_scores(s: ModelStages, folds: int = 5, seed: int = 42, kinds: tuple[str, ...] = KINDS) -> DataFrame:
     """Accuracy of each model on each of the same stratified folds of all
     rows, fitted on the other folds with scaling fitted on them."""
-    rows = fx.stratified_folds(s.matrix, folds, seed).checkpoint()
-
-    def score(kind: str, fold: int) -> tuple[str, int, float]:
-        fit_rows = rows.filter(F.col("fold") != fold)
-        scaler = fx.fit_scaler(fit_rows)
-        model = stored_model(s.spark, f"cv{fold}", kind, s.scaled(fit_rows, scaler))
-        held = s.scaled(rows.filter(F.col("fold") == fold), scaler)
-        return kind, fold, mx.accuracy(mx.predict(kind, model, held))
-
-    scores = mx.at_once(s.spark, [partial(score, kind, f) for kind in kinds for f in range(folds)])
-    return s.spark.createDataFrame(scores, "model string, fold int, accuracy double")
+    rows = mx.with_row_ids(fx.stratified_folds(s.matrix, folds, seed))
+    others = lambda held: [f for f in range(folds) if f != held]
+
+    def one(kind: str, held: int) -> DataFrame:
+        # Only the logistic model heeds the scale of a feature.
+        scaled = s.scaled(rows, fx.fit_scaler(rows.filter(F.col("fold") != held)))
+        return mx.held_out(kind, scaled, [Fit(others(held), [held], [0])], seed).withColumn("fit", F.lit(held))
+
+    scores = []
+    for kind in kinds:
+        if kind in mx.SIZE:
+            size = mx.DEFAULT_PARAMS[kind][mx.SIZE[kind]]
+            found = mx.held_out(kind, rows, [Fit(others(f), [f], [size]) for f in range(folds)], seed)
+        else:
+            found = reduce(DataFrame.unionByName, mx.at_once(s.spark, [partial(one, kind, f) for f in range(folds)]))
+        right = (F.col("predicted_code") == F.col("label_code")).cast("double")
+        scores.append(mx.with_prediction(found).groupBy(F.lit(kind).alias("model"), F.col("fit").alias("fold"))
+                      .agg(F.avg(right).alias("accuracy")))
+    return reduce(DataFrame.unionByName, scores)
 
 
 def cross_validate_models(spark: SparkSession, folder: str) -> DataFrame:
     """Fold accuracies of the three classifiers on five shared stratified folds."""
     s = ModelStages(spark, folder)
-    scores = write_table(fold_scores(s), "fold_scores")
+    scores = write_table(fold_scores(s), "fold_scores", s.matrix, mx.DEFAULT_PARAMS)
     stats = scores.groupBy("model").agg(F.avg("accuracy").alias("mean_accuracy"),
                                         F.stddev_pop("accuracy").alias("sd_accuracy"))
     return scores.join(stats, "model").select("model", "fold", "accuracy", "mean_accuracy",
@@ -337,23 +383,23 @@ def stacked_ensemble(spark: SparkSession, folder: str, folds: int = 5,
     """Logistic meta-model over out-of-fold class probabilities of the three
     classifiers, compared with each of them on the test rows."""
     s = ModelStages(spark, folder)
-    kinds = ["logistic", "forest", "boosted"]
-    train = fx.stratified_folds(s.scaled(s.train_rows), folds, seed).checkpoint()
-    fits = [partial(stored_model, spark, f"stack{f}", kind, train.filter(F.col("fold") != f))
-            for f in range(folds) for kind in kinds]
-    models = mx.at_once(spark, fits + [partial(s.holdout_model, kind) for kind in kinds])
-    held_out = [mx.with_probabilities(train.filter(F.col("fold") == f).select("features", "label_code"),
-                                      dict(zip(kinds, models[f * len(kinds):])))
-                for f in range(folds)]
-    stacked = F.concat(*[F.col(f"p_{k}") for k in kinds])
-    meta_train = reduce(DataFrame.unionByName, held_out).select(stacked.alias("features"), "label_code").checkpoint()
-    meta = stored_model(spark, "stack-meta", "logistic", meta_train)
-    reports = [mx.accuracy_row(s.holdout_predictions(kind), kind, s.n_train) for kind in kinds]
-    test_probs = mx.with_probabilities(s.scaled(s.test_rows).select("features", "label_code"),
-                                       dict(zip(kinds, models[-len(kinds):])))
-    meta_pred = mx.predict("logistic", meta,
-                           test_probs.select(stacked.alias("features"), "label_code"))
-    reports.append(mx.accuracy_row(meta_pred, "stacked", s.n_train))
+    rows = s.folded_train(folds, seed)
+    every = list(range(folds))
+
+    def probabilities(kind: str) -> DataFrame:
+        """Of every row, by a model that has not seen it."""
+        size = mx.DEFAULT_PARAMS[kind][mx.SIZE[kind]] if kind in mx.SIZE else 0
+        fits = [Fit([f for f in every if f != held], [held], [size]) for held in every] + [Fit(every, [TEST], [size])]
+        found = mx.held_out(kind, rows, fits, seed)
+        return write_table(found.select("row_id", F.col("p").alias(kind)), f"stack-{kind}", rows, kind,
+                           mx.DEFAULT_PARAMS[kind], folds, seed)
+
+    joined = reduce(lambda a, b: a.join(b, "row_id"), map(probabilities, KINDS), rows.select("row_id", "fold", "label_code"))
+    stacked = joined.withColumn("features", F.concat(*KINDS)).checkpoint()
+    meta = stored_model(spark, "stack-meta", "logistic", stacked.filter(F.col("fold") != TEST))
+    tested = stacked.filter(F.col("fold") == TEST)
+    reports = [mx.accuracy_row(mx.with_prediction(tested.withColumn("p", F.col(kind))), kind, s.n_train) for kind in KINDS]
+    reports.append(mx.accuracy_row(mx.predict("logistic", meta, tested), "stacked", s.n_train))
     return reduce(DataFrame.unionByName, reports).select("model", "test_rows", "accuracy")
 
 
@@ -384,9 +430,8 @@ def explained_rows(s: ModelStages, n: int | None = None, seed: int = 42) -> Data
     """Exact Shapley contributions of every feature to each class margin of the
     boosted classifier, for all test rows or a seeded sample of ``n``, written
     once as a table."""
-    s.holdout_model("boosted")
+    trees = s.holdout_model("boosted").classes
     key = model_key(s.scaled(s.train_rows).select("features", "label_code"), "holdout", "boosted")
-    trees = ex.read_trees(s.spark, store(s.spark).lookup(key), len(fx.LABELS))
     names = s.encoding.names
     columns = [*fx.ROW_KEY, "zone_name"]
     rows = s.scaled(s.test_rows).select(*columns, "features")
@@ -439,14 +484,14 @@ class Bundle:
                            "features": self.encoding.names})
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.model.write().save(f"{path}/model")
+        self.model.save(f"{path}/model")
         spark.createDataFrame([(self.meta_json(),)], "value string").coalesce(1) \
             .write.text(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Bundle":
         meta = json.loads(spark.read.text(f"{path}/meta").first()["value"])
-        return cls(OneVsRestModel.load(f"{path}/model"),
+        return cls(BoostedTrees.load(spark, f"{path}/model"),
                    fx.Encoding.from_dict(meta["encoding"]),
                    fx.Scaler(means=meta["means"], sds=meta["sds"]))
 
