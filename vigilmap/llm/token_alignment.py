@@ -13,23 +13,23 @@ counts back, and sums them over its documents.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilmap.llm.byte_codec import ByteCodec
-from vigilmap.llm.piece_vocabulary import MARK, PieceVocabulary
+from vigilmap.llm.byte_codec import PARTS, ByteCodec
+from vigilmap.llm.piece_codec import PieceCodec
 from vigilmap.llm.text_arrays import selected_columns, slices, text_bytes
 from vigilmap.session import scratch_path
 
-BLOCK_BYTES = 4 << 20
-CACHED_WORDS = 250_000
+BLOCK_BYTES = 2 << 20
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 DOCUMENT = "struct<doc_id:long,n_a:long,n_b:long,n_groups:long,n_links:long,groups:string>"
@@ -38,74 +38,39 @@ RESULT_SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long,
                  "groups string")
 
 
-class WordTable:
-    """Token ids of words seen before, as one ragged array."""
-
-    def __init__(self, split: Callable[[bytes], list[str]], encode: Callable[[Iterable[str]], Iterable[list[int]]],
-                 bytes_of: dict[int, bytes], space: str):
-        self.split, self.encode, self.bytes_of, self.space = split, encode, bytes_of, space
-        self.token_bytes = np.zeros(max(bytes_of) + 1, np.int64)
-        self.token_bytes[list(bytes_of)] = list(map(len, bytes_of.values()))
-        self._forget()
-
-    def _forget(self) -> None:
-        self.place: dict[str, int] = {}
-        self.ids, self.firsts, self.spelled = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, bool)
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.place) + len(words) > CACHED_WORDS:
-            self._forget()
-        fresh = [w for w in words if w not in self.place]
-        coded = list(self.encode(fresh))
-        self.place.update(zip(fresh, range(len(self.place), len(self.place) + len(fresh))))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.int32)])
-        lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-        self.firsts = np.concatenate([self.firsts, self.firsts[-1] + np.cumsum(lengths)])
-        same = [b"".join(map(self.bytes_of.__getitem__, ids)) == w.replace(self.space, " ").encode()
-                for ids, w in zip(coded, fresh)]
-        self.spelled = np.concatenate([self.spelled, np.array(same, bool)])
-
-    def tokens(self, texts: list[bytes], wanted: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, their number per text, and whether the
-        bytes of a text's tokens are the ``wanted`` ones."""
-        words = list(map(self.split, texts))
-        self._learn(set().union(*words))
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        at = np.fromiter(map(self.place.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())
-        same = [w == "".join(parts).replace(self.space, " ").encode() for w, parts in zip(wanted, words)]
-        misspelt = np.repeat(np.arange(len(words)), sizes)[~self.spelled[at]]
-        same = np.array(same, bool)
-        same[misspelt] = False
-        lengths = self.firsts[at + 1] - self.firsts[at]
-        ids = self.ids[ranges(self.firsts[at], lengths)]
-        return ids, np.bincount(np.repeat(np.arange(len(words)), sizes), lengths, len(words)).astype(np.int64), same
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """starts[0], starts[0] + 1, ... for ``lengths[0]`` numbers, then from starts[1] on."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
-
-
-def byte_tokens(tokenizer: bytes) -> WordTable:
-    """Strings of special tokens in a text are ordinary text."""
-    codec = ByteCodec(tokenizer.decode(), special_tokens=False)
-    return WordTable(codec.words, lambda words: map(codec.encode_word, words), codec.bytes_of, " ")
+@dataclass
+class Tokens:
+    """One tokenizer: how it encodes texts, and the bytes that each id stands for."""
+
+    encode: Callable[[list[str]], list[list[int]]]
+    bytes_of: dict[int, bytes]
+    sizes: np.ndarray = field(init=False)
+
+    def __post_init__(self):
+        self.sizes = np.zeros(max(self.bytes_of) + 1, np.int64)
+        self.sizes[list(self.bytes_of)] = list(map(len, self.bytes_of.values()))
 
+    def over(self, texts: list[str], wanted: list[bytes]) -> list[np.ndarray | None]:
+        """Ids of every text, or None where their bytes are not the ``wanted`` ones."""
+        return [np.array(ids, np.int64) if b"".join(map(self.bytes_of.__getitem__, ids)) == w else None
+                for ids, w in zip(self.encode(texts), wanted)]
 
-def piece_tokens(model: bytes) -> WordTable:
-    vocabulary = PieceVocabulary(model)
-    if vocabulary.byte_ids is None or any("\n" in piece for piece in vocabulary.ids):
-        raise ValueError("the model must write unknown characters and line breaks as bytes")
-    bytes_of = {i: piece.replace(MARK, " ").encode() for i, piece in vocabulary.pieces.items()}
-    bytes_of |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
-    # A line break merges with nothing, so a word after it is encoded as it stands.
-    lead = len(vocabulary.processor.encode("\n"))
 
-    def encode(words: Iterable[str]) -> Iterator[list[int]]:
-        return (ids[lead:] for ids in vocabulary.processor.encode(["\n" + w for w in words], num_threads=1))
+def byte_tokens(tokenizer: bytes) -> Tokens:
+    """Strings of special tokens in a text are ordinary text."""
+    codec = ByteCodec(tokenizer.decode(), special_tokens=False)
+    merged = [codec.ids[token] for token in codec.ranks]
+    if merged != sorted(merged):
+        raise ValueError("tokens must be numbered in the order of their merges")
+    ranks = {token.encode("latin-1"): i for token, i in codec.ids.items()}
+    encoding = tiktoken.Encoding("aligned", pat_str=PARTS.pattern, mergeable_ranks=ranks, special_tokens={})
+    return Tokens(lambda texts: [encoding.encode_ordinary(f" {t}") for t in texts], codec.bytes_of)
+
 
-    return WordTable(vocabulary.words, encode, bytes_of, MARK)
+def piece_tokens(model: bytes) -> Tokens:
+    """The model puts the space before a text itself."""
+    codec = PieceCodec(model)
+    return Tokens(lambda texts: codec.vocabulary.processor.encode(texts, num_threads=1), codec.bytes_of)
 
 
 def covering(tokens: pd.DataFrame, others: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +135,7 @@ def align_tokens(docs: DataFrame, tokenizer: bytes, model: bytes, digests: bool
 
     Texts that are null or empty, or that one of the tokenizers does not give
     back byte by byte, have no tokens: zeros and an empty ``groups``.  Repeated
-    rows count each time.  A task holds a block of 4 MB of text, or one longer
+    rows count each time.  A task holds a block of 2 MB of text, or one longer
     text whole.  Other columns are not read; an empty table gives no rows."""
     spark = docs.sparkSession
 
@@ -198,18 +163,18 @@ def align_tokens(docs: DataFrame, tokenizer: bytes, model: bytes, digests: bool
             .applyInArrow(_summed, RESULT_SCHEMA))
 
 
-def _block(number: int, batch: pa.RecordBatch, first: WordTable, second: WordTable, digests: bool) -> pa.RecordBatch:
-    texts = [t.as_buffer().to_pybytes() for t in batch.column("text")]
-    wanted = [b" " + t for t in texts]
-    found = [first.tokens(wanted, wanted), second.tokens(texts, wanted)]
-    usable = found[0][2] & found[1][2] & np.array([len(t) > 0 for t in texts], bool)
+def _block(number: int, batch: pa.RecordBatch, first: Tokens, second: Tokens, digests: bool) -> pa.RecordBatch:
+    contents = [t.as_buffer().to_pybytes() for t in batch.column("text")]
+    texts, wanted = [c.decode("utf-8", "replace") for c in contents], [b" " + c for c in contents]
+    found = [side.over(texts, wanted) for side in (first, second)]
+    usable = [len(c) > 0 and x is not None and y is not None for c, x, y in zip(contents, *found)]
     sides = []
-    for table, (ids, sizes, _) in zip((first, second), found):
-        document = np.repeat(np.arange(len(texts)), sizes)
-        kept = usable[document]
-        ids, document = ids[kept].astype(np.int64), document[kept]
-        lengths = table.token_bytes[ids]
-        sides.append(pd.DataFrame({"document": document, "start": np.cumsum(lengths) - lengths, "id": ids}))
+    for side, of_texts in zip((first, second), found):
+        kept = [ids if use else np.zeros(0, np.int64) for ids, use in zip(of_texts, usable)]
+        ids = np.concatenate(kept)
+        ends = np.cumsum(side.sizes[ids])
+        sides.append(pd.DataFrame({"document": np.repeat(np.arange(len(texts)), list(map(len, kept))),
+                                   "start": ends - side.sizes[ids], "id": ids}))
     a, b = sides
     of_a, of_b, a_begins, b_begins = aligned(a[["document", "start"]], b[["document", "start"]])
     document = a["document"].to_numpy()[of_a]
