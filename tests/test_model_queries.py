@@ -67,3 +67,23 @@ def test_stacking_and_explanation_with_small_models(spark, monkeypatch):
     assert len(by_row) == 48 * 3 and rows.groupby("label").base_value.nunique().max() == 1
     gap = by_row.contribution.sum() + by_row.base_value.first() - by_row.margin.first()
     assert gap.abs().max() < 1e-6
+
+
+def test_years_and_cities_are_tested_apart(spark, monkeypatch):
+    monkeypatch.setattr(models, "ModelStages", RepeatedKeys)
+    monkeypatch.setattr(models.mx, "DEFAULT_PARAMS", {"boosted": {"rounds": 3, "depth": 3, "learning_rate": 0.2}})
+    years = {r["test_year"]: r for r in models.future_year_test(spark, "").collect()}
+    assert {y: (r["train_rows"], r["test_rows"]) for y, r in years.items()} == {2021: (80, 80), 2022: (160, 80)}
+    cities = {r["city"]: r for r in models.city_specific_models(spark, "").collect()}
+    rows = RepeatedKeys(spark, "").model_table.groupBy("city").count().collect()
+    assert {c: r["train_rows"] + r["test_rows"] for c, r in cities.items()} == {r["city"]: r["count"] for r in rows}
+    assert sum(r["test_rows"] for r in cities.values()) == 48
+    assert all(0 <= r[a] <= 1 for r in cities.values() for a in ("shared_accuracy", "own_accuracy", "majority_share"))
+
+
+def test_a_search_tests_its_winner(spark, monkeypatch):
+    monkeypatch.setattr(models, "ModelStages", RepeatedKeys)
+    found = models.tune_boosted_held_out(spark, "", {"rounds": [1, 4], "depth": [1, 3], "learning_rate": [0.3]}).collect()
+    best = [r for r in found if r["is_best"]]
+    assert len(found) == 4 and len(best) == 1 and best[0]["mean_accuracy"] == max(r["mean_accuracy"] for r in found)
+    assert [r["test_accuracy"] is not None for r in found] == [r["is_best"] for r in found]

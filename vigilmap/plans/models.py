@@ -426,6 +426,56 @@ def city_transfer_test(spark: SparkSession, folder: str,
              (F.col("top") / F.col("test_rows")).alias("majority_share"))
 
 
+def _fit_accuracies(kind: str, rows: DataFrame, fits: list[Fit], *by: str) -> DataFrame:
+    """Accuracy, size and largest label share of the held-out rows of every fit
+    (its number) and value of the ``by`` columns."""
+    size = mx.DEFAULT_PARAMS[kind][mx.SIZE[kind]]
+    scored = mx.with_prediction(mx.held_out(kind, rows, [Fit(f.train, f.held, [size], f.params) for f in fits]))
+    per_label = (scored.join(rows.select("row_id", *by), "row_id").groupBy("fit", *by, "label_code")
+                 .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("predicted_code") == F.col("label_code")).alias("right")))
+    return per_label.groupBy("fit", *by).agg(
+        F.sum("n").alias("test_rows"), (F.sum("right") / F.sum("n")).alias("accuracy"),
+        (F.max("n") / F.sum("n")).alias("majority_share"))
+
+
+def future_year_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the boosted classifier on every year but the first, learned
+    from the years before it.
+
+    A category level that the earlier years lack is always 0 there, so their
+    trees never ask for it, just as if it had no column."""
+    s = ModelStages(spark, folder)
+    rows = fx.encode(s.usable, fx.fit_encoding(s.usable)).withColumn("fold", F.col("year"))
+    rows = mx.with_row_ids(rows.select("features", "label_code", "fold", "year"))
+    counts = {r["year"]: r["count"] for r in rows.groupBy("year").count().orderBy("year").collect()}
+    years = list(counts)
+    before = [(n, year, sum(map(counts.get, years[:n + 1]))) for n, year in enumerate(years[1:])]
+    found = _fit_accuracies("boosted", rows, [Fit(years[:n + 1], [year], []) for n, year, _ in before])
+    return spark.createDataFrame(before, "fit int, test_year int, train_rows long").join(found, "fit").select(
+        "test_year", "train_rows", "test_rows", "accuracy", "majority_share")
+
+
+def city_specific_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy on each city's test rows of the one boosted classifier and of
+    one learned from that city's training rows alone.
+
+    Within a city the city feature never varies, so its trees leave it out."""
+    s = ModelStages(spark, folder)
+    counts = s.folded.groupBy("city").agg(F.count_if(F.col("fold") != TEST).alias("train_rows"),
+                                          F.count_if(F.col("fold") == TEST).alias("test_rows"))
+    cities = [(n, *r) for n, r in enumerate(counts.filter("train_rows > 0 and test_rows > 0").orderBy("city").collect())]
+    numbered = spark.createDataFrame(cities, "number int, city string, train_rows long, test_rows long")
+    # Each city has a fold of training rows (even) and one of test rows (odd).
+    rows = (s.folded.join(F.broadcast(numbered.select("city", "number")), "city")
+            .withColumn("fold", 2 * F.col("number") + (F.col("fold") == TEST).cast("int")).checkpoint())
+    numbers = [c[0] for c in cities]
+    shared = _fit_accuracies("boosted", rows, [Fit([2 * n for n in numbers], [2 * n + 1 for n in numbers], [])], "city")
+    own = _fit_accuracies("boosted", rows, [Fit([2 * n], [2 * n + 1], []) for n in numbers], "city")
+    return (numbered.join(shared.select("city", F.col("accuracy").alias("shared_accuracy"), "majority_share"), "city")
+            .join(own.select("city", F.col("accuracy").alias("own_accuracy")), "city")
+            .select("city", "train_rows", "test_rows", "shared_accuracy", "own_accuracy", "majority_share"))
+
+
 def explained_rows(s: ModelStages, n: int | None = None, seed: int = 42) -> DataFrame:
     """Exact Shapley contributions of every feature to each class margin of the
     boosted classifier, for all test rows or a seeded sample of ``n``, written
