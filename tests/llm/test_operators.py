@@ -286,6 +286,16 @@ def test_backoff_probabilities_sum_to_one(spark, docs, order):
     assert totals.filter(F.abs(F.col("seen") + F.col("weight") * F.col("unseen") - 1) > 1e-9).count() == 0
 
 
+def test_a_higher_count_never_keeps_less():
+    pick = random.Random(9)
+    even = [discounts({r: round(1e6 / r ** 2.2) for r in range(1, 7)})]
+    uneven = [discounts({r: pick.randint(0, 50) for r in range(1, 7)}) for _ in range(300)]
+    for factors in [*even, *uneven, discounts({})]:
+        kept = [r * f for r, f in enumerate(factors, 1)]
+        assert 0 < kept[0] and kept == sorted(kept) and all(f < 1 for f in factors)
+    assert even[0][0] < 0.5  # not the half count that stands in elsewhere
+
+
 def test_languages(spark, docs, empty):
     pick = random.Random(5)
     vocabulary = {"en": "the wind and with thought", "de": "der und über straße nicht", "fr": "le où être façon dans",

@@ -67,16 +67,20 @@ def text_ngrams(texts: DataFrame, order: int, *keep: str) -> DataFrame:
 
 def discounts(having: dict[int, int]) -> list[float]:
     """Factors for the counts 1 to DISCOUNTED, given how many n-grams occur
-    once, twice and so on.  Where those numbers are too few or too uneven to
-    give factors between 0 and 1, half a count is taken off instead."""
-    factors = []
-    once = having.get(1, 0)
-    cut = (DISCOUNTED + 1) * having.get(DISCOUNTED + 1, 0) / once if once else 1.0
-    for r in range(1, DISCOUNTED + 1):
-        turing = (r + 1) * having.get(r + 1, 0) / (r * having[r]) if having.get(r) else 0.0
-        factor = (turing - cut) / (1 - cut) if cut < 1 else 0.0
-        factors.append(factor if 0 < factor < 1 else (r - 0.5) / r)
-    return factors
+    once, twice and so on.
+
+    Good and Turing's factors hold only where those numbers fall off evenly.  If
+    one of them is not between 0 and 1, or would leave a count less than a
+    smaller count keeps, half a count is taken off all of them instead."""
+    counts = range(1, DISCOUNTED + 1)
+    if all(having.get(r) for r in counts):
+        cut = (DISCOUNTED + 1) * having.get(DISCOUNTED + 1, 0) / having[1]
+        turing = [(r + 1) * having.get(r + 1, 0) / (r * having[r]) for r in counts]
+        factors = [(t - cut) / (1 - cut) if cut < 1 else 0.0 for t in turing]
+        kept = [0.0, *(r * f for r, f in zip(counts, factors)), DISCOUNTED + 1.0]
+        if all(0 < f < 1 for f in factors) and kept == sorted(kept):
+            return factors
+    return [(r - 0.5) / r for r in counts]
 
 
 @dataclass
