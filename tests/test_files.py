@@ -70,6 +70,16 @@ def test_poi_geojson_reads_every_feature_in_file_order(spark):
     assert len({r["poi_ref"] for r in rows}) == 4
 
 
+def test_pois_of_files_with_one_name_have_their_own_numbers(spark, tmp_path):
+    # Made-up deliveries: the same file name in two folders.
+    feature = {"type": "Feature", "properties": {"@id": "node/1"}, "geometry": None}
+    for folder in ("north of town", "south"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "a_poi.geojson").write_text(json.dumps({"type": "FeatureCollection", "features": [feature] * 2}))
+    rows = files.read_poi_geojson(spark, str(tmp_path / "*" / "*_poi.geojson")).collect()
+    assert len({r["poi_ref"] for r in rows}) == 4 and {r["source_file"] for r in rows} == {"a_poi.geojson"}
+
+
 def test_reordered_header_is_an_error(spark):
     root = Path(tempfile.mkdtemp(prefix="order-"))
     cols = ["FeatureCode", "FeatureName", "DateCode", "Measurement", "Units",

@@ -118,3 +118,28 @@ def test_ranking_refresh_notices_changed_input(spark, tiny_folder):
     want = scores.city_risk_ranking(spark, folder).select("rank", "city", "inverse_footfall").collect()
     got = streams.city_ranking_refresh(spark, folder).select("rank", "city", "inverse_footfall").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_streams_follow_added_files_and_start_afresh_after_changes(spark, small_folder, tmp_path):
+    raw = RawTables(spark, small_folder)
+    folder, files = str(tmp_path), split_into_files(spark, small_folder, 3)
+    names = sorted(f for f in os.listdir(files) if f.endswith(".parquet"))
+    raw.city_profile.write.parquet(f"{folder}/city_profile.parquet")
+    os.mkdir(f"{folder}/street_crimes.parquet")
+    add = lambda name: shutil.copy(f"{files}/{name}", f"{folder}/street_crimes.parquet/{name}")
+
+    def check():
+        clean = cleaning.clean_incidents(RawTables(spark, folder).street_crimes, raw.city_profile)
+        counts = streams.incident_stream_zone_counts(spark, folder)
+        assert counts.agg(F.sum("crime_count")).first()[0] == clean.count()
+        merged = streams.incremental_incident_merge(spark, folder)
+        assert merged.count() == cleaning.clean_incidents(RawTables(spark, folder).street_crimes.distinct(), raw.city_profile).count()
+        return streams.stream_folder(spark, "zone-month-counts", folder, "street_crimes")
+
+    add(names[0])
+    first = check()
+    add(names[1])
+    assert check() == first
+    (tmp_path / "street_crimes.parquet" / names[0]).unlink()
+    add(names[2])
+    assert check() != first

@@ -83,9 +83,9 @@ def knn(points: DataFrame, targets: DataFrame, *, by: list[str], point_key: str,
     """
     work_root(points.sparkSession)
     P = _prep(points, by, point_key, point_lat, point_lon, "p").filter(
-        F.col("_plat").isNotNull() & F.col("_plon").isNotNull())
+        F.col("_plat").isNotNull() & F.col("_plon").isNotNull()).checkpoint()  # read at every level
     T = _prep(targets, by, target_key, target_lat, target_lon, "t").filter(
-        F.col("_tlat").isNotNull() & F.col("_tlon").isNotNull())
+        F.col("_tlat").isNotNull() & F.col("_tlon").isNotNull()).checkpoint()
     geo = _group_geometry(P, T, by).persist()
     others = F.col("_ntargets") - F.lit(1 if exclude_self else 0)
     pending = P.join(F.broadcast(geo.filter(others > 0).select(*by)), by, "left_semi")

@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from vigilmap.functions.geo import haversine_km
 from vigilmap.operators.spatial import knn, radius_counts
+from vigilmap.session import work_root
+
+# Parts that a range of values is cut into when a quantile is closed in on.
+STEPS = 1024
+
+# Distances between landmarks and POIs that one task works out.
+PAIRS_PER_TASK = 20_000_000
 
 ZONE_MONTH_KEY = ["city", "zone_code", "year", "month_number"]
 
@@ -137,7 +145,12 @@ def landmark_features(requests: DataFrame, pois: DataFrame, key: str = "scenario
     others = pois.select("city", F.col("name").alias("_oname"), F.col("lat").alias("_olat"),
                          F.col("lon").alias("_olon"))
     d = haversine_km("lat", "lon", "_olat", "_olon")
-    feats = (wanted.join(others, "city")
+    # A city's pairs are dealt to as many tasks as their number asks for.
+    pairs = (wanted.groupBy("city").agg(F.count("*").alias("_w")).join(others.groupBy("city").agg(F.count("*").alias("_o")), "city")
+             .select("city", F.ceil(F.col("_w") * F.col("_o") / PAIRS_PER_TASK).alias("_parts")))
+    others = others.join(pairs, "city").withColumn("_part", F.pmod(F.xxhash64("_olat", "_olon", "_oname"), F.col("_parts"))).drop("_parts")
+    spread = wanted.join(pairs, "city").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))).drop("_parts")
+    feats = (spread.join(others, ["city", "_part"])
              .filter(~F.col("_oname").eqNullSafe(F.col("landmark")))
              .groupBy("city", "landmark")
              .agg(F.avg(d).alias("avg_distance_km"), F.min(d).alias("min_distance_km"),
@@ -154,11 +167,47 @@ def landmark_features(requests: DataFrame, pois: DataFrame, key: str = "scenario
         .alias("poi_count_1km"))
 
 
+def exact_quantiles(counted: DataFrame, by: list[str], shares: dict[str, float]) -> DataFrame:
+    """Interpolated quantiles per group of ``counted`` (``by``, v and its number
+    of rows c), one column per name in ``shares``.
+
+    A quantile lies between two ranks.  Each rank's value is closed in on: its
+    range is cut into STEPS parts, the rows in each are counted, and the part
+    that holds the rank is the next range, until one value is left.  No group's
+    values ever have to be sorted in one task."""
+    n = counted.groupBy(*by).agg(F.sum("c").alias("_n"), F.min("v").alias("_low"), F.max("v").alias("_high"))
+    ranks = n.select(*by, "_low", "_high", F.lit(0).cast("long").alias("_below"), F.explode(F.array_distinct(F.flatten(F.array(*[
+        F.array(F.floor((F.col("_n") - 1) * q), F.ceil((F.col("_n") - 1) * q)) for q in shares.values()])))).alias("_rank")).checkpoint()
+    key = [*by, "_rank"]
+    while not ranks.filter("_low < _high").isEmpty():
+        part = F.floor((F.col("v") - F.col("_low")) / (F.col("_high") - F.col("_low")) * STEPS)
+        parts = (counted.join(F.broadcast(ranks.filter("_low < _high")), by).filter("v between _low and _high")
+                 .groupBy(*key, "_below", F.least(part, F.lit(STEPS - 1)).alias("_part"))
+                 .agg(F.sum("c").alias("_c"), F.min("v").alias("_low"), F.max("v").alias("_high")))
+        before = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        narrowed = (parts.withColumn("_below", F.col("_below") + F.coalesce(F.sum("_c").over(before), F.lit(0)))
+                    .filter("_below <= _rank and _rank < _below + _c").select(*ranks.columns))
+        ranks = ranks.filter("_low = _high").unionByName(narrowed).checkpoint()
+    values = ranks.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_low"))).alias("_values"))
+
+    def quantile(q: float) -> F.Column:
+        at = (F.col("_n") - 1) * q
+        low, high = (F.element_at("_values", end.cast("long")) for end in (F.floor(at), F.ceil(at)))
+        return low + (high - low) * (at - F.floor(at))
+
+    return n.join(values, by).select(*by, *[quantile(q).alias(name) for name, q in shares.items()])
+
+
 def numeric_profile(df: DataFrame, value: str, by: list[str]) -> DataFrame:
     """n, mean, sample deviation, min, interpolated quartiles and max per group."""
-    v = F.col(value).cast("double")
-    return df.filter(v.isNotNull()).groupBy(*by).agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
-        F.min(v).alias("min"), F.percentile(v, F.lit(0.25)).alias("q25"),
-        F.percentile(v, F.lit(0.5)).alias("median"), F.percentile(v, F.lit(0.75)).alias("q75"),
-        F.max(v).alias("max"))
+    work_root(df.sparkSession)
+    counted = (df.select(*by, F.col(value).cast("double").alias("v")).filter("v is not null")
+               .groupBy(*by, "v").agg(F.count("*").alias("c")).checkpoint())
+    means = counted.groupBy(*by).agg(F.sum("c").alias("n"), (F.sum(F.col("v") * F.col("c")) / F.sum("c")).alias("mean"),
+                                     F.min("v").alias("min"), F.max("v").alias("max"))
+    spread = (counted.join(F.broadcast(means), by).groupBy(*by, "n", "mean", "min", "max")
+              .agg(F.sum(F.col("c") * F.pow(F.col("v") - F.col("mean"), 2)).alias("_squares")))
+    quartiles = exact_quantiles(counted, by, {"q25": 0.25, "median": 0.5, "q75": 0.75})
+    return spread.join(quartiles, by).select(
+        *by, "n", "mean", F.when(F.col("n") > 1, F.sqrt(F.col("_squares") / (F.col("n") - 1))).alias("stddev"),
+        "min", "q25", "median", "q75", "max")

@@ -12,6 +12,7 @@ from vigilmap.operators import network as net
 from vigilmap.operators import routing, spatial
 from vigilmap.operators.cleaning import named_attraction_rows
 from vigilmap.plans.context import Stages
+from vigilmap.session import work_root
 
 SIDES = ["start", "end"]
 
@@ -29,7 +30,9 @@ class NetworkStages(Stages):
 
     @cached_property
     def zone_risk(self) -> DataFrame:
-        return net.zone_risk(self.centres, self.score_detail)
+        # Saved, as the search for each node's nearest zone reads it at every level.
+        work_root(self.spark)
+        return net.zone_risk(self.centres, self.score_detail).checkpoint()
 
     @cached_property
     def node_risk(self) -> DataFrame:

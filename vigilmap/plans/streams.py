@@ -30,12 +30,11 @@ def job_folder(spark: SparkSession, job: str, folder: str) -> str:
     return f"{work_root(spark)}/jobs/{job}-{tag}"
 
 
-def refresh_folder(spark: SparkSession, job: str, folder: str, tables: Iterable[str] = RAW_COLUMNS) -> str:
-    """Folder of one job over the present files of an input folder: a file
-    added, replaced or changed since gives a new one, so no stage is stale."""
+def input_files(spark: SparkSession, folder: str, tables: Iterable[str]) -> dict[str, list[int]]:
+    """Path, size and time of change of every file of some tables."""
     fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    found = []
+    found = {}
     for table in tables:
         top = fs_path(f"{folder.rstrip('/')}/{table}.parquet")
         fs = top.getFileSystem(conf)
@@ -43,14 +42,36 @@ def refresh_folder(spark: SparkSession, job: str, folder: str, tables: Iterable[
             files = fs.listFiles(top, True)
             while files.hasNext():
                 f = files.next()
-                found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    state = hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:16]
+                found[f.getPath().toString()] = [f.getLen(), f.getModificationTime()]
+    return found
+
+
+def refresh_folder(spark: SparkSession, job: str, folder: str, tables: Iterable[str] = RAW_COLUMNS) -> str:
+    """Folder of one job over the present files of an input folder: a file
+    added, replaced or changed since gives a new one, so no stage is stale."""
+    state = hashlib.sha1(repr(sorted(input_files(spark, folder, tables).items())).encode()).hexdigest()[:16]
     return f"{job_folder(spark, job, folder)}/{state}"
 
 
+def stream_folder(spark: SparkSession, job: str, folder: str, table: str) -> str:
+    """Folder of a job that follows the files of a table.
+
+    Files added since the last run are taken in where it left off.  A stream
+    never reads a file twice, so once a known file has changed or gone, the job
+    starts afresh in a new folder."""
+    base, present = job_folder(spark, job, folder), input_files(spark, folder, [table])
+    folders, lists, last = PublishedFolders(spark, base), 0, {"run": 0, "files": {}}
+    while (text := folders.read_text(f"{base}/files-{lists}.json")) is not None:
+        last, lists = json.loads(text), lists + 1
+    run = last["run"] + any(present.get(path) != state for path, state in last["files"].items())
+    if present != last["files"]:
+        folders.write_text(f"{base}/files-{lists}.json", json.dumps({"run": run, "files": present}))
+    return f"{base}/run-{run}"
+
+
 def incident_stream_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Zone-month incident counts kept up to date as incident files stream in."""
-    base = job_folder(spark, "zone-month-counts", folder)
+    base = stream_folder(spark, "zone-month-counts", folder, "street_crimes")
     raw = RawTables(spark, folder)
     live.run_zone_counts(spark, f"{folder.rstrip('/')}/street_crimes.parquet", raw.city_profile,
                          f"{base}/counts", f"{base}/progress")
@@ -59,7 +80,7 @@ def incident_stream_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_incident_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The clean incident table built by merging incident files batch by batch."""
-    base = job_folder(spark, "clean-incident-merge", folder)
+    base = stream_folder(spark, "clean-incident-merge", folder, "street_crimes")
     raw = RawTables(spark, folder)
     live.run_incident_merge(spark, f"{folder.rstrip('/')}/street_crimes.parquet",
                             raw.city_profile, f"{base}/clean", f"{base}/quarantine",

@@ -92,17 +92,16 @@ GEOJSON_SCHEMA = T.StructType([
 def read_poi_geojson(spark: SparkSession, path: str) -> DataFrame:
     """Per-city POI files as the raw POI table, one row per feature.
 
-    ``poi_ref`` keeps file order: files are numbered by name and features by
-    position, so "first in the file" stays well defined.  (Each multi-line
+    ``poi_ref`` keeps file order: files are numbered by name (then folder) and
+    features by position, so "first in the file" stays well defined.  (Each multi-line
     file is parsed by one task; convert large files to Parquet once.)"""
     raw = spark.read.schema(GEOJSON_SCHEMA).option("multiLine", True).json(path)
-    files = raw.select(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
-                       .alias("source_file"), "features")
-    # Files are numbered from the listing (metadata only), one row per file.
-    names = sorted({p.rsplit("/", 1)[-1] for p in raw.inputFiles()})
-    numbers = spark.createDataFrame(list(zip(range(1, len(names) + 1), names)),
-                                    "_file_no long, source_file string")
-    files = files.join(F.broadcast(numbers), "source_file")
+    files = raw.select(F.col("_metadata.file_path").alias("_path"), "features")
+    paths = sorted((r["_path"] for r in files.select("_path").distinct().collect()),
+                   key=lambda p: (p.rsplit("/", 1)[-1], p))  # one row per file
+    numbers = spark.createDataFrame([(n, p, p.rsplit("/", 1)[-1]) for n, p in enumerate(paths, 1)],
+                                    "_file_no long, _path string, source_file string")
+    files = files.join(F.broadcast(numbers), "_path")
     feats = files.select("source_file", "_file_no",
                          F.posexplode("features").alias("pos", "f"))
     return feats.select(

@@ -1,8 +1,8 @@
-"""Writers: partitioned tables and line-delimited GeoJSON features."""
+"""Tables partitioned by city, and line-delimited GeoJSON features."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,13 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str] |
     w.save(path)
 
 
+def read_partitioned(spark: SparkSession, path: str, cities: list[str] | None = None) -> DataFrame:
+    """A table written by city, all of it or only some cities; the files of the
+    others are not opened."""
+    table = spark.read.parquet(path)
+    return table if cities is None else table.filter(F.col("city").isin(cities))
+
+
 def geojson_feature(geometry_type, coordinates, properties: list[str]):
     """A GeoJSON Feature as one line of JSON text.
 

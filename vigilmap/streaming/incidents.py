@@ -149,7 +149,10 @@ def merge_batch(batch: DataFrame, batch_id: int, cities: DataFrame, table_path:
     clean = shape_incidents(tagged.filter(F.col("failed_rule").isNull()), extra=("row_hash",))
     known = published_batches(spark, table_path, MERGED_SCHEMA)
     if known is not None:
-        clean = clean.join(known.select("city", "row_hash"), ["city", "row_hash"], "left_anti")
+        # A republished row has the month of the row it repeats; files of other months are skipped.
+        months = [r["month"] for r in clean.select("month").distinct().collect()]
+        known = known.filter(F.col("month").isin(months)).select("city", "month", "row_hash")
+        clean = clean.join(known, ["city", "month", "row_hash"], "left_anti")
     rejected = tagged.filter(F.col("failed_rule").isNotNull()).drop("row_hash")
     PublishedFolders(spark, quarantine_path).get_or_publish(
         name, lambda path: rejected.write.parquet(path))
