@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -77,6 +77,15 @@ class Binned:
     bins: np.ndarray
     cuts: list[np.ndarray]
 
+    @cached_property
+    def firsts(self) -> np.ndarray:
+        """Where each feature's bins begin if all are put side by side."""
+        return np.cumsum([0, *(len(c) + 1 for c in self.cuts)])
+
+    @cached_property
+    def places(self) -> np.ndarray:
+        return (self.bins + self.firsts[:-1]).astype(np.int32)
+
     @classmethod
     def of(cls, features: np.ndarray) -> "Binned":
         cuts = []
@@ -110,11 +119,11 @@ def grow(rows: Binned, targets: np.ndarray, counts: np.ndarray, depth: int, min_
         sums.append(totals)
         best = np.full(len(sizes), LEAF), np.zeros(len(sizes), np.int64), np.zeros(len(sizes))
         if level < depth:
-            step = max(1, CELLS // (tried * BINS * weighted.shape[1]))
+            step = max(1, CELLS // (min(tried * BINS, rows.firsts[-1]) * weighted.shape[1]))
             wide = np.flatnonzero(sizes >= min_rows)
             for at in range(0, len(wide), step):
                 nodes = wide[at:at + step]
-                found = _best_splits(rows.bins, weighted, order, starts, nodes, tried, random)
+                found = _best_splits(rows, weighted, order, starts, nodes, tried, random)
                 for whole, part in zip(best, found):
                     whole[nodes] = part
         chosen, cut, gain = best
@@ -143,36 +152,40 @@ def grow(rows: Binned, targets: np.ndarray, counts: np.ndarray, depth: int, min_
     return tree, leaf, gains
 
 
-def _best_splits(bins: np.ndarray, weighted: np.ndarray, order: np.ndarray, starts: np.ndarray, nodes: np.ndarray,
+def _best_splits(rows: Binned, weighted: np.ndarray, order: np.ndarray, starts: np.ndarray, nodes: np.ndarray,
                  tried: int, random: np.random.Generator | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Feature (or LEAF), last bin of the left side and gain for each node."""
     sizes = starts[nodes + 1] - starts[nodes]
     ends = np.cumsum(sizes)
-    rows = order[np.arange(ends[-1]) + np.repeat(starts[nodes] - ends + sizes, sizes)]
-    node = np.repeat(np.arange(len(nodes)), sizes)
-    if tried < bins.shape[1]:
-        features = np.argpartition(random.random((len(nodes), bins.shape[1])), tried, axis=1)[:, :tried]
-        found = bins[rows[:, None], features[node]]
+    mine = order[np.arange(ends[-1]) + np.repeat(starts[nodes] - ends + sizes, sizes)]
+    node, every = np.repeat(np.arange(len(nodes)), sizes), tried == rows.bins.shape[1]
+    if every:  # the bins of all features side by side, as many as each has
+        firsts, width = rows.firsts[:-1], int(rows.firsts[-1])
+        cell = rows.places[mine] + (node * width)[:, None]
     else:
-        features = np.broadcast_to(np.arange(tried), (len(nodes), tried))
-        found = bins[rows]
-    cell = (found + (node[:, None] * tried + np.arange(tried)) * BINS).ravel()
-    shape = (len(nodes), tried, BINS)
-    below = [np.bincount(cell, np.repeat(column, tried), np.prod(shape)).reshape(shape).cumsum(-1)
-             for column in weighted[rows].T]
-    *left_sums, left_count = below
-    count = left_count[..., -1:]
-    score = np.zeros(shape)
+        features = np.argpartition(random.random((len(nodes), rows.bins.shape[1])), tried, axis=1)[:, :tried]
+        firsts, width = np.arange(tried) * BINS, tried * BINS
+        cell = rows.bins[mine[:, None], features[node]] + firsts + (node * width)[:, None]
+    cell, spans = cell.ravel(), np.diff(firsts, append=width)
+
+    def below(column: np.ndarray) -> np.ndarray:
+        """Sums over the bins of a feature up to each of them."""
+        sums = np.bincount(cell, np.repeat(column, tried), len(nodes) * width).reshape(len(nodes), width).cumsum(1)
+        before = np.where(firsts > 0, sums[:, firsts - 1], 0)
+        return sums - np.repeat(before, spans, axis=1)
+
+    *left_sums, left_count = map(below, weighted[mine].T)
+    *totals, count = (np.add.reduceat(weighted[mine], ends - sizes)[:, [k]] for k in range(weighted.shape[1]))
+    score = np.zeros((len(nodes), width))
     with np.errstate(divide="ignore", invalid="ignore"):
-        for s in left_sums:
-            whole = s[..., -1:]
-            score += s ** 2 / left_count + (whole - s) ** 2 / (count - left_count) - whole ** 2 / count
-    score[(left_count <= 0) | (left_count >= count)] = 0
-    flat = score.reshape(len(nodes), -1)
-    top = flat.argmax(1)
-    gain = flat[np.arange(len(nodes)), top]
-    useful = gain > 1e-9 * count[:, 0, 0]
-    return np.where(useful, features[np.arange(len(nodes)), top // BINS], LEAF), top % BINS, gain
+        for left, whole in zip(left_sums, totals):
+            score += left ** 2 / left_count + (whole - left) ** 2 / (count - left_count) - whole ** 2 / count
+    score[(left_count < 0.5) | (left_count > count - 0.5)] = 0
+    top = score.argmax(1)
+    gain = score[np.arange(len(nodes)), top]
+    which = np.searchsorted(firsts, top, "right") - 1
+    feature = which if every else features[np.arange(len(nodes)), which]
+    return np.where(gain > 1e-9 * count[:, 0], feature, LEAF), top - firsts[which], gain
 
 
 @dataclass
