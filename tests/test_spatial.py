@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from vigilmap.operators import spatial
 from vigilmap.operators.spatial import knn, radius_counts
 
 
@@ -69,3 +70,19 @@ def test_city_without_targets_gives_no_rows(spark):
     assert knn(P, T, by=["city"], point_key="pid", target_key="tid").count() == 0
     assert knn(P, T.filter(F.lit(False)), by=["city"], point_key="pid",
                target_key="tid").count() == 0
+
+
+def test_sums_around_crowded_points_equal_brute_force(spark, monkeypatch):
+    """Several blocks of neighbours lie within the circles, and the points of a cell are dealt to tasks."""
+    monkeypatch.setattr(spatial, "POINTS_PER_TASK", 100)
+    pick = random.Random(8)
+    around = lambda n: [("a", 52.4 + pick.gauss(0, 0.004), -1.9 + pick.gauss(0, 0.006)) for _ in range(n)]
+    points, targets = around(300), [(*t, [pick.randint(0, 3), 1]) for t in around(1500)]
+    got = spatial.sums_within(spark.createDataFrame(points, "city string, lat double, lon double"),
+                              spark.createDataFrame(targets, "city string, lat double, lon double, n array<long>"),
+                              by=["city"], radii_km={"near": 0.5, "far": 1.0}, counts="n")
+    found = {(r.lat, r.lon): (r.near, r.far) for r in got.collect()}
+    assert len(found) == 300
+    for _, lat, lon in points:
+        away = [(hav((lat, lon), t[1:3]), t[3]) for t in targets]
+        assert found[lat, lon] == tuple([sum(n[k] for d, n in away if d <= r) for k in (0, 1)] for r in (0.5, 1.0))

@@ -7,13 +7,13 @@ positions, never rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vigilmap.functions.text import display_key
 from vigilmap.operators.cleaning import named_attraction_rows, tag_incidents
-from vigilmap.operators.spatial import pairs_within
+from vigilmap.operators.spatial import sums_within
 
 # Order in which seasons with equally many incidents win.
 SEASONS = ["winter", "spring", "summer", "autumn"]
@@ -27,25 +27,27 @@ def attraction_incident_profile(pois: DataFrame, incidents: DataFrame) -> DataFr
     frequent category and season within 500 m, and its rank in the city by
     incidents within 500 m."""
     attractions = named_attraction_rows(pois).select("city", "poi_ref", "name", "lat", "lon")
-    places = incidents.groupBy("city", "latitude", "longitude", "category", "season").agg(
-        F.count(F.lit(1)).alias("n"))
-    near = pairs_within(attractions.select("city", "lat", "lon").distinct(), places, by=["city"],
-                        radius_km=1.0, point_columns=["lat", "lon"],
-                        target_columns=["category", "season", "n"],
-                        target_lat="latitude", target_lon="longitude")
+    # Names of the categories, the smallest first: of equal counts the first wins.
+    categories = [r[0] for r in incidents.select("category").distinct().orderBy("category").collect()]
+    places = incidents.groupBy("city", "latitude", "longitude").agg(F.array(
+        *[F.count_if(F.col("category").eqNullSafe(F.lit(c))) for c in categories],
+        *[F.count_if(F.col("season") == s) for s in SEASONS]).alias("counts"))
     spot = ["city", "lat", "lon"]
-    close = F.sum(F.when(F.col("distance_km") <= 0.5, F.col("n")).otherwise(0))
-    counts = near.groupingSets([[*spot, "category"], [*spot, "season"]], *spot, "category", "season").agg(
-        close.alias("close"), F.sum("n").alias("wide"), F.grouping("season").alias("by_category"))
-    by_category = F.col("by_category") == 1
-    season_place = F.array_position(F.array(*map(F.lit, SEASONS)), F.col("season"))
-    profile = counts.groupBy(*spot).agg(
-        F.sum(F.when(by_category, F.col("close"))).alias("incidents_500m"),
-        F.sum(F.when(by_category, F.col("wide"))).alias("incidents_1km"),
-        F.min(F.when(by_category & (F.col("close") > 0), F.struct(-F.col("close"), "category")))["category"]
-        .alias("top_category"),
-        F.min(F.when(~by_category & (F.col("close") > 0), F.struct(-F.col("close"), season_place, "season")))
-        ["season"].alias("peak_season"))
+    sums = sums_within(attractions.select(*spot).distinct(), places, by=["city"], radii_km={"close": 0.5, "wide": 1.0}, counts="counts",
+                       target_lat="latitude", target_lon="longitude")
+
+    def total(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(0).cast("long"), lambda a, n: a + n)
+
+    def most(names: list[str | None], counts: Column) -> Column:
+        top = F.array_max(counts)
+        return F.when(top > 0, F.get(F.array(*map(F.lit, names)), (F.array_position(counts, top) - 1).cast("int")))
+
+    by_category = {name: F.slice(name, 1, len(categories)) for name in ("close", "wide")}
+    profile = sums.select(
+        *spot, total(by_category["close"]).alias("incidents_500m"), total(by_category["wide"]).alias("incidents_1km"),
+        most(categories, by_category["close"]).alias("top_category"),
+        most(SEASONS, F.slice("close", len(categories) + 1, len(SEASONS))).alias("peak_season"))
     order = Window.partitionBy("city").orderBy(F.desc("incidents_500m"), "poi_ref")
     zero = F.lit(0).cast("long")
     return (attractions.join(profile, spot, "left")
