@@ -37,6 +37,22 @@ def test_a_split_is_the_best_of_all():
         assert tree.value[1] == pytest.approx(targets[leaf == 1].mean(0))
 
 
+def test_boosted_trees_sum_up_one_column_per_category():
+    random = np.random.default_rng(5)
+    level = np.eye(6)[random.integers(0, 6, 500)]
+    features = np.column_stack([random.normal(size=(500, 2)), level, random.integers(0, 2, 500)])
+    targets = features[:, 0] + 2 * level[:, 3] + random.normal(size=500).round(3)
+    known, every = tr.Binned.of(features[:400]), tr.Binned.of(features[:400])
+    every.bins = every.bins_of(features)
+    columns = tr.SharedColumns(known)
+    assert len(columns.columns) == 4  # two numbers, the category and the last feature
+    for depth in (1, 4, 8):
+        tree, leaf = tr.boosted_tree(every, columns, targets[:400], depth)
+        plain, plain_leaf, _ = tr.grow(known, targets[:400, None], np.ones(400), depth)
+        assert tree.value[leaf[:400]] == pytest.approx(plain.value[plain_leaf, 0])
+        assert (tree.leaves(features) == leaf).all()
+
+
 def test_small_nodes_are_not_split():
     random = np.random.default_rng(3)
     features, classes = random.normal(size=(200, 5)), np.eye(3)[random.integers(0, 3, 200)]
