@@ -33,8 +33,8 @@ def attraction_incident_profile(pois: DataFrame, incidents: DataFrame) -> DataFr
         *[F.count_if(F.col("category").eqNullSafe(F.lit(c))) for c in categories],
         *[F.count_if(F.col("season") == s) for s in SEASONS]).alias("counts"))
     spot = ["city", "lat", "lon"]
-    sums = sums_within(attractions.select(*spot).distinct(), places, by=["city"], radii_km={"close": 0.5, "wide": 1.0}, counts="counts",
-                       target_lat="latitude", target_lon="longitude")
+    sums = sums_within(attractions.select(*spot).distinct(), places, by=["city"], counts="counts",
+                       radii_km={"close": 0.5, "wide": 1.0}, target_lat="latitude", target_lon="longitude")
 
     def total(counts: Column) -> Column:
         return F.aggregate(counts, F.lit(0).cast("long"), lambda a, n: a + n)
