@@ -34,6 +34,25 @@ def test_incidents_of_a_zone_with_two_names_keep_their_number(spark):
     assert sorted(r.zone_month_count for r in labelled.collect()) == [1, 1, 2, 2]
 
 
+def test_zone_months_read_their_incidents_once(spark):
+    rows = [("a", "Z", "North", 2024, 1, "winter", c, d)
+            for c, d in [("theft", 0.5), ("drugs", None), ("theft", 1.0), ("drugs", 0.3), (None, 0.2)]]
+    read = spark.sparkContext.accumulator(0)
+    incidents = spark.createDataFrame(
+        rows, "city string, zone_code string, zone_name string, year int, month_number int, season string, "
+        "category string, distance_to_nearest_poi_km double")
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    table = zones.zone_month_features(incidents.mapInArrow(counted, incidents.schema))
+    assert tuple(table.select("city", "crime_count", "most_common_category").first()) == ("a", 4, "drugs")
+    assert table.first().avg_distance_to_poi_km == pytest.approx(0.5)
+    assert read.value == len(rows)
+
+
 def test_extremes_leave_out_cities_without_score(spark):
     ranking = spark.createDataFrame([("a", None), ("b", 3.0), ("c", 1.0)], "city string, city_level_tvs double")
     assert tuple(scoring.score_extremes(ranking).first()) == (3, "b", 3.0, "c", 1.0)
