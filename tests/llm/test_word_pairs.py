@@ -1,9 +1,12 @@
 """Texts scored by packed word pairs against the model worked out in plain Python."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from math import log10
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from vigilmap.llm import katz, word_pairs
@@ -52,3 +55,31 @@ def test_scores_equal_the_model_in_plain_python(spark, monkeypatch, numbered, bu
         for (i, _), (n, known, base, score) in zip(rows, expected(texts[:last], texts)):
             assert (got[i].n_tokens, got[i].n_known) == (n, known)
             assert got[i].base_score == pytest.approx(base, abs=1e-9) and got[i].score == pytest.approx(score, abs=1e-9)
+
+
+class Task:
+    """Stands for a table of texts and keeps what its tasks would run."""
+
+    def select(self, *columns):
+        return self
+
+    def mapInArrow(self, run, schema):
+        self.run = run
+
+
+def test_a_full_block_of_pairs_is_packed_in_little_memory():
+    # Made-up texts: 4,000 of 250 words each.
+    words = np.random.default_rng(5).zipf(1.3, (4000, 250)) % 100_000
+    texts = pa.array([" ".join(map(str, t)).encode() for t in words.tolist()])
+    batch = pa.RecordBatch.from_arrays([texts, pa.array(range(len(texts)))], ["_bytes", "_text"])
+    task = Task()
+    word_pairs.pair_blocks(task, word_pairs.NumberedWords(np.zeros(0, np.uint64), np.zeros(0, np.int64), 5), per_text=True)
+    tracemalloc.start()
+    try:
+        blocks = list(task.run(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    tokens = [word_pairs.unpack(p.as_py(), n.as_py(), 4)[2].sum() for b in blocks for n, p in zip(b["n"], b["pairs"])]
+    assert sum(tokens) == 4000 * 251
+    assert peak < 80e6
