@@ -190,6 +190,19 @@ def test_a_crowded_passage_is_not_sorted_in_one_task(spark, crowd, monkeypatch,
     assert found(got, "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256)) == want
 
 
+def test_few_windows_of_a_crowded_passage_are_compared(spark, crowd, monkeypatch):
+    matched, compared = repeated_bytes.repeated_windows, []
+
+    def counted(windows, *args):
+        compared.append(windows.count())
+        return matched(windows, *args)
+
+    monkeypatch.setattr(repeated_bytes, "repeated_windows", counted)
+    docs = spark.createDataFrame(list(crowd.items()), "doc_id long, text string")
+    assert remove_repeated_bytes(docs, 80, keep_first=False).filter("n_removed > 0").count() == len(crowd)
+    assert sum(compared) <= 4 * len(crowd)
+
+
 def test_a_common_minimiser_does_not_fill_one_bucket(spark, crowd, monkeypatch):
     count_of = passage_dedup._count
 
